@@ -1,57 +1,37 @@
 """Continuously maintained views over the landed price stream.
 
-Both queries keep their progress and state in a checkpoint and use no
-watermark, so a very late price still counts.  Their sinks append each
-micro-batch's updated rows, tagged with the batch id, to an update log;
-the current answer is the newest update per key.  A replayed batch writes
-the same rows again, which leaves the answer unchanged.
+Both queries keep their progress in a checkpoint and use no watermark, so
+a very late price still counts.
+
+- Latest price: each micro-batch is folded into a small state table (per
+  station and fuel, the raw price keys at the newest instant seen, each
+  with its latest write), published as a version tagged with the batch
+  id.  A batch reads the newest state tagged below its own id, so a
+  replayed batch recomputes exactly the same state.  The state holds one
+  or two rows per station and fuel however long the history grows.
+- Hourly counts: a streaming aggregation per (hour, fuel, station) whose
+  updated rows each batch appends to a log tagged with the batch id; the
+  answer takes the newest count per key, then sums per hour and fuel.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forecourt.functions import hour_start, lenient_decimal, lenient_timestamp
-from forecourt.operators.ranking import latest_per_key
+from forecourt.operators.ranking import first_per_key, latest_per_key
+from forecourt.sources import snapshots
 from forecourt.sources.payloads import unnest_prices
 from forecourt.streaming.ingest import landed_stream
 
-LATEST_OUT = T.StructType([
-    T.StructField("stationcode", T.StringType()),
-    T.StructField("fueltype", T.StringType()),
-    T.StructField("price", T.StringType()),
-    T.StructField("ts_us", T.LongType()),
-])
-LATEST_STATE = T.StructType([
-    T.StructField("ts_us", T.LongType()),
-    T.StructField("candidates", T.StringType()),
-])
-_CANDIDATE_COLS = ["lastupdated", "polled_us", "response_id", "pos", "price", "ts_us"]
-
-
-def _append_updates(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
-    return write
-
-
-def _run(updates: DataFrame, path: str, checkpoint: str, mode: str) -> None:
-    query = (updates.writeStream.outputMode(mode)
-             .foreachBatch(_append_updates(path))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+RAW_KEY = ("stationcode", "fueltype", "lastupdated")
+STREAM_WRITE_ORDER = ("polled_at", "response_id", "pos")
 
 
 def keyed_price_elements(landed: DataFrame) -> DataFrame:
-    """Price elements with an integer code, a fuel type and a timestamp text."""
+    """Typed price elements with an integer code, a fuel type and a time text."""
     elements = unnest_prices(landed)
     code = F.when(F.col("stationcode").rlike(r"^-?[0-9]+$"),
                   F.col("stationcode").try_cast("long"))
@@ -59,64 +39,61 @@ def keyed_price_elements(landed: DataFrame) -> DataFrame:
             .where(code.isNotNull() & F.col("fueltype").isNotNull() & (F.col("fueltype") != "")
                    & F.col("lastupdated").isNotNull() & (F.col("lastupdated") != ""))
             .select(code.cast("string").alias("stationcode"), "fueltype", "lastupdated",
-                    lenient_decimal("price").cast("string").alias("price"),
-                    F.unix_micros(lenient_timestamp("lastupdated")).alias("ts_us"),
-                    F.unix_micros("polled_at").alias("polled_us"), "response_id", "pos"))
-
-
-def _price_rank(price) -> tuple:
-    """Sort key putting a NULL price below every price, compared exactly."""
-    if price is None or pd.isna(price):
-        return (False, Decimal(0))
-    return (True, Decimal(price))
-
-
-def advance_latest(key, frames, state):
-    """Fold one station-fuel's new writes into its current-price state.
-
-    State holds only the raw keys at the newest instant seen (usually one;
-    more when one instant was spelled two ways), each with its latest
-    write.  Keys at older instants can never become current again.
-    """
-    stationcode, fueltype = key
-    if state.exists:
-        _, stored = state.get
-        known = pd.DataFrame(json.loads(stored), columns=_CANDIDATE_COLS)
-    else:
-        known = pd.DataFrame(columns=_CANDIDATE_COLS)
-    batch = pd.concat([f[_CANDIDATE_COLS] for f in frames], ignore_index=True)
-    writes = pd.concat([known, batch], ignore_index=True)
-    writes = writes.sort_values(["polled_us", "response_id", "pos"], kind="stable")
-    per_key = writes.drop_duplicates("lastupdated", keep="last")
-    timed = per_key[per_key["ts_us"].notna()]
-    if timed.empty:
-        return
-    newest = int(timed["ts_us"].max())
-    candidates = timed[timed["ts_us"] == newest]
-    state.update((newest, candidates.astype(object).where(candidates.notna(), None)
-                  .to_json(orient="values")))
-    best = max(candidates["price"], key=_price_rank)
-    price = None if best is None or pd.isna(best) else str(best)
-    yield pd.DataFrame([{"stationcode": stationcode, "fueltype": fueltype,
-                         "price": price, "ts_us": newest}])
+                    lenient_decimal("price").alias("price_cents_per_litre"),
+                    lenient_timestamp("lastupdated").alias("last_updated_at"),
+                    "polled_at", "response_id", "pos"))
+
+
+def newest_candidates(writes: DataFrame) -> DataFrame:
+    """Per station and fuel, the raw keys at the newest instant, latest write each."""
+    per_key = latest_per_key(writes, RAW_KEY, STREAM_WRITE_ORDER)
+    timed = per_key.where(F.col("last_updated_at").isNotNull())
+    series = Window.partitionBy("stationcode", "fueltype")
+    return (timed.withColumn("_newest", F.max("last_updated_at").over(series))
+            .where(F.col("last_updated_at") == F.col("_newest")).drop("_newest"))
+
+
+def fold_latest_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
+    """Fold one micro-batch of landed responses into the latest-price state."""
+    spark = batch.sparkSession
+    writes = keyed_price_elements(batch)
+    previous = snapshots.current(spark, state_root, below_tag=batch_id)
+    if previous is not None:
+        writes = spark.read.schema(writes.schema).parquet(previous.path).unionByName(writes)
+    snapshots.publish(newest_candidates(writes), state_root, tag=batch_id)
 
 
 def run_latest_price_stream(spark: SparkSession, landing_path: str, root: str,
                             checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    elements = keyed_price_elements(landed_stream(spark, landing_path, max_files_per_trigger))
-    updates = elements.groupBy("stationcode", "fueltype").applyInPandasWithState(
-        advance_latest, LATEST_OUT, LATEST_STATE, "update", GroupStateTimeout.NoTimeout)
-    _run(updates, f"{root.rstrip('/')}/latest_updates", checkpoint, "update")
+    state_root = f"{root.rstrip('/')}/latest_state"
+    query = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
+             .foreachBatch(lambda batch, batch_id: fold_latest_batch(batch, batch_id, state_root))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def current_latest_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The current price per station and fuel from the update log."""
-    schema = LATEST_OUT.add("batch_id", T.LongType())
-    updates = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/latest_updates")
-    latest = latest_per_key(updates, ["stationcode", "fueltype"], ["batch_id"])
-    return latest.select("stationcode", "fueltype",
-                         F.col("price").cast("decimal(18,9)").alias("price_cents_per_litre"),
-                         F.timestamp_micros("ts_us").alias("last_updated_at"))
+    """Current price per station and fuel: greatest price at the newest instant."""
+    state = snapshots.read_current(spark, f"{root.rstrip('/')}/latest_state")
+    best = first_per_key(state, ["stationcode", "fueltype"],
+                         [F.col("price_cents_per_litre").desc_nulls_last()])
+    return best.select("stationcode", "fueltype", "price_cents_per_litre", "last_updated_at")
+
+
+HOURLY_LOG = T.StructType([
+    T.StructField("hour_start", T.TimestampType()),
+    T.StructField("fueltype", T.StringType()),
+    T.StructField("stationcode", T.StringType()),
+    T.StructField("updates", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def _append_with_batch(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+    return write
 
 
 def run_hourly_counts_stream(spark: SparkSession, landing_path: str, root: str,
@@ -127,18 +104,16 @@ def run_hourly_counts_stream(spark: SparkSession, landing_path: str, root: str,
                 .where(F.col("_ts").isNotNull()))
     counts = (elements.groupBy(hour_start("_ts").alias("hour_start"), "fueltype", "stationcode")
               .agg(F.count(F.lit(1)).alias("updates")))
-    _run(counts, f"{root.rstrip('/')}/hourly_updates", checkpoint, "update")
+    query = (counts.writeStream.outputMode("update")
+             .foreachBatch(_append_with_batch(f"{root.rstrip('/')}/hourly_updates"))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def current_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("fueltype", T.StringType()),
-        T.StructField("stationcode", T.StringType()),
-        T.StructField("updates", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ])
-    log = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/hourly_updates")
+    """Updates and distinct stations per hour and fuel from the update log."""
+    log = spark.read.schema(HOURLY_LOG).parquet(f"{root.rstrip('/')}/hourly_updates")
     latest = latest_per_key(log, ["hour_start", "fueltype", "stationcode"], ["batch_id"])
     return latest.groupBy("hour_start", "fueltype").agg(
         F.sum("updates").alias("updates"), F.count("stationcode").alias("stations"))
