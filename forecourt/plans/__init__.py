@@ -1,18 +1,2 @@
-"""The fuel-price models: staging, marts, checks, analytics, polls and
+"""The fuel-price models: staging, marts, checks, analyses, polls and
 maintenance jobs, each a DataFrame-to-DataFrame function."""
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """Plain SQL over the raw tables that states what query ``name`` returns.
-
-    Kept beside the Spark code as an independent statement of each query's
-    result; the test-suite runs it in DuckDB and compares.
-    """
-    return resources.files("forecourt.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
-def reference_sql_names() -> list[str]:
-    folder = resources.files("forecourt.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
