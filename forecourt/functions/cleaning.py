@@ -44,9 +44,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same white space as a set of characters, for trimming.
+WS_CHARS = " \t\n\f\r"
+
+
 def strip_space(c) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(c), rf"^{WS}+|{WS}+$", "")
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def key_string(c) -> Column:
@@ -67,16 +71,16 @@ def lenient_decimal(c, precision: int = 18, scale: int = 9) -> Column:
 
 
 def lenient_timestamp(c) -> Column:
-    """Day-first ``d/M/yyyy H:m:s`` text, read as UTC, NULL when invalid."""
-    text = strip_space(c)
-    fields = F.split(text, "[/ :]")
+    """Day-first ``d/M/yyyy H:m:s`` text, read as UTC, NULL when invalid.
 
-    def part(i: int) -> Column:
-        return fields.getItem(i).try_cast("int")
-
-    parsed = F.try_make_timestamp(part(2), part(1), part(0), part(3), part(4),
-                                  part(5), F.lit("UTC"))
-    return F.when(text.rlike(DAY_FIRST_TIMESTAMP) & (part(5) < 60), parsed)
+    The shape is checked first (one or two digits per field, a four-digit
+    year); the strict datetime parser then rejects impossible values such
+    as 31 September or hour 24.  An explicit ``+0000`` offset makes the
+    result independent of the session time zone.
+    """
+    text = strip_space(c)
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("d/M/yyyy H:m:s Z"))
+    return F.when(text.rlike(DAY_FIRST_TIMESTAMP), parsed)
 
 
 def address_suburb(c) -> Column:

@@ -20,6 +20,22 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def spread_on_keys(df: DataFrame, keys: Sequence) -> DataFrame:
+    """Hash-distribute ``df`` on ``keys`` when it is coarser than the cluster.
+
+    A source stored as few large unsplittable files is read by few tasks,
+    and everything up to the first shuffle (parsing, the map-side sort)
+    would run on those tasks alone.  Distributing on the keys the next
+    window groups by spreads that work, and satisfies the window's own
+    distribution so Spark plans no further exchange.  A finely split input
+    is returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(*_cols(keys))
+
+
 def first_per_key(df: DataFrame, keys: Sequence, order: Sequence[Column]) -> DataFrame:
     """One row per ``keys`` (NULLs group together): the first by ``order``."""
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
@@ -29,7 +45,7 @@ def first_per_key(df: DataFrame, keys: Sequence, order: Sequence[Column]) -> Dat
 
 def latest_per_key(df: DataFrame, keys: Sequence, write_order: Sequence) -> DataFrame:
     """Resolve a write log: per key, the row with the greatest write order."""
-    return first_per_key(df, keys, [c.desc() for c in _cols(write_order)])
+    return first_per_key(spread_on_keys(df, keys), keys, [c.desc() for c in _cols(write_order)])
 
 
 def top_per_group(df: DataFrame, keys: Sequence, order: Sequence[Column], n: int,
