@@ -608,3 +608,221 @@ BY_NAME = {
     "repeated_landing_detection": REPEATED_LANDING_DETECTION,
     "quarantine_bad_responses": QUARANTINE_BAD_RESPONSES,
 }
+
+
+# Landed responses -----------------------------------------------------------
+
+USABLE = """
+usable AS (
+    SELECT response_id, feed, polled_at, body FROM landed_responses
+    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND ((feed = 'prices' AND json_type(body, '$.prices') = 'ARRAY')
+        OR (feed = 'stations' AND json_type(body, '$.stations.items') = 'ARRAY'))
+)"""
+
+PRICE_ELEMENTS = USABLE + """,
+price_elements AS (
+    SELECT response_id, polled_at, CAST(i AS INTEGER) AS pos,
+           json_extract(body, '$.prices[' || i || ']') AS e
+    FROM (SELECT *, unnest(range(0, CAST(json_array_length(body, '$.prices') AS BIGINT))) AS i
+          FROM usable WHERE feed = 'prices')
+),
+price_writes AS (
+    SELECT response_id, polled_at, pos,
+           json_extract_string(e, '$.stationcode') AS stationcode,
+           json_extract_string(e, '$.state') AS state,
+           json_extract_string(e, '$.fueltype') AS fueltype,
+           json_extract_string(e, '$.price') AS price,
+           json_extract_string(e, '$.lastupdated') AS lastupdated
+    FROM price_elements
+)"""
+
+STATION_ELEMENTS = USABLE + """,
+station_items AS (
+    SELECT response_id, polled_at, CAST(i AS INTEGER) AS pos,
+           json_extract(body, '$.stations.items[' || i || ']') AS e
+    FROM (SELECT *, unnest(range(0, CAST(json_array_length(body, '$.stations.items') AS BIGINT))) AS i
+          FROM usable WHERE feed = 'stations')
+),
+station_writes AS (
+    SELECT response_id, polled_at, pos,
+           json_extract_string(e, '$.brandid') AS brandid,
+           json_extract_string(e, '$.stationid') AS stationid,
+           json_extract_string(e, '$.brand') AS brand,
+           json_extract_string(e, '$.code') AS code,
+           json_extract_string(e, '$.name') AS name,
+           json_extract_string(e, '$.address') AS address,
+           json_extract_string(e, '$.state') AS state,
+           json_extract_string(e, '$.location') AS location
+    FROM station_items
+)"""
+
+UNNEST_PRICE_PAYLOADS = _with(PRICE_ELEMENTS, "SELECT * FROM price_writes")
+UNNEST_STATION_PAYLOADS = _with(STATION_ELEMENTS, "SELECT * FROM station_writes")
+
+_MODES = """
+modes AS (
+    SELECT response_id,
+           CASE WHEN prev IS NULL OR CAST(timezone('UTC', prev) AS DATE)
+                     <> CAST(timezone('UTC', polled_at) AS DATE)
+                THEN 'full' ELSE 'delta' END AS mode
+    FROM (SELECT *, max(CASE WHEN status = 200 THEN polled_at END) OVER
+              (PARTITION BY feed ORDER BY polled_at, response_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+          FROM landed_responses)
+)"""
+
+POLL_CONTENT_SUMMARY = _with(PRICE_ELEMENTS + "," + _MODES, f"""
+SELECT u.response_id, u.feed, u.polled_at, m.mode,
+       CAST(CASE WHEN u.feed = 'prices' THEN json_array_length(u.body, '$.prices')
+                 ELSE json_array_length(u.body, '$.stations.items') END AS BIGINT) AS entries,
+       n.newest AS newest_price_at
+FROM usable u JOIN modes m USING (response_id)
+LEFT JOIN (SELECT response_id, max({_parsed_ts('lastupdated')}) AS newest
+           FROM price_writes GROUP BY response_id) n USING (response_id)
+""")
+
+STREAM_HOURLY_UPDATE_COUNTS = _with(PRICE_ELEMENTS, f"""
+SELECT hour_start, fueltype, count(*) AS updates, count(DISTINCT stationcode) AS stations
+FROM (SELECT fueltype, stationcode,
+             to_timestamp(floor(epoch({_parsed_ts('lastupdated')}) / 3600) * 3600) AS hour_start
+      FROM price_writes WHERE {_parsed_ts('lastupdated')} IS NOT NULL)
+GROUP BY hour_start, fueltype
+""")
+
+_INTEGER_CODE = ("CASE WHEN regexp_full_match(stationcode, '-?[0-9]+') "
+                 "THEN try_cast(stationcode AS BIGINT) END")
+
+STREAM_LATEST_PRICE = _with(PRICE_ELEMENTS + f""",
+keyed AS (
+    SELECT CAST({_INTEGER_CODE} AS VARCHAR) AS code, fueltype, lastupdated,
+           CASE WHEN regexp_full_match(p_text, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                THEN try_cast(p_text AS DECIMAL(18,9)) END AS price_cents_per_litre,
+           {_parsed_ts('lastupdated')} AS last_updated_at, polled_at, response_id, pos
+    FROM (SELECT *, {STRIP.format(c='price')} AS p_text FROM price_writes)
+    WHERE {_INTEGER_CODE} IS NOT NULL AND fueltype IS NOT NULL AND fueltype <> ''
+      AND lastupdated IS NOT NULL AND lastupdated <> ''
+    QUALIFY row_number() OVER (PARTITION BY CAST({_INTEGER_CODE} AS VARCHAR), fueltype, lastupdated
+                               ORDER BY polled_at DESC, response_id DESC, pos DESC) = 1
+)""", """
+SELECT code AS stationcode, fueltype, price_cents_per_litre, last_updated_at FROM keyed
+WHERE last_updated_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY code, fueltype
+        ORDER BY last_updated_at DESC, price_cents_per_litre DESC NULLS LAST) = 1
+""")
+
+INGESTED = PRICE_ELEMENTS + """,
+station_elements_usable AS (SELECT * FROM usable WHERE feed = 'stations'),
+station_items AS (
+    SELECT response_id, polled_at, CAST(i AS INTEGER) AS pos,
+           json_extract(body, '$.stations.items[' || i || ']') AS e
+    FROM (SELECT *, unnest(range(0, CAST(json_array_length(body, '$.stations.items') AS BIGINT))) AS i
+          FROM station_elements_usable)
+),
+ingested_prices AS (
+    SELECT stationcode, state, fueltype, price, lastupdated, polled_at, pos FROM (
+        SELECT stationcode, state, fueltype, price, lastupdated, 0 AS src, polled_at,
+               CAST(NULL AS BIGINT) AS response_id, pos FROM fuel_prices
+        UNION ALL
+        SELECT """ + _INTEGER_CODE + """, state, fueltype, price, lastupdated, 1, polled_at,
+               response_id, pos FROM price_writes)
+    QUALIFY row_number() OVER (PARTITION BY stationcode, fueltype, lastupdated
+            ORDER BY src DESC, polled_at DESC, response_id DESC NULLS LAST, pos DESC) = 1
+),
+ingested_stations AS (
+    SELECT code, brand, name, address, state, location, polled_at, pos FROM (
+        SELECT code, brand, name, address, state, location, 0 AS src, polled_at,
+               CAST(NULL AS BIGINT) AS response_id, pos FROM fuel_stations
+        UNION ALL
+        SELECT json_extract_string(e, '$.code'), json_extract_string(e, '$.brand'),
+               json_extract_string(e, '$.name'), json_extract_string(e, '$.address'),
+               json_extract_string(e, '$.state'), json_extract_string(e, '$.location'),
+               1, polled_at, response_id, pos FROM station_items)
+    WHERE code IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY code
+            ORDER BY src DESC, polled_at DESC, response_id DESC NULLS LAST, pos DESC) = 1
+)"""
+
+INGEST_LANDED_PRICES = _with(INGESTED, """
+SELECT stationcode, state, fueltype, price, lastupdated FROM ingested_prices
+""")
+
+INGEST_LANDED_STATIONS = _with(INGESTED, """
+SELECT code, brand, name, address, state, location FROM ingested_stations
+""")
+
+INCREMENTAL_DAILY_REFRESH = _with(
+    INGESTED + "," + MARTS.replace("FROM fuel_prices", "FROM ingested_prices")
+                          .replace("FROM fuel_stations", "FROM ingested_stations"),
+    "SELECT * FROM daily")
+
+
+def _plain(col: str) -> str:
+    text = f"CAST({col} AS VARCHAR)"
+    return (f"coalesce(CASE WHEN contains({text}, '.') THEN regexp_replace(regexp_replace("
+            f"{text}, '0+$', ''), '\\.$', '') ELSE {text} END, '')")
+
+
+def _stamp(col: str) -> str:
+    return f"coalesce(strftime(timezone('UTC', {col}), '%Y-%m-%d %H:%M:%S') || '+00:00', '')"
+
+
+def _text(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), '')"
+
+
+EXPORT_CURRENT_BY_STATION = _with(MARTS, f"""
+SELECT row_number() OVER (ORDER BY stationcode, fueltype) AS row_number,
+       {_text('stationcode')} AS stationcode, {_text('fueltype')} AS fueltype,
+       {_plain('price_cents_per_litre')} AS price_cents_per_litre,
+       {_stamp('last_updated_at')} AS last_updated_at,
+       {_text('station_name')} AS station_name, {_text('brand')} AS brand,
+       {_text('address')} AS address, {_text('suburb')} AS suburb,
+       {_text('postcode')} AS postcode, {_text('state')} AS state,
+       {_text('latitude')} AS latitude, {_text('longitude')} AS longitude
+FROM latest
+""")
+
+EXPORT_PRICE_CYCLE = _with(MARTS, f"""
+SELECT row_number() OVER (ORDER BY report_date, suburb NULLS FIRST, fueltype) AS row_number,
+       strftime(report_date, '%Y-%m-%d') AS report_date, {_text('suburb')} AS suburb,
+       fueltype,
+       {_plain('avg_price_cents_per_litre')} AS avg_price_cents_per_litre,
+       {_plain('min_price_cents_per_litre')} AS min_price_cents_per_litre,
+       {_plain('max_price_cents_per_litre')} AS max_price_cents_per_litre,
+       {_text('station_count')} AS station_count,
+       {_plain('day_over_day_change_cents_per_litre')} AS day_over_day_change_cents_per_litre,
+       {_plain('day_over_day_pct_change')} AS day_over_day_pct_change,
+       {_plain('rolling_7day_min_price_cents_per_litre')} AS rolling_7day_min_price_cents_per_litre,
+       {_plain('rolling_7day_max_price_cents_per_litre')} AS rolling_7day_max_price_cents_per_litre,
+       {_plain('rolling_14day_min_price_cents_per_litre')} AS rolling_14day_min_price_cents_per_litre,
+       {_plain('rolling_14day_max_price_cents_per_litre')} AS rolling_14day_max_price_cents_per_litre
+FROM cycle
+""")
+
+REFRESH_BUILD_TEST_EXPORT = _with(MARTS + f""",
+report AS (
+    SELECT CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+    FROM ({' UNION ALL '.join(_quality_rows())})
+),
+released AS (SELECT NOT EXISTS (SELECT 1 FROM report WHERE status = 'error') AS ok)""", """
+SELECT 'latest_price_by_station' AS artifact, (SELECT count(*) FROM latest) AS row_count, true AS written
+UNION ALL SELECT 'daily_price_by_suburb', (SELECT count(*) FROM daily), true
+UNION ALL SELECT 'price_cycle_by_suburb', (SELECT count(*) FROM cycle), true
+UNION ALL SELECT 'current_by_station', (SELECT count(*) FROM latest), (SELECT ok FROM released)
+UNION ALL SELECT 'price_cycle', (SELECT count(*) FROM cycle), (SELECT ok FROM released)
+""")
+
+BY_NAME.update({
+    "unnest_price_payloads": UNNEST_PRICE_PAYLOADS,
+    "unnest_station_payloads": UNNEST_STATION_PAYLOADS,
+    "poll_content_summary": POLL_CONTENT_SUMMARY,
+    "stream_hourly_update_counts": STREAM_HOURLY_UPDATE_COUNTS,
+    "stream_latest_price": STREAM_LATEST_PRICE,
+    "ingest_landed_prices": INGEST_LANDED_PRICES,
+    "ingest_landed_stations": INGEST_LANDED_STATIONS,
+    "incremental_daily_refresh": INCREMENTAL_DAILY_REFRESH,
+    "export_current_by_station": EXPORT_CURRENT_BY_STATION,
+    "export_price_cycle": EXPORT_PRICE_CYCLE,
+    "refresh_build_test_export": REFRESH_BUILD_TEST_EXPORT,
+})
