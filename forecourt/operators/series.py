@@ -7,6 +7,10 @@ buckets (for example days), work inside each (series, bucket) partition,
 and stitch bucket boundaries together through a small per-bucket table
 with one row per (series, bucket).  Results are identical to the
 unsplit window; only the parallelism changes.
+
+The windowed frame is read by two branches (the per-bucket table and the
+join back), so it is persisted rather than recomputed; a lost executor's
+share is recomputed from lineage.
 """
 
 from __future__ import annotations
@@ -42,11 +46,12 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*part).orderBy(*order)
     whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Read twice below (per-bucket ends and the final join), so kept once.
     b = b.select(
         "*",
         F.row_number().over(inner).alias("_pos"),
         *[F.lag(v).over(inner).alias(f"_lag_{v}") for v in values],
-        *[F.last(v).over(whole).alias(f"_end_{v}") for v in values])
+        *[F.last(v).over(whole).alias(f"_end_{v}") for v in values]).persist()
     # One row per (series, bucket): the bucket's last values, then the
     # previous bucket's last values via a window over this small table.
     ends = b.where(F.col("_pos") == 1).select(*part, *[f"_end_{v}" for v in values])
@@ -72,7 +77,7 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     b = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*part).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_run", F.max(value).over(inner))
+    b = b.withColumn("_run", F.max(value).over(inner)).persist()
     totals = b.groupBy(*part).agg(F.max(value).alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
