@@ -375,3 +375,28 @@ def refresh_build_test_export(spark: SparkSession, tables_dir: str) -> DataFrame
     root = new_work_folder(spark, "refresh")
     return maintenance.refresh(read_prices(spark, tables_dir), read_stations(spark, tables_dir),
                                root)
+
+
+# SQL access -------------------------------------------------------------------
+
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Expose the raw tables, staging and marts as temporary SQL views.
+
+    Staging and marts stay lazy views (nothing is computed until queried),
+    so ``spark.sql("select ... from price_cycle_by_suburb where ...")`` lets
+    Catalyst push the query's own filters into the whole plan.
+    """
+    views = {
+        "fuel_prices": read_prices(spark, tables_dir),
+        "fuel_stations": read_stations(spark, tables_dir),
+        "landed_responses": read_responses(spark, tables_dir),
+        "stage_prices": stage_prices(spark, tables_dir),
+        "stage_stations": stage_stations(spark, tables_dir),
+        "latest_price_by_station": latest_price_by_station(spark, tables_dir),
+        "closing_price_by_station_day": closing_price_by_station_day(spark, tables_dir),
+        "daily_price_by_suburb": daily_price_by_suburb(spark, tables_dir),
+        "price_cycle_by_suburb": price_cycle_by_suburb(spark, tables_dir),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

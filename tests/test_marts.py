@@ -7,7 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from forecourt import jobs
 from forecourt.plans import marts, staging
+from tests.conftest import tables_dir
 from tests.fixtures import POLL, price_rows, raw_prices, raw_stations
 
 D = Decimal
@@ -120,3 +122,14 @@ def test_price_upsert_is_idempotent_and_order_free(spark):
     expected = {("28/08/2026 00:00:00", "180"), ("28/08/2026 06:00:00", "186")}
     assert {(r.lastupdated, r.price) for r in once.collect()} == expected
     assert {(r.lastupdated, r.price) for r in twice.collect()} == expected
+
+
+def test_mart_properties_on_real_tables(spark):
+    daily = jobs.daily_price_by_suburb(spark, tables_dir("odd"))
+    cycle = marts.price_cycle(daily)
+    assert daily.where("NOT (min_price_cents_per_litre <= avg_price_cents_per_litre AND "
+                       "avg_price_cents_per_litre <= max_price_cents_per_litre)").count() == 0
+    assert cycle.count() == daily.count()
+    assert cycle.where(
+        "rolling_14day_min_price_cents_per_litre > rolling_7day_min_price_cents_per_litre OR "
+        "rolling_14day_max_price_cents_per_litre < rolling_7day_max_price_cents_per_litre").count() == 0
