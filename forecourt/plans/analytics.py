@@ -30,12 +30,18 @@ def _utc_day(ts: str):
 
 
 def cheapest_station_by_suburb(latest: DataFrame) -> DataFrame:
-    """Per suburb and fuel, every station at the lowest current price."""
+    """Per suburb and fuel, every station at the lowest current price.
+
+    The lowest price and the group size come from a partially aggregated
+    group-by (one row per suburb and fuel), joined back on the group key,
+    so a suburb holding a large share of all stations never sits whole in
+    one task.
+    """
     priced = latest.where(F.col(PRICE).isNotNull() & F.col("suburb").isNotNull())
-    group = Window.partitionBy("suburb", "fueltype")
-    ranked = priced.select("*", F.min(PRICE).over(group).alias("_min"),
-                           F.count(F.lit(1)).over(group).alias("stations_in_group"))
-    return (ranked.where(F.col(PRICE) == F.col("_min"))
+    groups = priced.groupBy("suburb", "fueltype").agg(
+        F.min(PRICE).alias("_min"), F.count(F.lit(1)).alias("stations_in_group"))
+    return (priced.join(groups, ["suburb", "fueltype"])
+            .where(F.col(PRICE) == F.col("_min"))
             .select("suburb", "fueltype", "stationcode", "station_name", "brand", PRICE,
                     "last_updated_at", "stations_in_group"))
 
