@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans import analytics, checks, maintenance, marts, staging
-from forecourt.session import new_work_folder
+from forecourt.session import ensure_checkpoint_dir, new_work_folder
 from forecourt.sources import payloads, snapshots
 from forecourt.sources.tables import read_prices, read_responses, read_stations
 from forecourt.streaming import ingest, live
@@ -67,19 +67,21 @@ def price_cycle_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Checks -----------------------------------------------------------------------
 
 def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Staging and the marts, each computed once and kept for the suite.
+    """Staging and the marts, each computed once and checkpointed.
 
     The check suite reads every table in several branches (row checks and
-    grouped checks), so each is persisted rather than recomputed per
-    branch; a lost executor's share is recomputed from lineage.
+    grouped checks), so each is materialised once in the shared checkpoint
+    folder instead of being recomputed per branch; nothing stays cached in
+    executor memory after the job.
     """
-    prices = stage_prices(spark, tables_dir).persist()
-    stations = stage_stations(spark, tables_dir).persist()
-    daily = marts.daily_by_suburb(prices, stations).persist()
+    ensure_checkpoint_dir(spark)
+    prices = stage_prices(spark, tables_dir).checkpoint()
+    stations = stage_stations(spark, tables_dir).checkpoint()
+    daily = marts.daily_by_suburb(prices, stations).checkpoint()
     return {"stage_stations": stations, "stage_prices": prices,
-            "latest_price_by_station": marts.latest_by_station(prices, stations).persist(),
+            "latest_price_by_station": marts.latest_by_station(prices, stations).checkpoint(),
             "daily_price_by_suburb": daily,
-            "price_cycle_by_suburb": marts.price_cycle(daily).persist()}
+            "price_cycle_by_suburb": marts.price_cycle(daily).checkpoint()}
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ def test_latest_uses_a_partial_group_limit(spark):
 
 
 def test_cycle_windows_share_one_window_operator(spark):
+    spark.catalog.clearCache()
     daily = jobs.daily_price_by_suburb(spark, tables_dir())
     daily_plan = _plan(daily)
     cycle_plan = _plan(marts.price_cycle(daily))
