@@ -337,22 +337,29 @@ def backfill_partitioned_marts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the daily mart, ingest landed responses, refresh touched dates."""
+    """Store the daily mart, ingest landed responses, refresh touched dates.
+
+    Only the writes of touched report dates are resolved and aggregated
+    again; every other date of the stored mart is kept as it was.
+    """
+    ensure_checkpoint_dir(spark)
     work = new_work_folder(spark, "incremental")
     raw_prices, raw_stations = read_prices(spark, tables_dir), read_stations(spark, tables_dir)
     old_stations = staging.stage_stations(raw_stations)
     snapshots.publish(marts.daily_by_suburb(staging.stage_prices(raw_prices), old_stations),
                       f"{work}/daily")
     stored = maintenance.read_daily(spark, f"{work}/daily")
-    ingest.run_ingest(spark, _landing(tables_dir), f"{work}/logs",
-                      f"{work}/checkpoint")
-    new_prices = staging.type_prices(staging.require_price_keys(
-        ingest.price_table(spark, raw_prices, f"{work}/logs")))
+    ingest.run_ingest(spark, _landing(tables_dir), f"{work}/logs", f"{work}/checkpoint")
     new_stations = staging.type_stations(
-        ingest.station_table(spark, raw_stations, f"{work}/logs"))
-    new_writes = ingest.landed_price_writes(spark, f"{work}/logs")
-    dates = maintenance.touched_dates(new_writes, new_prices, old_stations, new_stations)
-    return maintenance.refresh_daily(stored, new_prices, new_stations, dates, f"{work}/daily")
+        ingest.station_table(spark, raw_stations, f"{work}/logs")).checkpoint()
+    writes = ingest.price_writes(spark, raw_prices, f"{work}/logs")
+    dates = maintenance.touched_dates(ingest.landed_price_writes(spark, f"{work}/logs"),
+                                      writes, maintenance.moved_stations(old_stations,
+                                                                         new_stations))
+    dates = dates.checkpoint()
+    prices = staging.type_prices(staging.require_price_keys(
+        ingest.resolve_price_writes(maintenance.writes_on_dates(writes, dates))))
+    return maintenance.refresh_daily(stored, prices, new_stations, dates, f"{work}/daily")
 
 
 def _export(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:

@@ -117,16 +117,26 @@ def _integer_code(c) -> F.Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
 
 
-def price_table(spark: SparkSession, base_prices: DataFrame, root: str) -> DataFrame:
-    """The price table: base writes, then landed writes, resolved per key."""
+def price_writes(spark: SparkSession, base_prices: DataFrame, root: str) -> DataFrame:
+    """Every price write, base table first, with its write order (unresolved)."""
     cols = ["stationcode", "state", "fueltype", "price", "lastupdated"]
     base = base_prices.select(*cols, F.lit(0).alias("_source"), "polled_at",
                               F.lit(None).cast("long").alias("response_id"), "pos")
     landed = _read_log(spark, log_paths(root)["prices"], PRICE_LOG_SCHEMA).select(
         _integer_code("stationcode").alias("stationcode"), *cols[1:],
         F.lit(1).alias("_source"), "polled_at", "response_id", "pos")
-    resolved = latest_per_key(base.unionByName(landed), PRICE_KEY, LANDED_WRITE_ORDER)
-    return resolved.select(*cols)
+    return base.unionByName(landed)
+
+
+def resolve_price_writes(writes: DataFrame) -> DataFrame:
+    """One row per price key holding its latest write."""
+    resolved = latest_per_key(writes, PRICE_KEY, LANDED_WRITE_ORDER)
+    return resolved.select("stationcode", "state", "fueltype", "price", "lastupdated")
+
+
+def price_table(spark: SparkSession, base_prices: DataFrame, root: str) -> DataFrame:
+    """The price table: base writes, then landed writes, resolved per key."""
+    return resolve_price_writes(price_writes(spark, base_prices, root))
 
 
 def station_table(spark: SparkSession, base_stations: DataFrame, root: str) -> DataFrame:

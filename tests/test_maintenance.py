@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from forecourt import jobs
 from forecourt.plans import marts, maintenance, staging
 from forecourt.sources.tables import read_prices, read_stations
@@ -11,6 +17,7 @@ from forecourt.sources import snapshots
 from forecourt.streaming import ingest
 from tests.conftest import spark_rows, tables_dir
 from tests.fixtures import price_rows, raw_prices, raw_stations, station_rows
+from tests.test_ingest import LANDED
 
 
 def test_compaction_is_idempotent(spark):
@@ -71,3 +78,43 @@ def test_refresh_exports_when_clean_and_keeps_them_when_blocked(spark):
     assert not blocked["current_by_station"] and not blocked["price_cycle"]
     still = snapshots.read_snapshot(spark, f"{root}/current_by_station", ["stationcode"])
     assert sorted(r.stationcode for r in still.collect()) == ["1", "2", "7"]
+
+
+def test_incremental_refresh_follows_a_station_that_moves_suburb(spark):
+    m = maintenance
+    work = tempfile.mkdtemp(prefix="run-move-", dir="/tmp")
+    stations = raw_stations(spark, [r for r in station_rows() if r[0] in ("1", "2")])
+    prices = raw_prices(spark, price_rows([
+        (1, "U91", "180.0", "20/07/2026 02:00:00"), (2, "U91", "170.0", "20/07/2026 03:00:00"),
+        (1, "U91", "181.0", "21/07/2026 02:00:00")]))
+    m_stored = marts.daily_by_suburb(staging.stage_prices(prices), staging.stage_stations(stations))
+    snapshots.publish(m_stored, f"{work}/daily")
+    # Made-up station refresh moving station 1 to another suburb, plus one late price.
+    landed = [
+        dict(response_id=1, feed="stations", status=200,
+             polled_at=dt.datetime(2026, 10, 15, 0, 2, tzinfo=dt.timezone.utc),
+             body=json.dumps({"stations": {"items": [
+                 {"code": "1", "brand": "Brand", "name": "Station 1",
+                  "address": "10 Hill Rd, NEWTOWN NSW 2042", "state": "NSW",
+                  "location": {"latitude": -33.9, "longitude": 151.2}}]}})),
+        dict(response_id=2, feed="prices", status=200,
+             polled_at=dt.datetime(2026, 10, 15, 1, 5, tzinfo=dt.timezone.utc),
+             body=json.dumps({"prices": [{"stationcode": 2, "state": "NSW", "fueltype": "U91",
+                                          "price": 175.5, "lastupdated": "19/07/2026 23:00:00"}]})),
+    ]
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    pq.write_table(pa.Table.from_pylist(landed, LANDED), f"{landing}/landed-000.parquet")
+    ingest.run_ingest(spark, landing, f"{work}/logs", f"{work}/ckpt")
+    old_stations = staging.stage_stations(stations)
+    new_stations = staging.type_stations(ingest.station_table(spark, stations, f"{work}/logs"))
+    writes = ingest.price_writes(spark, prices, f"{work}/logs")
+    dates = m.touched_dates(ingest.landed_price_writes(spark, f"{work}/logs"), writes,
+                            m.moved_stations(old_stations, new_stations))
+    typed = staging.type_prices(staging.require_price_keys(
+        ingest.resolve_price_writes(m.writes_on_dates(writes, dates))))
+    got = m.refresh_daily(m.read_daily(spark, f"{work}/daily"), typed, new_stations, dates,
+                          f"{work}/daily")
+    full_prices = staging.type_prices(staging.require_price_keys(ingest.resolve_price_writes(writes)))
+    assert spark_rows(got) == spark_rows(marts.daily_by_suburb(full_prices, new_stations))
+    assert "NEWTOWN" in {r.suburb for r in got.collect()}
