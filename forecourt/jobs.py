@@ -90,31 +90,38 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_price_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged price rows failing a not-null check, once per NULL column, for quarantine."""
     return checks.null_price_violations(stage_prices(spark, tables_dir))
 
 
 def duplicate_station_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station codes written more than once in the raw station log (unique-column check)."""
     return checks.duplicate_station_codes(
         staging.stage_station_rows(read_stations(spark, tables_dir)))
 
 
 def unexpected_fuel_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fuel type values outside the known list, with row counts (accepted-values check)."""
     return checks.unexpected_fuel_types(stage_prices(spark, tables_dir))
 
 
 def unexpected_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station states other than NSW, TAS and ACT, with station counts."""
     return checks.unexpected_states(stage_stations(spark, tables_dir))
 
 
 def duplicate_grain_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged price key tuples occurring more than once (unique-grain check)."""
     return checks.duplicate_grain_rows(stage_prices(spark, tables_dir))
 
 
 def out_of_range_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest prices outside 50-400 cents, EV exempt (warning-level range check)."""
     return checks.out_of_range_prices(latest_price_by_station(spark, tables_dir))
 
 
 def out_of_range_daily_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily suburb averages outside 50-400 cents, EV exempt."""
     return checks.out_of_range_daily_averages(daily_price_by_suburb(spark, tables_dir))
 
 
@@ -124,52 +131,63 @@ def empty_mart_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose suburb or postcode could not be parsed, with the reason."""
     return checks.address_parse_failures(stage_stations(spark, tables_dir))
 
 
 def unknown_station_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices of station codes no station record knows, summarised per code."""
     return checks.unknown_station_prices(stage_prices(spark, tables_dir),
                                          stage_stations(spark, tables_dir))
 
 
 def station_location_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations with missing, zero or out-of-area coordinates."""
     return checks.station_location_checks(stage_stations(spark, tables_dir))
 
 
 # Analyses -----------------------------------------------------------------------
 
 def cheapest_station_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest-priced station(s) per suburb and fuel, for the cheapest-fuel view."""
     return analytics.cheapest_station_by_suburb(latest_price_by_station(spark, tables_dir))
 
 
 def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of price per station and fuel, with the move and the time since the last one."""
     return analytics.price_change_events(stage_prices(spark, tables_dir))
 
 
 def price_hold_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long stations hold a price before changing it, per station and fuel."""
     return analytics.price_hold_durations(price_change_events(spark, tables_dir))
 
 
 def station_premium_vs_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station-day closing price against its suburb's average, with its rank."""
     return analytics.station_premium_vs_suburb(closing_price_by_station_day(spark, tables_dir),
                                                stage_stations(spark, tables_dir))
 
 
 def premium_grade_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily gap between premium (P98) and regular (U91) suburb averages."""
     return analytics.premium_grade_spread(daily_price_by_suburb(spark, tables_dir))
 
 
 def brand_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean closing price per brand and fuel."""
     return analytics.brand_daily_average(closing_price_by_station_day(spark, tables_dir),
                                          stage_stations(spark, tables_dir))
 
 
 def state_daily_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean, low and high closing price per state and fuel."""
     return analytics.state_daily_average(closing_price_by_station_day(spark, tables_dir),
                                          stage_stations(spark, tables_dir))
 
 
 def weekday_price_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean closing price per Sydney weekday and fuel, to show the cheapest day."""
     return analytics.weekday_price_pattern(closing_price_by_station_day(spark, tables_dir))
 
 
@@ -188,58 +206,71 @@ def stale_latest_prices(spark: SparkSession, tables_dir: str, as_of=None,
 
 
 def late_arriving_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price writes that landed more than a day after their own time."""
     return analytics.late_arriving_prices(read_prices(spark, tables_dir))
 
 
 def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price keys rewritten with a different price, with first and final values."""
     return analytics.price_corrections(read_prices(spark, tables_dir))
 
 
 def station_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each station's brand, name, address and state over refreshes."""
     return analytics.station_attribute_history(read_stations(spark, tables_dir))
 
 
 def top_daily_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest day-over-day suburb moves per fuel and day."""
     return analytics.top_daily_movers(price_cycle_by_suburb(spark, tables_dir))
 
 
 def suburb_station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known stations per suburb against stations priced per fuel."""
     return analytics.suburb_station_coverage(latest_price_by_station(spark, tables_dir),
                                              stage_stations(spark, tables_dir))
 
 
 def ev_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily EV charging prices per suburb, kept apart from liquid fuels."""
     return analytics.ev_price_summary(closing_price_by_station_day(spark, tables_dir),
                                       stage_stations(spark, tables_dir))
 
 
 def update_bursts_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of rapid updates per station (ten or more, each within 30 minutes)."""
     return analytics.update_bursts_by_station(stage_prices(spark, tables_dir))
 
 
 def approx_median_price_by_suburb_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of closing prices per suburb, fuel and day."""
     return analytics.approx_median_price_by_suburb_day(
         closing_price_by_station_day(spark, tables_dir), stage_stations(spark, tables_dir))
 
 
 def approx_distinct_stations_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per state, fuel and day."""
     return analytics.approx_distinct_stations_by_state(
         closing_price_by_station_day(spark, tables_dir), stage_stations(spark, tables_dir))
 
 
 def approx_price_quantiles_by_fuel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th price percentiles per fuel."""
     return analytics.approx_price_quantiles_by_fuel(stage_prices(spark, tables_dir))
 
 
 def cycle_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each suburb mean sits between its 14-row low (0) and high (1)."""
     return analytics.cycle_position(price_cycle_by_suburb(spark, tables_dir))
 
 
 def cycle_peaks_and_troughs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local highs and lows of each suburb series and the move since the last turn."""
     return analytics.cycle_peaks_and_troughs(price_cycle_by_suburb(spark, tables_dir))
 
 
 def calendar_day_rolling_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling lows and highs over 7 and 14 calendar days rather than rows."""
     return analytics.calendar_day_rolling_extremes(daily_price_by_suburb(spark, tables_dir))
 
 
@@ -255,22 +286,27 @@ def _landing(tables_dir: str) -> str:
 
 
 def label_poll_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed poll labelled full snapshot or delta from the previous success's UTC date."""
     return payloads.label_poll_modes(read_responses(spark, tables_dir))
 
 
 def unnest_price_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per price element of each usable price response."""
     return payloads.unnest_prices(read_responses(spark, tables_dir))
 
 
 def unnest_station_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station item of each usable station response."""
     return payloads.unnest_stations(read_responses(spark, tables_dir))
 
 
 def poll_content_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries carried and newest price time of each usable poll."""
     return payloads.poll_content_summary(read_responses(spark, tables_dir))
 
 
 def repeated_landing_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response bodies landed more than once per feed."""
     return payloads.repeated_landings(read_responses(spark, tables_dir))
 
 

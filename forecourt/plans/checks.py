@@ -121,7 +121,7 @@ def out_of_range_daily_averages(daily: DataFrame) -> DataFrame:
 
 
 def empty_mart_check(marts: dict[str, DataFrame]) -> DataFrame:
-    """Row count and not-empty verdict for each mart."""
+    """Row count and not-empty result for each mart."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("mart"), "row_count",
                        F.when(F.col("row_count") == 0, 1).otherwise(0).alias("failing_check"))
