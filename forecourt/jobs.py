@@ -126,6 +126,7 @@ def out_of_range_daily_averages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def empty_mart_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each mart and whether it is empty (the guard other checks need)."""
     tables = _check_tables(spark, tables_dir)
     return checks.empty_mart_check({name: tables[name] for name in checks.MART_KEYS})
 
