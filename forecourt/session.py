@@ -8,6 +8,7 @@ for each run so nothing earlier is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -40,12 +41,17 @@ def build_session(app_name: str = "forecourt", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a job must not fall back to a
-    machine-local folder that other executors cannot see.
+    On a cluster the setting is required: a job must not fall back to a
+    machine-local folder that other executors cannot see.  In local mode
+    the one machine's disk is the shared storage, so a fresh folder there
+    is taken (once per session) when nothing is configured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

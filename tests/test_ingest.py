@@ -223,3 +223,17 @@ def test_hourly_counts_match_batch(spark, landed_rows):
              .groupBy(hour_start("ts").alias("h"), "fueltype")
              .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("stationcode").alias("s")))
     assert got == {(r.h, r.fueltype): (r.n, r.s) for r in batch.collect()}
+
+
+def test_a_batch_applied_twice_changes_nothing(spark):
+    # A crash after the writes but before the checkpoint commit replays the batch.
+    responses = read_responses(spark, tables_dir())
+    base = read_prices(spark, tables_dir())
+    once = tempfile.mkdtemp(prefix="run-once-", dir="/tmp")
+    twice = tempfile.mkdtemp(prefix="run-twice-", dir="/tmp")
+    ingest.apply_landed_batch(responses, once)
+    ingest.apply_landed_batch(responses, twice)
+    ingest.apply_landed_batch(responses, twice)
+    assert _as_dict(ingest.price_table(spark, base, once)) == \
+        _as_dict(ingest.price_table(spark, base, twice))
+    assert ingest.read_quarantine(spark, twice).count() == ingest.read_quarantine(spark, once).count()
