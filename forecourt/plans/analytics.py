@@ -169,24 +169,32 @@ def price_corrections(raw_prices: DataFrame) -> DataFrame:
 def station_attribute_history(raw_stations: DataFrame) -> DataFrame:
     """Versions of each station's brand, name, address and state over refreshes.
 
-    A code's writes number one per refresh, so each series is short and a
-    plain window per code is used.
+    A version starts at a code's first write and at each write whose
+    attributes differ from the previous write (NULL equal to NULL); it ends
+    where the next version starts.  Both steps use the day-bucketed series
+    operators, so a code written unusually often is still spread over tasks:
+    the previous write along time finds the starts, and the previous start
+    along reversed time is the next one.
     """
     attrs = ["brand", "name", "address", "state"]
-    writes = raw_stations.where(F.col("code").isNotNull())
-    series = Window.partitionBy("code").orderBy("polled_at", "pos")
+    writes = (raw_stations.where(F.col("code").isNotNull())
+              .select("code", *attrs, "polled_at", "pos",
+                      F.unix_micros("polled_at").alias("_at"), F.lit(True).alias("_seen")))
+    day = F.floor(F.col("_at") / F.lit(86_400_000_000))
+    seq = with_previous(writes, ["code"], ["_at", "pos"], [*attrs, "_seen"], bucket=day)
     same = None
     for a in attrs:
-        term = F.col(a).eqNullSafe(F.lag(a).over(series))
+        term = F.col(a).eqNullSafe(F.col(f"previous_{a}"))
         same = term if same is None else same & term
-    first = F.row_number().over(series) == 1
-    starts = (writes.select("code", *attrs, "polled_at", "pos",
-                            (first | ~same).alias("_new"))
-              .where("_new"))
-    versions = Window.partitionBy("code").orderBy("polled_at", "pos")
-    valid_to = F.lead("polled_at").over(versions)
-    return starts.select("code", *attrs, F.col("polled_at").alias("valid_from"),
-                         valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
+    starts = (seq.where(F.col("previous__seen").isNull() | ~same)
+              .select("code", *attrs, "polled_at", (-F.col("_at")).alias("_back"),
+                      (-F.col("pos")).alias("_back_pos")))
+    back_day = F.floor(F.col("_back") / F.lit(86_400_000_000))
+    ends = with_previous(starts, ["code"], ["_back", "_back_pos"], ["polled_at"],
+                         bucket=back_day, prefix="next_")
+    return ends.select("code", *attrs, F.col("polled_at").alias("valid_from"),
+                       F.col("next_polled_at").alias("valid_to"),
+                       F.col("next_polled_at").isNull().alias("is_current"))
 
 
 def top_daily_movers(cycle: DataFrame, n: int = 10) -> DataFrame:
