@@ -82,7 +82,8 @@ def station_premium_vs_suburb(closing: DataFrame, staged_stations: DataFrame) ->
     NULL).
     """
     keys = ["report_date", "suburb", "fueltype"]
-    located = closing_with_station(closing, staged_stations, "suburb")
+    # Read by both the per-price aggregate and the join back.
+    located = closing_with_station(closing, staged_stations, "suburb").persist()
     per_price = located.groupBy(*keys, CLOSING).agg(F.count(F.lit(1)).alias("_n"))
     group = Window.partitionBy(*keys)
     below = group.orderBy(CLOSING).rowsBetween(Window.unboundedPreceding, -1)
