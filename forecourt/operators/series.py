@@ -84,3 +84,17 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carried = totals.select(*part, F.max("_bucket_max").over(earlier).alias("_carry"))
     joined = _attach(b, carried, part)
     return joined.select(*df.columns, F.greatest("_run", "_carry").alias(name))
+
+
+def rolling_extremes(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                     rows: int, names: tuple[str, str]) -> DataFrame:
+    """Add the min and max of ``value`` over the current row and up to
+    ``rows - 1`` preceding rows of each series; short frames are allowed.
+
+    Frames count rows, not time.  Several calls with the same keys and
+    order share one Window operator after one shuffle.
+    """
+    frame = (Window.partitionBy(*keys).orderBy(order)
+             .rowsBetween(-(rows - 1), Window.currentRow))
+    return df.select("*", F.min(value).over(frame).alias(names[0]),
+                     F.max(value).over(frame).alias(names[1]))

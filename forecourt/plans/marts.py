@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import change, change_ratio, local_date, mean_half_up
 from forecourt.operators.ranking import first_per_key
+from forecourt.operators.relational import enrich, require_parsed
+from forecourt.operators.series import rolling_extremes
 
 STATION_COLUMNS = ("station_name", "brand", "address", "suburb", "postcode",
                    "state", "latitude", "longitude")
@@ -32,10 +34,9 @@ def latest_by_station(staged_prices: DataFrame, staged_stations: DataFrame) -> D
     The price may be NULL (an unreadable latest write); unknown stations
     are dropped by the inner join.
     """
-    timed = staged_prices.where(F.col("last_updated_at").isNotNull())
+    timed = require_parsed(staged_prices, ["last_updated_at"])
     latest = first_per_key(timed, ["stationcode", "fueltype"], newest_price())
-    stations = staged_stations.select("stationcode", *STATION_COLUMNS)
-    return latest.join(stations, "stationcode", "inner").select(
+    return enrich(latest, staged_stations, "stationcode", STATION_COLUMNS).select(
         "stationcode", "fueltype", "price_cents_per_litre", "last_updated_at",
         *STATION_COLUMNS)
 
@@ -46,9 +47,7 @@ def closing_prices(staged_prices: DataFrame, only_dates: DataFrame | None = None
     ``only_dates`` (a one-column ``report_date`` table) restricts the work
     to those days before any shuffle.
     """
-    priced = (staged_prices
-              .where(F.col("last_updated_at").isNotNull()
-                     & F.col("price_cents_per_litre").isNotNull())
+    priced = (require_parsed(staged_prices, ["last_updated_at", "price_cents_per_litre"])
               .withColumn("report_date", local_date("last_updated_at")))
     if only_dates is not None:
         priced = priced.join(F.broadcast(only_dates), "report_date", "left_semi")
@@ -63,8 +62,7 @@ def closing_prices(staged_prices: DataFrame, only_dates: DataFrame | None = None
 def closing_with_station(closing: DataFrame, staged_stations: DataFrame,
                          *attributes: str) -> DataFrame:
     """Closing prices of known stations with the given station attributes."""
-    return closing.join(staged_stations.select("stationcode", *attributes),
-                        "stationcode", "inner")
+    return enrich(closing, staged_stations, "stationcode", attributes)
 
 
 def daily_stats(df: DataFrame, keys, value: str = "closing_price_cents_per_litre",
@@ -100,18 +98,18 @@ def price_cycle(daily: DataFrame) -> DataFrame:
     days.  All five window expressions share one partitioning and order,
     so Spark runs them in a single Window operator after one shuffle.
     """
-    series = Window.partitionBy("suburb", "fueltype").orderBy("report_date")
-    last7 = series.rowsBetween(-6, Window.currentRow)
-    last14 = series.rowsBetween(-13, Window.currentRow)
+    keys = ["suburb", "fueltype"]
+    series = Window.partitionBy(*keys).orderBy("report_date")
     avg = F.col("avg_price_cents_per_litre")
     previous = F.lag(avg).over(series)
-    return daily.select(
+    with_change = daily.select(
         "report_date", "suburb", "fueltype", "avg_price_cents_per_litre",
         "min_price_cents_per_litre", "max_price_cents_per_litre", "station_count",
         change(avg, previous).alias("day_over_day_change_cents_per_litre"),
-        change_ratio(avg, previous).alias("day_over_day_pct_change"),
-        F.min(avg).over(last7).alias("rolling_7day_min_price_cents_per_litre"),
-        F.max(avg).over(last7).alias("rolling_7day_max_price_cents_per_litre"),
-        F.min(avg).over(last14).alias("rolling_14day_min_price_cents_per_litre"),
-        F.max(avg).over(last14).alias("rolling_14day_max_price_cents_per_litre"),
-    )
+        change_ratio(avg, previous).alias("day_over_day_pct_change"))
+    week = rolling_extremes(with_change, keys, "report_date", "avg_price_cents_per_litre", 7,
+                            ("rolling_7day_min_price_cents_per_litre",
+                             "rolling_7day_max_price_cents_per_litre"))
+    return rolling_extremes(week, keys, "report_date", "avg_price_cents_per_litre", 14,
+                            ("rolling_14day_min_price_cents_per_litre",
+                             "rolling_14day_max_price_cents_per_litre"))

@@ -16,6 +16,7 @@ from forecourt.functions import (
     lenient_timestamp,
 )
 from forecourt.operators.ranking import latest_per_key
+from forecourt.operators.relational import require_keys
 
 # Write order of both logs: poll landing time, then position in the poll.
 WRITE_ORDER = ("polled_at", "pos")
@@ -29,7 +30,7 @@ def upsert_station_log(raw_stations: DataFrame) -> DataFrame:
 
     Stations missing from later refreshes keep their last row.
     """
-    keyed = raw_stations.where(F.col("code").isNotNull())
+    keyed = require_keys(raw_stations, not_null=["code"])
     return latest_per_key(keyed, ["code"], WRITE_ORDER)
 
 
@@ -55,10 +56,8 @@ def type_stations(stations: DataFrame) -> DataFrame:
 
 def require_price_keys(raw_prices: DataFrame) -> DataFrame:
     """Drop keyless price rows: no code, empty fuel type or empty timestamp."""
-    return raw_prices.where(
-        F.col("stationcode").isNotNull()
-        & F.col("fueltype").isNotNull() & (F.col("fueltype") != "")
-        & F.col("lastupdated").isNotNull() & (F.col("lastupdated") != ""))
+    return require_keys(raw_prices, not_null=["stationcode"],
+                        not_blank=["fueltype", "lastupdated"])
 
 
 def type_prices(prices: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def stage_stations(raw_stations: DataFrame) -> DataFrame:
 
 def stage_station_rows(raw_stations: DataFrame) -> DataFrame:
     """Every keyed station write typed as in staging, without resolution."""
-    return type_stations(raw_stations.where(F.col("code").isNotNull()))
+    return type_stations(require_keys(raw_stations, not_null=["code"]))
 
 
 def stage_prices(raw_prices: DataFrame) -> DataFrame:
