@@ -1,0 +1,71 @@
+"""NSW public holidays by rule, as Column expressions over a date.
+
+Rules (public knowledge, fixed by statute): New Year's Day 1 January,
+Australia Day 26 January, Good Friday to Easter Monday, Anzac Day
+25 April, the King's Birthday on the second Monday in June, Labour Day on
+the first Monday in October, Christmas Day 25 December and Boxing Day
+26 December.  Substitute weekdays for holidays falling on a weekend are
+not modelled; the weekend itself is part of the holiday period anyway.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Fixed-date NSW public holidays as (month, day).
+FIXED_HOLIDAYS = ((1, 1), (1, 26), (4, 25), (12, 25), (12, 26))
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _div(x: Column, y: int) -> Column:
+    return (x / F.lit(y)).cast("int")
+
+
+def easter_sunday(year) -> Column:
+    """Gregorian Easter Sunday of ``year`` (anonymous Gregorian algorithm)."""
+    y = _col(year)
+    a, b, c = y % 19, _div(y, 100), y % 100
+    d, e = _div(b, 4), b % 4
+    f = _div(b + 8, 25)
+    g = _div(b - f + 1, 3)
+    h = (a * 19 + b - d - g + 15) % 30
+    i, k = _div(c, 4), c % 4
+    l_ = (e * 2 + i * 2 - h - k + 32) % 7
+    m = _div(a + h * 11 + l_ * 22, 451)
+    n = h + l_ - m * 7 + 114
+    return F.make_date(y, _div(n, 31), n % 31 + 1)
+
+
+def _nth_monday(d: Column, month: int, nth: int) -> Column:
+    return ((F.month(d) == month) & (F.dayofweek(d) == 2)
+            & (F.dayofmonth(d) > (nth - 1) * 7) & (F.dayofmonth(d) <= nth * 7))
+
+
+def nsw_public_holiday(date) -> Column:
+    """True when ``date`` is an NSW public holiday."""
+    d = _col(date)
+    fixed = F.lit(False)
+    for month, day in FIXED_HOLIDAYS:
+        fixed = fixed | ((F.month(d) == month) & (F.dayofmonth(d) == day))
+    easter_offset = F.datediff(d, easter_sunday(F.year(d)))
+    easter = easter_offset.between(-2, 1)
+    return fixed | easter | _nth_monday(d, 6, 2) | _nth_monday(d, 10, 1)
+
+
+def holiday_period(date) -> Column:
+    """True on public holidays and on weekend days joined to one.
+
+    Saturday and Sunday count when the Friday before or the Monday after
+    is a public holiday, making a long weekend.
+    """
+    d = _col(date)
+    weekday = F.dayofweek(d)  # 1 = Sunday, 7 = Saturday
+    friday_before = F.date_sub(d, F.when(weekday == 7, 1).otherwise(2))
+    monday_after = F.date_add(d, F.when(weekday == 7, 2).otherwise(1))
+    weekend = weekday.isin(1, 7)
+    joined = weekend & (nsw_public_holiday(friday_before) | nsw_public_holiday(monday_after))
+    return nsw_public_holiday(d) | joined

@@ -1,0 +1,56 @@
+"""Holiday rules on known dates, and the holiday comparison by brute force."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from forecourt.functions.calendar import easter_sunday, holiday_period, nsw_public_holiday
+from forecourt.plans import analytics
+
+
+def test_easter_sundays(spark):
+    years = [2024, 2025, 2026, 2027, 2038]
+    df = spark.createDataFrame([(y,) for y in years], "y int")
+    got = [r[0] for r in df.select(easter_sunday("y")).collect()]
+    assert got == [dt.date(2024, 3, 31), dt.date(2025, 4, 20), dt.date(2026, 4, 5),
+                   dt.date(2027, 3, 28), dt.date(2038, 4, 25)]
+
+
+def test_holidays_and_long_weekends_2026(spark):
+    start = dt.date(2026, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(365)]
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    rows = df.select("d", nsw_public_holiday("d").alias("h"), holiday_period("d").alias("p")).collect()
+    holidays = {r.d for r in rows if r.h}
+    assert holidays == {dt.date(2026, 1, 1), dt.date(2026, 1, 26), dt.date(2026, 4, 3),
+                        dt.date(2026, 4, 4), dt.date(2026, 4, 5), dt.date(2026, 4, 6),
+                        dt.date(2026, 4, 25), dt.date(2026, 6, 8), dt.date(2026, 10, 5),
+                        dt.date(2026, 12, 25), dt.date(2026, 12, 26)}
+    periods = {r.d for r in rows if r.p}
+    # Long weekends: Australia Day (Mon 26 Jan), King's Birthday, Labour Day.
+    assert {dt.date(2026, 1, 24), dt.date(2026, 1, 25), dt.date(2026, 6, 6), dt.date(2026, 6, 7),
+            dt.date(2026, 10, 3), dt.date(2026, 10, 4)} <= periods
+    # Christmas 2026 is a Friday, so Sunday 27 December joins Boxing Day's weekend.
+    assert periods - holidays == {dt.date(2026, 1, 24), dt.date(2026, 1, 25), dt.date(2026, 6, 6),
+                                  dt.date(2026, 6, 7), dt.date(2026, 10, 3), dt.date(2026, 10, 4),
+                                  dt.date(2026, 12, 27)}
+
+
+def test_holiday_comparison_means(spark):
+    rows = [(dt.date(2026, 10, 3), "SEAVIEW", "U91", Decimal("190")),
+            (dt.date(2026, 10, 5), "SEAVIEW", "U91", Decimal("195")),
+            (dt.date(2026, 10, 7), "SEAVIEW", "U91", Decimal("180")),
+            (dt.date(2026, 10, 8), "SEAVIEW", "U91", Decimal("181")),
+            (dt.date(2026, 10, 8), None, "U91", Decimal("170"))]
+    daily = spark.createDataFrame(rows, "report_date date, suburb string, fueltype string, "
+                                        "avg_price_cents_per_litre decimal(18,9)")
+    got = {r.suburb: r for r in analytics.holiday_period_comparison(daily).collect()}
+    seaview = got["SEAVIEW"]
+    assert (seaview.holiday_days, seaview.ordinary_days) == (2, 2)
+    assert seaview.holiday_avg_price_cents_per_litre == Decimal("192.5")
+    assert seaview.ordinary_avg_price_cents_per_litre == Decimal("180.5")
+    assert seaview.holiday_premium_cents_per_litre == Decimal("12")
+    assert got[None].holiday_premium_cents_per_litre is None
