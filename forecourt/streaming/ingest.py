@@ -81,8 +81,8 @@ def apply_landed_batch(batch: DataFrame, root: str) -> None:
          .select("response_id", "feed", "polled_at", "status", "reason")
          .write.mode("append").parquet(paths["quarantine"]))
         good = classified.where(F.col("reason").isNull()).drop("reason")
-        unnest_prices(good).write.mode("append").parquet(paths["prices"])
-        unnest_stations(good).write.mode("append").parquet(paths["stations"])
+        unnest_prices(good, validated=True).write.mode("append").parquet(paths["prices"])
+        unnest_stations(good, validated=True).write.mode("append").parquet(paths["stations"])
     finally:
         classified.unpersist()
 
