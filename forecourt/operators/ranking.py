@@ -30,8 +30,13 @@ def spread_on_keys(df: DataFrame, keys: Sequence) -> DataFrame:
     distribution so Spark plans no further exchange.  A finely split input
     is returned unchanged.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote session exposes neither; leave the layout to Spark.
+        return df
+    if partitions >= parallelism:
         return df
     return df.repartition(*_cols(keys))
 
