@@ -57,7 +57,8 @@ def fold_latest_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
     """Fold one micro-batch of landed responses into the latest-price state."""
     spark = batch.sparkSession
     writes = keyed_price_elements(batch)
-    previous = snapshots.current(spark, state_root, below_tag=batch_id)
+    # The first batch of a new query has no earlier state to read.
+    previous = None if batch_id == 0 else snapshots.current(spark, state_root, below_tag=batch_id)
     if previous is not None:
         writes = spark.read.schema(writes.schema).parquet(previous.path).unionByName(writes)
     snapshots.publish(newest_candidates(writes), state_root, tag=batch_id)
