@@ -17,9 +17,14 @@ from forecourt.session import build_session
 
 
 def available_jobs() -> dict:
-    return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-            if not name.startswith("_") and fn.__module__ == jobs.__name__
-            and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]}
+    found = {}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        sig = inspect.signature(fn)
+        if (not name.startswith("_") and fn.__module__ == jobs.__name__
+                and list(sig.parameters)[:2] == ["spark", "tables_dir"]
+                and sig.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")):
+            found[name] = fn
+    return found
 
 
 def main(argv: list[str] | None = None) -> None:
