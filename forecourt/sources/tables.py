@@ -70,3 +70,16 @@ def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_responses")
+
+
+# Formats the landing folder may hold.  JSON Lines is read with the same
+# explicit schema (one response per line, ``polled_at`` as an ISO instant);
+# text values are never inferred.
+LANDING_FORMATS = ("parquet", "json")
+
+
+def read_landed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed responses from a folder of Parquet or JSON Lines files."""
+    if fmt not in LANDING_FORMATS:
+        raise ValueError(f"unsupported landing format: {fmt}")
+    return spark.read.schema(LANDED_RESPONSES).format(fmt).load(path)

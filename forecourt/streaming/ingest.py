@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from forecourt.operators.ranking import latest_per_key
 from forecourt.plans.staging import PRICE_KEY
 from forecourt.sources.payloads import classify, unnest_prices, unnest_stations
-from forecourt.sources.tables import LANDED_RESPONSES
+from forecourt.sources.tables import LANDED_RESPONSES, LANDING_FORMATS
 
 PRICE_LOG_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -58,12 +58,17 @@ LANDED_WRITE_ORDER = ("_source", "polled_at", "response_id", "pos")
 
 
 def landed_stream(spark: SparkSession, landing_path: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a file stream with the declared schema."""
+                  max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Landed responses as a file stream with the declared schema.
+
+    ``fmt`` is ``parquet`` or ``json`` (JSON Lines, one response per line).
+    """
+    if fmt not in LANDING_FORMATS:
+        raise ValueError(f"unsupported landing format: {fmt}")
     reader = spark.readStream.schema(LANDED_RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_path)
+    return reader.format(fmt).load(landing_path)
 
 
 def log_paths(root: str) -> dict[str, str]:
@@ -88,9 +93,9 @@ def apply_landed_batch(batch: DataFrame, root: str) -> None:
 
 
 def run_ingest(spark: SparkSession, landing_path: str, root: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = None, fmt: str = "parquet") -> None:
     """Apply every landed response not yet recorded in ``checkpoint``, then stop."""
-    query = (landed_stream(spark, landing_path, max_files_per_trigger)
+    query = (landed_stream(spark, landing_path, max_files_per_trigger, fmt)
              .writeStream
              .foreachBatch(lambda batch, _batch_id: apply_landed_batch(batch, root))
              .option("checkpointLocation", checkpoint)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import hour_start, lenient_timestamp
 from forecourt.sources import payloads
-from forecourt.sources.tables import read_prices, read_responses, read_stations
+from forecourt.sources.tables import read_landed, read_prices, read_responses, read_stations
 from forecourt.streaming import ingest, live
 from tests.conftest import tables_dir
 
@@ -237,3 +237,17 @@ def test_a_batch_applied_twice_changes_nothing(spark):
     assert _as_dict(ingest.price_table(spark, base, once)) == \
         _as_dict(ingest.price_table(spark, base, twice))
     assert ingest.read_quarantine(spark, twice).count() == ingest.read_quarantine(spark, once).count()
+
+
+def test_json_lines_landing_gives_the_same_tables(spark):
+    responses = read_responses(spark, tables_dir())
+    landing = os.path.join(tempfile.mkdtemp(prefix="run-jsonl-", dir="/tmp"), "landing")
+    responses.write.json(landing)
+    work = tempfile.mkdtemp(prefix="run-ingest-", dir="/tmp")
+    ingest.run_ingest(spark, landing, f"{work}/json", f"{work}/ckpt-json", fmt="json")
+    ingest.run_ingest(spark, f"{tables_dir()}/landed_responses*.parquet", f"{work}/pq",
+                      f"{work}/ckpt-pq")
+    base = read_prices(spark, tables_dir())
+    assert _as_dict(ingest.price_table(spark, base, f"{work}/json")) == \
+        _as_dict(ingest.price_table(spark, base, f"{work}/pq"))
+    assert read_landed(spark, landing, "json").count() == responses.count()
