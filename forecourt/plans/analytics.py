@@ -262,8 +262,10 @@ def update_bursts_by_station(staged_prices: DataFrame, gap_minutes: int = 30,
 
 # Approximate distributions ------------------------------------------------
 
-# Rank accuracy of the approximate percentiles: 1/10000 of the group size.
-PERCENTILE_ACCURACY = 10_000
+# Rank accuracy of the approximate percentiles: errors stay within 1/1000
+# of the group size, ten times inside the 1% the analyses allow, with
+# sketches a tenth the size of a 1/10000 setting.
+PERCENTILE_ACCURACY = 1_000
 
 
 def approx_median_price_by_suburb_day(closing: DataFrame, staged_stations: DataFrame) -> DataFrame:

@@ -104,3 +104,22 @@ def test_stale_prices_use_as_of_and_age(spark):
     got = {(r.stationcode, r.fueltype): r.age_days
            for r in analytics.stale_latest_prices(latest, as_of).collect()}
     assert got == {("7", "E85"): 440}  # 441 days less three hours
+
+
+def test_approx_median_within_rank_bound(spark):
+    closing = jobs.closing_price_by_station_day(spark, tables_dir("odd"))
+    stations = jobs.stage_stations(spark, tables_dir("odd"))
+    got = {(r.report_date, r.suburb, r.fueltype): r for r in
+           analytics.approx_median_price_by_suburb_day(closing, stations).collect()}
+    groups = defaultdict(list)
+    for r in closing.join(stations.select("stationcode", "suburb"), "stationcode").collect():
+        groups[(r.report_date, r.suburb, r.fueltype)].append(float(r.closing_price_cents_per_litre))
+    assert set(got) == set(groups)
+    for key, vs in groups.items():
+        vs.sort()
+        n = len(vs)
+        assert got[key].station_count == n
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            exact_rank = max(1, math.ceil(q * n))
+            slack = max(1, math.ceil(0.01 * n))
+            assert getattr(got[key], name) in set(vs[max(0, exact_rank - 1 - slack):exact_rank + slack])
