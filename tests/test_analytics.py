@@ -47,6 +47,7 @@ def test_approx_distinct_within_five_percent(spark):
 
 
 def test_update_bursts_match_brute_force(spark):
+    # Made-up update times for two stations, one of them flooding the feed.
     rng = random.Random(3)
     base = dt.datetime(2026, 8, 1)
     rows, times = [], defaultdict(list)

@@ -40,6 +40,7 @@ def test_holidays_and_long_weekends_2026(spark):
 
 
 def test_holiday_comparison_means(spark):
+    # Made-up daily suburb averages around the 2026 Labour Day weekend.
     rows = [(dt.date(2026, 10, 3), "SEAVIEW", "U91", Decimal("190")),
             (dt.date(2026, 10, 5), "SEAVIEW", "U91", Decimal("195")),
             (dt.date(2026, 10, 7), "SEAVIEW", "U91", Decimal("180")),

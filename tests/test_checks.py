@@ -50,6 +50,7 @@ def test_empty_inputs_fail_only_not_empty(spark):
 
 
 def test_range_bounds_are_inclusive_and_ev_exempt(spark):
+    # Made-up prices on and around the range bounds.
     df = spark.createDataFrame(
         [("U91", Decimal(v)) for v in ("50", "400", "49.9", "400.1")] + [("EV", Decimal("0")),
                                                                         ("U91", None)],
