@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from forecourt.operators.ranking import latest_per_key
 from forecourt.plans.staging import PRICE_KEY
+from forecourt.sources import snapshots
 from forecourt.sources.payloads import classify, unnest_prices, unnest_stations
 from forecourt.sources.tables import LANDED_RESPONSES, LANDING_FORMATS
 
@@ -34,6 +35,7 @@ PRICE_LOG_SCHEMA = T.StructType([
     T.StructField("fueltype", T.StringType()),
     T.StructField("price", T.StringType()),
     T.StructField("lastupdated", T.StringType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 STATION_LOG_SCHEMA = T.StructType([
@@ -42,6 +44,7 @@ STATION_LOG_SCHEMA = T.StructType([
     T.StructField("pos", T.IntegerType()),
     *[T.StructField(c, T.StringType()) for c in
       ("brandid", "stationid", "brand", "code", "name", "address", "state", "location")],
+    T.StructField("batch_id", T.LongType()),
 ])
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -77,17 +80,24 @@ def log_paths(root: str) -> dict[str, str]:
             "quarantine": f"{root}/quarantine"}
 
 
-def apply_landed_batch(batch: DataFrame, root: str) -> None:
-    """Append one batch of landed responses to the logs under ``root``."""
+def apply_landed_batch(batch: DataFrame, root: str, batch_id: int | None = None) -> None:
+    """Append one batch of landed responses to the logs under ``root``.
+
+    Log rows carry the stream's ``batch_id`` so compaction can record which
+    batches it has folded in.
+    """
     paths = log_paths(root)
+    tag = F.lit(batch_id).cast("long")
     classified = classify(batch).persist()
     try:
         (classified.where(F.col("reason").isNotNull())
          .select("response_id", "feed", "polled_at", "status", "reason")
          .write.mode("append").parquet(paths["quarantine"]))
         good = classified.where(F.col("reason").isNull()).drop("reason")
-        unnest_prices(good, validated=True).write.mode("append").parquet(paths["prices"])
-        unnest_stations(good, validated=True).write.mode("append").parquet(paths["stations"])
+        (unnest_prices(good, validated=True).withColumn("batch_id", tag)
+         .write.mode("append").parquet(paths["prices"]))
+        (unnest_stations(good, validated=True).withColumn("batch_id", tag)
+         .write.mode("append").parquet(paths["stations"]))
     finally:
         classified.unpersist()
 
@@ -97,7 +107,7 @@ def run_ingest(spark: SparkSession, landing_path: str, root: str, checkpoint: st
     """Apply every landed response not yet recorded in ``checkpoint``, then stop."""
     query = (landed_stream(spark, landing_path, max_files_per_trigger, fmt)
              .writeStream
-             .foreachBatch(lambda batch, _batch_id: apply_landed_batch(batch, root))
+             .foreachBatch(lambda batch, batch_id: apply_landed_batch(batch, root, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -122,17 +132,55 @@ def _integer_code(c) -> F.Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
 
 
+PRICE_WRITE_COLUMNS = ["stationcode", "state", "fueltype", "price", "lastupdated",
+                       "_source", "polled_at", "response_id", "pos"]
+
+
+def compacted_root(root: str) -> str:
+    return f"{root.rstrip('/')}/price_compacted"
+
+
 def price_writes(spark: SparkSession, base_prices: DataFrame, root: str) -> DataFrame:
-    """Every price write, base table first, with its write order (unresolved)."""
+    """Every price write with its write order (unresolved).
+
+    Once the logs have been compacted, the compacted table stands in for the
+    base table and every batch it folded in, and only later batches are
+    read; resolving the result is the same as resolving all writes, because
+    the compacted rows keep their write order.
+    """
     cols = ["stationcode", "state", "fueltype", "price", "lastupdated"]
-    base = base_prices.select(*cols, F.lit(0).alias("_source"), "polled_at",
-                              F.lit(None).cast("long").alias("response_id"), "pos")
-    landed = _read_log(spark, log_paths(root)["prices"], PRICE_LOG_SCHEMA).select(
+    log = _read_log(spark, log_paths(root)["prices"], PRICE_LOG_SCHEMA)
+    folded = snapshots.current(spark, compacted_root(root))
+    if folded is None:
+        base = base_prices.select(*cols, F.lit(0).alias("_source"), "polled_at",
+                                  F.lit(None).cast("long").alias("response_id"), "pos")
+    else:
+        base = spark.read.parquet(folded.path).select(*PRICE_WRITE_COLUMNS)
+        log = log.where(~(F.col("batch_id") <= F.lit(folded.tag)))
+    landed = log.select(
         _integer_code("stationcode").alias("stationcode"), *cols[1:],
         F.lit(1).alias("_source"), "polled_at", "response_id", "pos")
     return base.unionByName(landed)
 
 
+def compact_price_log(spark: SparkSession, base_prices: DataFrame, root: str) -> int | None:
+    """Fold the price log into one resolved table of current writes.
+
+    Records the last folded batch as the version's tag and returns it (None
+    when no batch has been written).  Later reads resolve the compacted
+    table plus newer batches only, so their work follows the new data, not
+    the whole history.
+    """
+    log = _read_log(spark, log_paths(root)["prices"], PRICE_LOG_SCHEMA)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    writes = price_writes(spark, base_prices, root)
+    current = latest_per_key(writes, PRICE_KEY, LANDED_WRITE_ORDER).select(*PRICE_WRITE_COLUMNS)
+    snapshots.publish(current, compacted_root(root), tag=int(last))
+    return int(last)
+
+
 def resolve_price_writes(writes: DataFrame) -> DataFrame:
     """One row per price key holding its latest write."""
     resolved = latest_per_key(writes, PRICE_KEY, LANDED_WRITE_ORDER)

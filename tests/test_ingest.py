@@ -251,3 +251,21 @@ def test_json_lines_landing_gives_the_same_tables(spark):
     assert _as_dict(ingest.price_table(spark, base, f"{work}/json")) == \
         _as_dict(ingest.price_table(spark, base, f"{work}/pq"))
     assert read_landed(spark, landing, "json").count() == responses.count()
+
+
+def test_compacted_log_resolves_like_the_full_log(spark, landed_rows):
+    folder, staged = _landing_files(landed_rows, parts=3)
+    work = tempfile.mkdtemp(prefix="run-compact-log-", dir="/tmp")
+    logs, ckpt = f"{work}/logs", f"{work}/ckpt"
+    base = read_prices(spark, tables_dir())
+    _land(staged[0], "landed-000.parquet")
+    _land(staged[1], "landed-001.parquet")
+    ingest.run_ingest(spark, folder, logs, ckpt, max_files_per_trigger=1)
+    folded = ingest.compact_price_log(spark, base, logs)
+    assert folded == 1
+    _land(staged[2], "landed-002.parquet")
+    ingest.run_ingest(spark, folder, logs, ckpt, max_files_per_trigger=1)
+    expected = _brute_force_prices([r.asDict() for r in base.collect()], landed_rows)
+    assert _as_dict(ingest.price_table(spark, base, logs)) == expected
+    assert ingest.compact_price_log(spark, base, logs) == 2
+    assert _as_dict(ingest.price_table(spark, base, logs)) == expected
