@@ -65,9 +65,11 @@ def fold_latest_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
 
 
 def run_latest_price_stream(spark: SparkSession, landing_path: str, root: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                            checkpoint: str, max_files_per_trigger: int | None = None,
+                            fmt: str = "parquet") -> None:
+    """Fold every landed response not yet in ``checkpoint`` into the state, then stop."""
     state_root = f"{root.rstrip('/')}/latest_state"
-    query = (landed_stream(spark, landing_path, max_files_per_trigger).writeStream
+    query = (landed_stream(spark, landing_path, max_files_per_trigger, fmt).writeStream
              .foreachBatch(lambda batch, batch_id: fold_latest_batch(batch, batch_id, state_root))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -98,9 +100,10 @@ def _append_with_batch(path: str):
 
 
 def run_hourly_counts_stream(spark: SparkSession, landing_path: str, root: str,
-                             checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                             checkpoint: str, max_files_per_trigger: int | None = None,
+                             fmt: str = "parquet") -> None:
     """Count price elements per UTC hour of their own time, fuel and station."""
-    elements = (unnest_prices(landed_stream(spark, landing_path, max_files_per_trigger))
+    elements = (unnest_prices(landed_stream(spark, landing_path, max_files_per_trigger, fmt))
                 .withColumn("_ts", lenient_timestamp("lastupdated"))
                 .where(F.col("_ts").isNotNull()))
     counts = (elements.groupBy(hour_start("_ts").alias("hour_start"), "fueltype", "stationcode")
