@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.plans import analytics, checks, maintenance, marts, staging
 from forecourt.session import ensure_checkpoint_dir, new_work_folder
@@ -206,6 +207,23 @@ def stale_latest_prices(spark: SparkSession, tables_dir: str, as_of=None,
                                          as_of, max_age_days)
 
 
+def silent_stations(spark: SparkSession, tables_dir: str, as_of=None,
+                    max_silent_days: int = 7) -> DataFrame:
+    """Stations listed in the latest refresh that sent no price for a week or more.
+
+    ``as_of`` defaults to the newest staged price time; the latest refresh
+    is the newest station poll.
+    """
+    prices = stage_prices(spark, tables_dir)
+    current = staging.upsert_station_log(read_stations(spark, tables_dir))
+    latest_refresh = current.agg(F.max("polled_at")).first()[0]
+    if as_of is None:
+        as_of = analytics.newest_price_time(prices)
+    as_of = as_of or datetime(1970, 1, 1, tzinfo=timezone.utc)
+    latest_refresh = latest_refresh or datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return analytics.silent_stations(prices, current, latest_refresh, as_of, max_silent_days)
+
+
 def late_arriving_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price writes that landed more than a day after their own time."""
     return analytics.late_arriving_prices(read_prices(spark, tables_dir))

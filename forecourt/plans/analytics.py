@@ -20,6 +20,7 @@ from forecourt.functions.calendar import holiday_period
 from forecourt.operators.ranking import top_per_group
 from forecourt.operators.series import with_previous, with_running_max
 from forecourt.plans.marts import closing_with_station, daily_stats
+from forecourt.plans.staging import type_stations
 
 PRICE = "price_cents_per_litre"
 CLOSING = "closing_price_cents_per_litre"
@@ -355,3 +356,29 @@ def holiday_period_comparison(daily: DataFrame) -> DataFrame:
         h_avg.alias("holiday_avg_price_cents_per_litre"),
         o_avg.alias("ordinary_avg_price_cents_per_litre"),
         (h_avg - o_avg).alias("holiday_premium_cents_per_litre"))
+
+
+def silent_stations(staged_prices: DataFrame, current_station_writes: DataFrame,
+                    latest_refresh: datetime, as_of: datetime,
+                    max_silent_days: int = 7) -> DataFrame:
+    """Stations still listed that have sent no price for ``max_silent_days``.
+
+    ``current_station_writes`` is the resolved station log (latest write per
+    code, with its ``polled_at``); a station is listed when its latest write
+    came in the latest refresh.  Its last price time is the newest staged
+    ``last_updated_at`` of any fuel (a partially aggregated group-by, so a
+    flooding station costs one row per task).  Stations that never sent a
+    price are included with NULLs.
+    """
+    listed = type_stations(current_station_writes.where(
+        F.col("polled_at") == F.lit(latest_refresh).cast("timestamp")))
+    last_price = (staged_prices.where(F.col("last_updated_at").isNotNull())
+                  .groupBy("stationcode").agg(F.max("last_updated_at").alias("last_price_at")))
+    as_of_col = F.lit(as_of).cast("timestamp")
+    cutoff = as_of_col - F.make_interval(days=F.lit(max_silent_days))
+    silent_micros = F.unix_micros(as_of_col) - F.unix_micros("last_price_at")
+    return (listed.select("stationcode", "station_name", "suburb", "state")
+            .join(last_price, "stationcode", "left")
+            .where(F.col("last_price_at").isNull() | (F.col("last_price_at") < cutoff))
+            .select("stationcode", "station_name", "suburb", "state", "last_price_at",
+                    F.floor(silent_micros / F.lit(86_400_000_000)).cast("int").alias("days_silent")))

@@ -562,6 +562,21 @@ SELECT response_id, feed, polled_at, status, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+SILENT_STATIONS = _with(STAGED, """
+SELECT s.stationcode, s.station_name, s.suburb, s.state, p.last_price_at,
+       CAST(floor((epoch_us(a.as_of) - epoch_us(p.last_price_at)) / 86400000000.0) AS INTEGER)
+           AS days_silent
+FROM stg_stations s
+JOIN (SELECT code FROM fuel_stations WHERE code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY code ORDER BY polled_at DESC, pos DESC) = 1
+          AND polled_at = (SELECT max(polled_at) FROM fuel_stations WHERE code IS NOT NULL)) l
+  ON l.code = s.stationcode
+LEFT JOIN (SELECT stationcode, max(last_updated_at) AS last_price_at FROM stg_prices
+           WHERE last_updated_at IS NOT NULL GROUP BY stationcode) p USING (stationcode)
+CROSS JOIN (SELECT max(last_updated_at) AS as_of FROM stg_prices) a
+WHERE p.last_price_at IS NULL OR p.last_price_at < a.as_of - INTERVAL 7 DAY
+""")
+
 BY_NAME = {
     "stage_prices": STAGE_PRICES,
     "stage_stations": STAGE_STATIONS,
@@ -594,6 +609,7 @@ BY_NAME = {
     "state_daily_average": STATE_DAILY_AVERAGE,
     "weekday_price_pattern": WEEKDAY_PRICE_PATTERN,
     "stale_latest_prices": STALE_LATEST_PRICES,
+    "silent_stations": SILENT_STATIONS,
     "late_arriving_prices": LATE_ARRIVING_PRICES,
     "price_corrections": PRICE_CORRECTIONS,
     "station_attribute_history": STATION_ATTRIBUTE_HISTORY,

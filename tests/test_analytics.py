@@ -124,3 +124,25 @@ def test_approx_median_within_rank_bound(spark):
             exact_rank = max(1, math.ceil(q * n))
             slack = max(1, math.ceil(0.01 * n))
             assert getattr(got[key], name) in set(vs[max(0, exact_rank - 1 - slack):exact_rank + slack])
+
+
+def test_silent_stations(spark):
+    # Made-up refreshes and prices: station 4 closed (missing from the last refresh).
+    t0 = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+    last = t0 + dt.timedelta(days=7)
+
+    def station(code, when, pos):
+        return (code, "", "", "Brand", f"Station {code}", "1 A St, SEAVIEW NSW 2257", "NSW",
+                None, when, pos)
+
+    stations = raw_stations(spark, [station("1", t0, 0), station("2", t0, 1), station("3", t0, 2),
+                                    station("4", t0, 3), station("1", last, 0),
+                                    station("2", last, 1), station("3", last, 2)])
+    prices = staging.stage_prices(raw_prices(spark, price_rows([
+        (1, "U91", "180", "20/08/2026 00:00:00"), (2, "U91", "181", "09/08/2026 23:00:00"),
+        (4, "U91", "182", "01/08/2026 00:00:00")])))
+    current = staging.upsert_station_log(stations)
+    as_of = dt.datetime(2026, 8, 20, tzinfo=dt.timezone.utc)
+    got = {r.stationcode: r.days_silent for r in
+           analytics.silent_stations(prices, current, last, as_of).collect()}
+    assert got == {"2": 10, "3": None}
