@@ -842,3 +842,42 @@ BY_NAME.update({
     "export_price_cycle": EXPORT_PRICE_CYCLE,
     "refresh_build_test_export": REFRESH_BUILD_TEST_EXPORT,
 })
+
+
+# Output instants are returned as naive UTC wall-clock timestamps, the form a
+# Spark session in UTC hands back.
+TIMESTAMP_COLUMNS = {
+    "stage_prices": ["last_updated_at"],
+    "upsert_price_log": ["polled_at"],
+    "compact_price_history": ["polled_at"],
+    "upsert_station_log": ["polled_at"],
+    "latest_price_by_station": ["last_updated_at"],
+    "closing_price_by_station_day": ["last_updated_at"],
+    "null_price_violations": ["last_updated_at"],
+    "duplicate_grain_rows": ["last_updated_at"],
+    "out_of_range_prices": ["last_updated_at"],
+    "unknown_station_prices": ["first_seen", "last_seen"],
+    "cheapest_station_by_suburb": ["last_updated_at"],
+    "price_change_events": ["last_updated_at"],
+    "stale_latest_prices": ["last_updated_at"],
+    "silent_stations": ["last_price_at"],
+    "late_arriving_prices": ["polled_at"],
+    "station_attribute_history": ["valid_from", "valid_to"],
+    "update_bursts_by_station": ["burst_start", "burst_end"],
+    "label_poll_modes": ["polled_at", "previous_success_at"],
+    "quarantine_bad_responses": ["polled_at"],
+    "unnest_price_payloads": ["polled_at"],
+    "unnest_station_payloads": ["polled_at"],
+    "poll_content_summary": ["polled_at", "newest_price_at"],
+    "stream_hourly_update_counts": ["hour_start"],
+    "stream_latest_price": ["last_updated_at"],
+}
+
+
+def _naive_utc(sql: str, columns: list[str]) -> str:
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM (\n{sql.strip()}\n)\n"
+
+
+BY_NAME = {name: (_naive_utc(sql, TIMESTAMP_COLUMNS[name]) if name in TIMESTAMP_COLUMNS else sql)
+           for name, sql in BY_NAME.items()}
