@@ -293,6 +293,11 @@ def calendar_day_rolling_extremes(spark: SparkSession, tables_dir: str) -> DataF
     return analytics.calendar_day_rolling_extremes(daily_price_by_suburb(spark, tables_dir))
 
 
+def suburb_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 14-row spread of each suburb's daily average, per fuel."""
+    return analytics.suburb_price_volatility(daily_price_by_suburb(spark, tables_dir))
+
+
 def holiday_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suburb prices on NSW holiday periods against ordinary days, per fuel."""
     return analytics.holiday_period_comparison(daily_price_by_suburb(spark, tables_dir))

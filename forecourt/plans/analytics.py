@@ -382,3 +382,22 @@ def silent_stations(staged_prices: DataFrame, current_station_writes: DataFrame,
             .where(F.col("last_price_at").isNull() | (F.col("last_price_at") < cutoff))
             .select("stationcode", "station_name", "suburb", "state", "last_price_at",
                     F.floor(silent_micros / F.lit(86_400_000_000)).cast("int").alias("days_silent")))
+
+
+def suburb_price_volatility(daily: DataFrame, rows: int = 14) -> DataFrame:
+    """Trailing spread of each suburb's daily average, to tell cycling suburbs
+    from flat ones.
+
+    Per series (suburb, fuel; NULL suburb one series) ordered by date, over
+    the current row and up to ``rows - 1`` before it: the sample standard
+    deviation of the daily average (NULL with a single row) and its range.
+    Windows count rows, like the cycle mart.
+    """
+    frame = (Window.partitionBy("suburb", "fueltype").orderBy("report_date")
+             .rowsBetween(-(rows - 1), Window.currentRow))
+    avg = F.col(AVG)
+    return daily.select(
+        "report_date", "suburb", "fueltype", AVG,
+        F.count(F.lit(1)).over(frame).alias("window_rows"),
+        F.stddev_samp(avg.cast("double")).over(frame).alias("stddev_cents_per_litre"),
+        (F.max(avg).over(frame) - F.min(avg).over(frame)).alias("range_cents_per_litre"))

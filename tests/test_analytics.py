@@ -146,3 +146,26 @@ def test_silent_stations(spark):
     got = {r.stationcode: r.days_silent for r in
            analytics.silent_stations(prices, current, last, as_of).collect()}
     assert got == {"2": 10, "3": None}
+
+
+def test_suburb_price_volatility_matches_statistics(spark):
+    import statistics
+    daily = jobs.daily_price_by_suburb(spark, tables_dir())
+    got = analytics.suburb_price_volatility(daily).collect()
+    series = defaultdict(list)
+    for r in sorted(daily.collect(), key=lambda r: r.report_date):
+        series[(r.suburb, r.fueltype)].append((r.report_date, float(r.avg_price_cents_per_litre)))
+    want = {}
+    for key, points in series.items():
+        for i, (day, _) in enumerate(points):
+            window = [v for _, v in points[max(0, i - 13):i + 1]]
+            sd = statistics.stdev(window) if len(window) > 1 else None
+            want[(day, *key)] = (len(window), sd, max(window) - min(window))
+    assert len(got) == len(want)
+    for r in got:
+        n, sd, rng = want[(r.report_date, r.suburb, r.fueltype)]
+        assert r.window_rows == n
+        assert (r.stddev_cents_per_litre is None) == (sd is None)
+        if sd is not None:
+            assert math.isclose(r.stddev_cents_per_litre, sd, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(float(r.range_cents_per_litre), rng, abs_tol=1e-9)
