@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import line_dedup, mixture, simhash
+from forecourt.llm import language_id, line_dedup, mixture, quality, simhash
+from forecourt.llm.text import id_remainder
 from forecourt.session import new_work_folder
 
 
@@ -25,12 +26,31 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, tables_dir, "documents").withColumn(
+        "held_out", id_remainder("doc_id", 4) == 2)
+    network = language_id.learn(documents.where(~F.col("held_out")), per_language=1500)
+    return (language_id.predict(documents, network)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the class of near copies it is in."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"),
                                    new_work_folder(spark, "simhash"), shingle_words=4, max_bits=4)
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from three quarters of the labels."""
+    documents = _table(spark, tables_dir, "documents").withColumn(
+        "held_out", id_remainder("doc_id", 4) == 2)
+    labels = _table(spark, tables_dir, "labels")
+    machine = quality.learn(documents, labels.where(id_remainder("doc_id", 4) != 2), sample_rows=6000)
+    return (quality.score(documents, machine)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document by a mixture of 150% of all words."""
     return mixture.mixed_sizes(_table(spark, tables_dir, "documents"),
