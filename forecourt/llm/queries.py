@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import language_id, line_dedup, mixture, quality, simhash
+from forecourt.llm import exact_dedup, language_id, line_dedup, mixture, quality, simhash, warc
 from forecourt.llm.text import id_remainder
 from forecourt.session import new_work_folder
 
@@ -26,6 +26,13 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one of its equal texts that stays."""
+    return (exact_dedup.duplicates(spark, f"{tables_dir.rstrip('/')}/documents.parquet",
+                                   new_work_folder(spark, "exact"))
+            .withColumnRenamed("digest", "text_sha256"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = _table(spark, tables_dir, "documents").withColumn(
@@ -56,3 +63,12 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture.mixed_sizes(_table(spark, tables_dir, "documents"),
                                new_work_folder(spark, "mixture"),
                                weights=(3, 1, 2), share=1.5, max_epochs=2.0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and list them from the capture index."""
+    folder = new_work_folder(spark, "warc")
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"), folder, min_revisit=100)
+    index = warc.CaptureIndex.build(warc.read_archives(spark, archives), f"{folder}/index")
+    return index.captures().select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                   "refers_to")
