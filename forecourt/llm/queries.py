@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import exact_dedup, language_id, line_dedup, mixture, quality, simhash, warc
+from forecourt.llm import (decontamination, exact_dedup, language_id, line_dedup, mixture, quality,
+                            secret_scan, simhash, suffix_tree, warc)
 from forecourt.llm.text import id_remainder
 from forecourt.session import new_work_folder
 
@@ -42,6 +43,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", "lang_pred", "score"))
 
 
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, and all spans."""
+    found = secret_scan.scan(_table(spark, tables_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id", *[secret_scan.count_of(F.col("spans"), kind).alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")],
+        F.sha2(secret_scan.as_text(known), 256).alias("base_sha256"),
+        secret_scan.as_text(F.col("spans")).alias("spans"))
+
+
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the class of near copies it is in."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"),
@@ -72,3 +84,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = warc.CaptureIndex.build(warc.read_archives(spark, archives), f"{folder}/index")
     return index.captures().select("page_id", "payload_bytes", "payload_digest", "record_type",
                                    "refers_to")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from nine tenths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = id_remainder("doc_id", 10) == 0
+    return (suffix_tree.score(documents, new_work_folder(spark, "likelihood"),
+                              block=suffix_tree.file_blocks(), training=~held_out)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                    "base_score", "score"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with up to a fifth of it edited."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"),
+                                      _table(spark, tables_dir, "benchmark"),
+                                      max_edits=0.2, target_recall=0.95)
