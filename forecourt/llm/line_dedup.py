@@ -116,7 +116,9 @@ def drop_frequent_lines(documents: DataFrame, folder: str, *, min_docs: int = 10
     for batch in range(batches):
         index.add(hashes.where(F.col("batch") == batch))
 
-    dropped = stored(hashes.join(index.frequent(), list(HASH), "left_semi")
+    # As a table of its own, so that a very common line's rows can be split or broadcast to.
+    frequent = stored(index.frequent(), folder, "frequent")
+    dropped = stored(hashes.join(frequent, list(HASH), "left_semi")
                      .groupBy("__line_doc")
                      .agg(F.collect_set(F.struct(*HASH)).alias("__line_drops")), folder, "dropped")
 
@@ -124,7 +126,8 @@ def drop_frequent_lines(documents: DataFrame, folder: str, *, min_docs: int = 10
     keep = F.filter(lines, lambda line: ~F.array_contains(F.col("__line_drops"),
                                                           key_hash(ascii_lower(line))))
     # A short key may share its hash with no dropped line: those were never counted.
-    cut = (documents.join(dropped, F.col(doc_id).eqNullSafe(F.col("__line_doc")), "left")
+    # A merge join at every size: the texts are shuffled once, never broadcast to.
+    cut = (documents.join(dropped.hint("merge"), F.col(doc_id).eqNullSafe(F.col("__line_doc")), "left")
            .withColumn("__line_kept", F.when(F.col("__line_drops").isNotNull(), keep)))
     n_lines = F.size(lines).cast("long")
     return cut.select(
