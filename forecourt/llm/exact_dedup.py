@@ -28,8 +28,12 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.text import stored, whole_text
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; no space reserved ahead, as there is one store per partition.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACE = ("file", "row")
 
 
@@ -58,8 +62,9 @@ def update_state(spark: SparkSession, path: str, checkpoint: str, *,
              .option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern))
     seen = (_keyed(files, digest, doc_id, text).groupBy("digest")
             .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", *PLACE)).alias("last")))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (seen.writeStream.outputMode("update").format("noop")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -69,7 +74,8 @@ def update_state(spark: SparkSession, path: str, checkpoint: str, *,
         return state.select("key.digest", n.alias("n"), last.doc_id.alias("keep_id"),
                             *[last[c].alias(c) for c in PLACE])
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def duplicates(spark: SparkSession, path: str, folder: str, *,
