@@ -27,6 +27,7 @@ each reported; repeated rows are each searched; extra columns are ignored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -133,7 +134,6 @@ def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ItemIndex:
     """Hashes of all items from each of their words, for every walk."""
 
-    ids: list
     items: list[bytes]
     max_edits: float
     walks: list[Walk]
@@ -151,10 +151,11 @@ class ItemIndex:
                                 (starts - heads[owner])[order]))
         self.short = [i for i, t in enumerate(self.items) if len(t) < SHORT]
 
-    def candidates(self, texts: list[bytes]) -> set[tuple[int, int, int]]:
-        """(text, item, where the item would begin, to 16 characters)."""
+    def candidates(self, texts: list[bytes]) -> Counter[tuple[int, int, int]]:
+        """Agreeing windows by (text, item, where the item would begin, in its steps)."""
         flat, heads, starts = _laid_out(texts)
-        found: set[tuple[int, int, int]] = set()
+        found: Counter[tuple[int, int, int]] = Counter()
+        steps = np.array([self.step(item) for item in self.items], np.int64)
         for walk, (filters, values, owner, offset) in zip(self.walks, self.tables):
             left, value = walk.hashes(flat, starts, filters)
             low, high = (np.searchsorted(values, value, side) for side in ("left", "right"))
@@ -164,23 +165,33 @@ class ItemIndex:
             entry = np.repeat(low[hit], counts) + np.arange(counts.sum()) - np.repeat(
                 np.cumsum(counts) - counts, counts)
             text = np.searchsorted(heads, window, "right") - 1
-            begin = (window - heads[text] - offset[entry]) // 16
-            found.update(zip(text.tolist(), owner[entry].tolist(), begin.tolist()))
+            item = owner[entry]
+            begin = (window - heads[text] - offset[entry]) // steps[item]
+            # One number for all three: begin may be negative, but is below 2^30.
+            pair = (text * len(self.items) + item) << 31 | (begin + (1 << 30))
+            for key, votes in zip(*(x.tolist() for x in np.unique(pair, return_counts=True))):
+                found[*divmod(key >> 31, len(self.items)), (key & (1 << 31) - 1) - (1 << 30)] += votes
         return found
 
+    def limit(self, item: bytes) -> int:
+        return int(self.max_edits * len(item))
+
+    def step(self, item: bytes) -> int:
+        """How far apart beginnings are told: one look covers a whole step."""
+        return max(16, self.limit(item) // 2)
+
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
-        """Verified (text, item, edits), the least edits for each pair."""
+        """Verified (text, item, edits), each pair where most windows agree first."""
         best: dict[tuple[int, int], int] = {}
-        for text, item, begin in sorted(self.candidates(texts)) if texts else []:
+        for (text, item, begin), _ in self.candidates(texts).most_common() if texts else []:
             sought = self.items[item]
-            if best.get((text, item)) == 0:
+            if (text, item) in best:
                 continue
-            limit = int(self.max_edits * len(sought))
-            begin = begin * 16
-            near = texts[text][max(0, begin - limit):begin + 16 + len(sought) + limit]
+            limit, step = self.limit(sought), self.step(sought)
+            near = texts[text][max(0, begin * step - limit):(begin + 1) * step + len(sought) + limit]
             edits = least_edits(sought, near)
             if edits <= limit:
-                best[text, item] = min(edits, best.get((text, item), edits))
+                best[text, item] = edits
         for item in self.short:
             for text, whole in enumerate(texts):
                 if b" " + self.items[item] + b" " in b" " + whole + b" ":
@@ -189,24 +200,21 @@ class ItemIndex:
 
 
 def edited(item: bytes, edits: int, rng: np.random.Generator) -> bytes:
-    """A copy with that many characters changed, dropped or added."""
-    out = list(item)
-    for _ in range(edits):
-        at, kind = int(rng.integers(0, len(out))), int(rng.integers(0, 3))
-        letter = int(rng.integers(97, 123))
-        out[at:at + (kind != 2)] = [] if kind == 1 and len(out) > 1 else [letter]
-    return bytes(out)
+    """A copy with that many characters changed, dropped or followed by another."""
+    out = [bytes([c]) for c in item]
+    for at in rng.choice(len(item), min(edits, len(item)), replace=False):
+        letter = bytes([int(rng.integers(97, 123))])
+        out[at] = (letter, b"", out[at] + letter)[int(rng.integers(0, 3))]
+    return b"".join(out)
 
 
-def build_index(items: list[tuple[object, bytes]], *, max_edits: float = 0.2,
+def build_index(texts: list[bytes], *, max_edits: float = 0.2,
                 target_recall: float = 0.95, most_walks: int = 12, seed: int = 1) -> ItemIndex:
-    """Index the items with as many walks as the target recall needs.
+    """Index normalised items with as many walks as the target recall needs.
 
     Recall is measured on copies of up to 200 items with half the allowed
     edits, the middle of what must be found.
     """
-    items = [(i, normal(t)) for i, t in items if t and t.split()]
-    ids, texts = [i for i, _ in items], [t for _, t in items]
     rng = np.random.default_rng(seed)
     longer = [i for i, t in enumerate(texts) if len(t) >= SHORT]
     tried = longer[::max(1, len(longer) // 200)]
@@ -217,11 +225,11 @@ def build_index(items: list[tuple[object, bytes]], *, max_edits: float = 0.2,
         walks.append(Walk(seed + len(walks)))
         if not tried:
             break
-        one = ItemIndex(ids, texts, max_edits, walks[-1:])
+        one = ItemIndex(texts, max_edits, walks[-1:])
         reached |= {copy for copy, item, _ in one.candidates(copies) if item == tried[copy]}
         if len(reached) >= target_recall * len(tried):
             break
-    return ItemIndex(ids, texts, max_edits, walks)
+    return ItemIndex(texts, max_edits, walks)
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, *, max_edits: float = 0.2,
@@ -240,8 +248,10 @@ def find_items(documents: DataFrame, benchmark: DataFrame, *, max_edits: float =
 
     def one_pass(number: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == number)
-        index = build_index([tuple(r) for r in part.orderBy("item_id", "item").collect()],
-                            max_edits=max_edits, target_recall=target_recall)
+        found = part.orderBy("item_id", "item").toArrow()
+        texts = [normal(t) for t in found.column("item").to_pylist()]
+        ids = found.column("item_id").combine_chunks().filter(pa.array([bool(t) for t in texts], pa.bool_()))
+        index = build_index([t for t in texts if t], max_edits=max_edits, target_recall=target_recall)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -254,7 +264,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, *, max_edits: float =
                         if found:
                             yield pa.RecordBatch.from_arrays(
                                 [names.take(pa.array([first + t for t, _, _ in found])),
-                                 pa.array([index.ids[j] for _, j, _ in found]),
+                                 ids.take(pa.array([j for _, j, _ in found])),
                                  pa.array([e for _, _, e in found], pa.int32())],
                                 ["doc_id", "item_id", "edits"])
                         held, size, first = [], 0, i + 1

@@ -37,6 +37,7 @@ UNDETERMINED = "und"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WINDOWS_AT_ONCE = 512
+_RANKED = 4
 
 
 @dataclass
@@ -141,7 +142,16 @@ def labelled_windows(documents: DataFrame, *, per_language: int, text: str, lang
     """At most ``per_language`` rows (lang, excerpt) of each language."""
     mixed = F.xxhash64(F.lit(3), F.col(text))
     start = F.pmod(mixed, F.greatest(F.char_length(text) - WINDOW, F.lit(0)) + 1) + 1
-    excerpts = (documents.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    labelled = documents.where(F.col(lang).isNotNull())
+    # One row a language, as many as the network has outputs.  Of a large
+    # language, only the lowest hashes are ranked, some times the sample.
+    sizes = labelled.groupBy(F.col(lang).alias("lang")).count().collect()
+    shares = [min(1.0, _RANKED * per_language / row["count"]) for row in sizes]
+    if not sizes:
+        return documents.select(F.col(lang).alias("lang"), F.col(text).alias("excerpt")).limit(0)
+    ranked = F.create_map(*[F.lit(x) for row, share in zip(sizes, shares) for x in (row["lang"], share)])
+    low = (mixed.cast("double") / 2.0 ** 64 + 0.5) <= ranked[F.col(lang)]
+    excerpts = (labelled.where(low & F.col(text).rlike(r"\p{L}"))
                 .select(F.col(lang).alias("lang"), mixed.alias("mixed"),
                         F.substr(F.col(text), start.cast("int"), F.lit(WINDOW)).alias("excerpt")))
     by_language = Window.partitionBy("lang").orderBy("mixed", "excerpt")

@@ -114,7 +114,7 @@ def learn(known: DataFrame, sample_texts: int = 4000) -> list[float] | None:
     return [math.log(a / b) for a, b in zip(*models)]
 
 
-def scan(documents: DataFrame, *, min_ratio: float = 1.0, sample_texts: int = 4000,
+def scan(documents: DataFrame, *, min_ratio: float = 0.5, sample_texts: int = 4000,
          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, spans): arrays of (start, place, end, kind), in order.
 

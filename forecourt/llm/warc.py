@@ -17,7 +17,8 @@ contain it.  Every member states its own offset.
 
 Defined results: null html is an empty payload; payloads below
 ``min_revisit`` bytes are never revisits; a page without URL is filed under
-its record id; pages that repeat an id have one record each; extra columns
+its record id; a page without id is archived as a response without one;
+pages that repeat an id have one record each; extra columns
 are ignored; no pages give an empty index.
 """
 
@@ -150,7 +151,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Read every record back, check it, and return its capture line."""
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def number(name: str | None) -> int | None:
-            return int(re.sub(r"\D", "", name)) * (-1 if ":-" in name else 1) if name else None
+            found = re.search(r"-?\d+(?=>$)", name or "")
+            return int(found[0]) if found else None
         for batch in batches:
             found = []
             for file, member in zip(batch.column(0).to_pylist(), batch.column(1)):
