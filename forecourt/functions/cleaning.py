@@ -99,6 +99,7 @@ def json_number(c, field: str) -> Column:
     Accepts a JSON number or a string holding a decimal number; any other
     value, a missing key, malformed JSON or NULL gives NULL.
     """
-    parsed = F.from_json(_col(c), f"struct<`{field}`: string>")
-    raw = parsed.getField(field)
+    # In brackets, text after the object makes the whole malformed.
+    parsed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<`{field}`: string>>")
+    raw = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField(field))
     return F.when(raw.rlike(JSON_DECIMAL), raw.try_cast("double"))

@@ -3,14 +3,12 @@
 A plain ``lag`` over ``partitionBy(station)`` puts a whole series in one
 task; a station that floods the feed would then hold a large share of all
 rows in a single partition.  These operators split each series into time
-buckets (for example days), work inside each (series, bucket) partition,
-and stitch bucket boundaries together through a small per-bucket table
-with one row per (series, bucket).  Results are identical to the
-unsplit window; only the parallelism changes.
-
-The windowed frame is read by two branches (the per-bucket table and the
-join back), so it is persisted rather than recomputed; a lost executor's
-share is recomputed from lineage.
+buckets (for example days).  Every bucket gets one more row in front that
+carries what earlier buckets left, one window runs per (series, bucket),
+and the added rows are dropped.  Results are those of the unsplit window.
+
+The rows are read twice, for the carried rows and for the window, so they
+are first written to a new folder in shared storage.
 """
 
 from __future__ import annotations
@@ -20,16 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.session import new_work_folder
+
 
-def _attach(left: DataFrame, small: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Left-join ``small`` (one row per ``part`` tuple) on ``part``, NULLs equal."""
-    renamed = small.select(*[F.col(c).alias(f"_r_{c}") for c in part],
-                           *[c for c in small.columns if c not in part])
-    cond = None
-    for c in part:
-        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in part])
+def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
+    rows = df.withColumn("_bucket", bucket).withColumn("_own", F.lit(True))
+    path = new_work_folder(df.sparkSession, "series")
+    rows.write.parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -41,49 +37,36 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     decreases along the order, such as the day of the timestamp.  The first
     row of a series gets NULLs.
     """
-    keys, order, values = list(keys), list(order), list(values)
-    part = keys + ["_bucket"]
-    b = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*part).orderBy(*order)
-    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Read twice below (per-bucket ends and the final join), so kept once.
-    b = b.select(
-        "*",
-        F.row_number().over(inner).alias("_pos"),
-        *[F.lag(v).over(inner).alias(f"_lag_{v}") for v in values],
-        *[F.last(v).over(whole).alias(f"_end_{v}") for v in values]).persist()
-    # One row per (series, bucket): the bucket's last values, then the
-    # previous bucket's last values via a window over this small table.
-    ends = b.where(F.col("_pos") == 1).select(*part, *[f"_end_{v}" for v in values])
+    rows = _bucketed(df, bucket)
+    carried = list(dict.fromkeys([*order, *values]))
+    ends = rows.groupBy(*keys, "_bucket").agg(F.max(F.struct(*carried)).alias("_end"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    carried = ends.select(*part, *[F.lag(f"_end_{v}").over(across).alias(f"_carry_{v}")
-                                   for v in values])
-    joined = _attach(b, carried, part)
-    return joined.select(
-        *df.columns,
-        *[F.when(F.col("_pos") == 1, F.col(f"_carry_{v}")).otherwise(F.col(f"_lag_{v}"))
-          .alias(f"{prefix}{v}") for v in values])
+    heads = (ends.withColumn("_bucket", F.lead("_bucket").over(across))
+             .where(F.col("_bucket").isNotNull())
+             .select(*keys, "_bucket", F.lit(False).alias("_own"), "_end.*"))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy("_own", *order)
+    return (rows.unionByName(heads, allowMissingColumns=True)
+            .select("*", *[F.lag(v).over(inner).alias(f"{prefix}{v}") for v in values])
+            .where("_own").select(*df.columns, *[f"{prefix}{v}" for v in values]))
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                      value: str, bucket: Column, name: str) -> DataFrame:
     """Attach the running maximum of ``value`` (NULLs ignored) along each series.
 
-    Split by ``bucket`` as in :func:`with_previous`: the maximum within the
-    bucket so far, combined with the maximum over all earlier buckets.
+    Split by ``bucket`` as in :func:`with_previous`.
     """
-    keys, order = list(keys), list(order)
-    part = keys + ["_bucket"]
-    b = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*part).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_run", F.max(value).over(inner)).persist()
-    totals = b.groupBy(*part).agg(F.max(value).alias("_bucket_max"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = totals.select(*part, F.max("_bucket_max").over(earlier).alias("_carry"))
-    joined = _attach(b, carried, part)
-    return joined.select(*df.columns, F.greatest("_run", "_carry").alias(name))
+    rows = _bucketed(df, bucket)
+    totals = rows.groupBy(*keys, "_bucket").agg(F.max(value).alias("_most"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    heads = (totals.select(*keys, F.lead("_bucket").over(across).alias("_bucket"),
+                           F.lit(False).alias("_own"), F.max("_most").over(across).alias(value))
+             .where(F.col("_bucket").isNotNull()))
+    inner = (Window.partitionBy(*keys, "_bucket").orderBy("_own", *order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.unionByName(heads, allowMissingColumns=True)
+            .withColumn("_run", F.max(value).over(inner))
+            .where("_own").select(*df.columns, F.col("_run").alias(name)))
 
 
 def rolling_extremes(df: DataFrame, keys: Sequence[str], order: str, value: str,

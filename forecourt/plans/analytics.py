@@ -74,32 +74,18 @@ def price_hold_durations(events: DataFrame) -> DataFrame:
 
 
 def station_premium_vs_suburb(closing: DataFrame, staged_stations: DataFrame) -> DataFrame:
-    """Each station-day closing price against its suburb's daily average.
-
-    Rank and average come from one row per distinct price in each (date,
-    suburb, fuel) group: the count of stations below a price is a running
-    sum over those rows, so the window's partitions are bounded by the
-    number of distinct prices, not by how many stations a suburb holds.
-    The result joins back on the group and price (NULL suburb matching
-    NULL).
+    """How far each station-day closing price sits above or below its suburb's daily average.
+
+    A (date, suburb, fuel) group holds at most one row per station, so one
+    window per group gives rank and average.
     """
-    keys = ["report_date", "suburb", "fueltype"]
-    # Read by both the per-price aggregate and the join back.
-    located = closing_with_station(closing, staged_stations, "suburb").persist()
-    per_price = located.groupBy(*keys, CLOSING).agg(F.count(F.lit(1)).alias("_n"))
-    group = Window.partitionBy(*keys)
-    below = group.orderBy(CLOSING).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_price.select(
-        *[F.col(k).alias(f"_{k}") for k in keys], F.col(CLOSING).alias("_price"),
-        (F.coalesce(F.sum("_n").over(below), F.lit(0)) + 1).cast("int").alias("rank_in_suburb"),
-        mean_half_up(F.sum(F.col(CLOSING) * F.col("_n")).over(group),
-                     F.sum("_n").over(group)).alias("_avg"))
-    on = (F.col("report_date") == F.col("_report_date")) \
-        & F.col("suburb").eqNullSafe(F.col("_suburb")) \
-        & (F.col("fueltype") == F.col("_fueltype")) & (F.col(CLOSING) == F.col("_price"))
-    return located.join(ranked, on).select(
+    located = closing_with_station(closing, staged_stations, "suburb")
+    group = Window.partitionBy("report_date", "suburb", "fueltype")
+    average = mean_half_up(F.sum(CLOSING).over(group), F.count(CLOSING).over(group))
+    return located.select(
         "stationcode", "fueltype", "report_date", "suburb", CLOSING,
-        (F.col(CLOSING) - F.col("_avg")).alias("premium_cents_per_litre"), "rank_in_suburb")
+        (F.col(CLOSING) - average).alias("premium_cents_per_litre"),
+        F.rank().over(group.orderBy(CLOSING)).alias("rank_in_suburb"))
 
 
 def premium_grade_spread(daily: DataFrame) -> DataFrame:

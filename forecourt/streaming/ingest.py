@@ -35,6 +35,7 @@ PRICE_LOG_SCHEMA = T.StructType([
     T.StructField("fueltype", T.StringType()),
     T.StructField("price", T.StringType()),
     T.StructField("lastupdated", T.StringType()),
+    T.StructField("code", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
 
@@ -93,10 +94,10 @@ def apply_landed_batch(batch: DataFrame, root: str, batch_id: int | None = None)
         (classified.where(F.col("reason").isNotNull())
          .select("response_id", "feed", "polled_at", "status", "reason")
          .write.mode("append").parquet(paths["quarantine"]))
-        good = classified.where(F.col("reason").isNull()).drop("reason")
-        (unnest_prices(good, validated=True).withColumn("batch_id", tag)
+        good = classified.where(F.col("reason").isNull())
+        (unnest_prices(good, with_code=True).withColumn("batch_id", tag)
          .write.mode("append").parquet(paths["prices"]))
-        (unnest_stations(good, validated=True).withColumn("batch_id", tag)
+        (unnest_stations(good).withColumn("batch_id", tag)
          .write.mode("append").parquet(paths["stations"]))
     finally:
         classified.unpersist()
@@ -118,7 +119,9 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     """A write log; empty when no batch has written to it yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -127,11 +130,6 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _read_log(spark, log_paths(root)["quarantine"], QUARANTINE_SCHEMA).distinct()
 
 
-def _integer_code(c) -> F.Column:
-    text = F.col(c)
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
-
-
 PRICE_WRITE_COLUMNS = ["stationcode", "state", "fueltype", "price", "lastupdated",
                        "_source", "polled_at", "response_id", "pos"]
 
@@ -158,7 +156,7 @@ def price_writes(spark: SparkSession, base_prices: DataFrame, root: str) -> Data
         base = spark.read.parquet(folded.path).select(*PRICE_WRITE_COLUMNS)
         log = log.where(~(F.col("batch_id") <= F.lit(folded.tag)))
     landed = log.select(
-        _integer_code("stationcode").alias("stationcode"), *cols[1:],
+        F.col("code").alias("stationcode"), *cols[1:],
         F.lit(1).alias("_source"), "polled_at", "response_id", "pos")
     return base.unionByName(landed)
 

@@ -32,13 +32,11 @@ STREAM_WRITE_ORDER = ("polled_at", "response_id", "pos")
 
 def keyed_price_elements(landed: DataFrame) -> DataFrame:
     """Typed price elements with an integer code, a fuel type and a time text."""
-    elements = unnest_prices(landed)
-    code = F.when(F.col("stationcode").rlike(r"^-?[0-9]+$"),
-                  F.col("stationcode").try_cast("long"))
+    elements = unnest_prices(landed, with_code=True)
     return (elements
-            .where(code.isNotNull() & F.col("fueltype").isNotNull() & (F.col("fueltype") != "")
+            .where(F.col("code").isNotNull() & F.col("fueltype").isNotNull() & (F.col("fueltype") != "")
                    & F.col("lastupdated").isNotNull() & (F.col("lastupdated") != ""))
-            .select(code.cast("string").alias("stationcode"), "fueltype", "lastupdated",
+            .select(F.col("code").cast("string").alias("stationcode"), "fueltype", "lastupdated",
                     lenient_decimal("price").alias("price_cents_per_litre"),
                     lenient_timestamp("lastupdated").alias("last_updated_at"),
                     "polled_at", "response_id", "pos"))
