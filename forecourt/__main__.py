@@ -35,10 +35,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="new folder for the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead")
+    parser.add_argument("--root", help="lasting folder of a job that keeps state, snapshots or "
+                                       "exports between runs")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
+    options = {"root": args.root} if args.root else {}
+    if options and "root" not in inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing between runs")
     spark = build_session(f"forecourt-{args.job}", master=args.master)
-    result = known[args.job](spark, args.tables)
+    result = known[args.job](spark, args.tables, **options)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -14,10 +14,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans import analytics, checks, maintenance, marts, staging
+from forecourt.plans import analytics, checks, cycles, maintenance, marts, staging, sync
 from forecourt.session import ensure_checkpoint_dir, new_work_folder
 from forecourt.sources import payloads, snapshots
-from forecourt.sources.tables import read_prices, read_responses, read_stations
+from forecourt.sources.tables import read_prices, read_responses, read_stations, read_table
 from forecourt.streaming import ingest, live
 
 
@@ -68,21 +68,23 @@ def price_cycle_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Checks -----------------------------------------------------------------------
 
 def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Staging and the marts, each computed once and checkpointed.
+    """Staging and the marts, each written once as a table.
 
-    The check suite reads every table in several branches (row checks and
-    grouped checks), so each is materialised once in the shared checkpoint
-    folder instead of being recomputed per branch; nothing stays cached in
-    executor memory after the job.
+    The checks read every table in several branches, each only the columns
+    it needs.
     """
-    ensure_checkpoint_dir(spark)
-    prices = stage_prices(spark, tables_dir).checkpoint()
-    stations = stage_stations(spark, tables_dir).checkpoint()
-    daily = marts.daily_by_suburb(prices, stations).checkpoint()
+    root = new_work_folder(spark, "checks")
+
+    def written(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{root}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{root}/{name}")
+    prices = written("stage_prices", stage_prices(spark, tables_dir))
+    stations = written("stage_stations", stage_stations(spark, tables_dir))
+    daily = written("daily", marts.daily_by_suburb(prices, stations))
     return {"stage_stations": stations, "stage_prices": prices,
-            "latest_price_by_station": marts.latest_by_station(prices, stations).checkpoint(),
+            "latest_price_by_station": written("latest", marts.latest_by_station(prices, stations)),
             "daily_price_by_suburb": daily,
-            "price_cycle_by_suburb": marts.price_cycle(daily).checkpoint()}
+            "price_cycle_by_suburb": written("cycle", marts.price_cycle(daily))}
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,8 +301,30 @@ def suburb_price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holiday_period_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Suburb prices on NSW holiday periods against ordinary days, per fuel."""
-    return analytics.holiday_period_comparison(daily_price_by_suburb(spark, tables_dir))
+    """Each suburb's prices in every holiday period against its ordinary days."""
+    cycle = price_cycle_by_suburb(spark, tables_dir)
+    return cycles.holiday_period_comparison(
+        cycle, analytics.cycle_peaks_and_troughs(cycle), stage_stations(spark, tables_dir),
+        read_table(spark, tables_dir, "holiday_periods"))
+
+
+def cycle_restoration_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stations and brands raised prices first in each cycle restoration."""
+    return cycles.cycle_restoration_leaders(
+        cycle_peaks_and_troughs(spark, tables_dir), price_change_events(spark, tables_dir),
+        stage_stations(spark, tables_dir))
+
+
+def forecast_suburb_prices(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each suburb's expected average per fuel on the seven days after ``as_of``.
+
+    ``as_of`` defaults to a week before the newest date, to compare the
+    forecast with what came.
+    """
+    path = f"{new_work_folder(spark, 'forecast')}/daily"
+    daily = daily_price_by_suburb(spark, tables_dir)
+    daily.write.parquet(path)  # read several times below
+    return cycles.forecast_suburb_prices(spark.read.schema(daily.schema).parquet(path), as_of)
 
 
 # Landed responses ---------------------------------------------------------------
@@ -339,47 +363,57 @@ def repeated_landing_detection(spark: SparkSession, tables_dir: str) -> DataFram
     return payloads.repeated_landings(read_responses(spark, tables_dir))
 
 
-def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reconcile_price_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates that full snapshots show earlier polls missed, and fuels no longer reported."""
+    return payloads.reconcile_price_snapshots(read_responses(spark, tables_dir))
+
+
+def quarantine_bad_responses(spark: SparkSession, tables_dir: str,
+                             root: str | None = None) -> DataFrame:
     """Unusable responses with the reason, written to their own folder."""
-    root = new_work_folder(spark, "quarantine")
+    root = root or new_work_folder(spark, "quarantine")
     snapshots.publish(payloads.quarantined(read_responses(spark, tables_dir)), root)
     return snapshots.read_current(spark, root)
 
 
-def _ingest(spark: SparkSession, tables_dir: str) -> str:
-    work = new_work_folder(spark, "ingest")
+def _ingest(spark: SparkSession, tables_dir: str, root: str | None) -> str:
+    work = root or new_work_folder(spark, "ingest")
     ingest.run_ingest(spark, _landing(tables_dir), f"{work}/logs",
                       f"{work}/checkpoint")
     return work
 
 
-def ingest_landed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_landed_prices(spark: SparkSession, tables_dir: str,
+                         root: str | None = None) -> DataFrame:
     """Stream landed price responses into the price table and return it."""
-    work = _ingest(spark, tables_dir)
+    work = _ingest(spark, tables_dir, root)
     table = ingest.price_table(spark, read_prices(spark, tables_dir), f"{work}/logs")
     snapshots.publish(table, f"{work}/fuel_prices")
     return snapshots.read_current(spark, f"{work}/fuel_prices")
 
 
-def ingest_landed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_landed_stations(spark: SparkSession, tables_dir: str,
+                           root: str | None = None) -> DataFrame:
     """Stream landed station responses into the station table and return it."""
-    work = _ingest(spark, tables_dir)
+    work = _ingest(spark, tables_dir, root)
     table = ingest.station_table(spark, read_stations(spark, tables_dir), f"{work}/logs")
     snapshots.publish(table, f"{work}/fuel_stations")
     return snapshots.read_current(spark, f"{work}/fuel_stations")
 
 
-def stream_latest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_latest_price(spark: SparkSession, tables_dir: str,
+                        root: str | None = None) -> DataFrame:
     """Current price per station and fuel maintained from the landed stream."""
-    work = new_work_folder(spark, "latest-stream")
+    work = root or new_work_folder(spark, "latest-stream")
     live.run_latest_price_stream(spark, _landing(tables_dir),
                                  f"{work}/out", f"{work}/checkpoint")
     return live.current_latest_prices(spark, f"{work}/out")
 
 
-def stream_hourly_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_update_counts(spark: SparkSession, tables_dir: str,
+                                root: str | None = None) -> DataFrame:
     """Price updates per UTC hour and fuel, maintained from the landed stream."""
-    work = new_work_folder(spark, "hourly-stream")
+    work = root or new_work_folder(spark, "hourly-stream")
     live.run_hourly_counts_stream(spark, _landing(tables_dir),
                                   f"{work}/out", f"{work}/checkpoint")
     return live.current_hourly_counts(spark, f"{work}/out")
@@ -387,15 +421,17 @@ def stream_hourly_update_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 # Maintenance and snapshots -----------------------------------------------------------
 
-def compact_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compact_price_history(spark: SparkSession, tables_dir: str,
+                          root: str | None = None) -> DataFrame:
     """Rewrite the price log as one table of current writes, in a new folder."""
-    root = new_work_folder(spark, "compact")
+    root = root or new_work_folder(spark, "compact")
     return maintenance.compact_prices(read_prices(spark, tables_dir), root)
 
 
-def backfill_partitioned_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_partitioned_marts(spark: SparkSession, tables_dir: str,
+                               root: str | None = None) -> DataFrame:
     """Daily and cycle marts stored partitioned by report date."""
-    root = new_work_folder(spark, "backfill")
+    root = root or new_work_folder(spark, "backfill")
     return maintenance.backfill_marts(stage_prices(spark, tables_dir),
                                       stage_stations(spark, tables_dir),
                                       f"{root}/daily", f"{root}/cycle")
@@ -427,29 +463,38 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return maintenance.refresh_daily(stored, prices, new_stations, dates, f"{work}/daily")
 
 
-def _export(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
-    root = new_work_folder(spark, f"export-{name}")
+def _export(spark: SparkSession, mart: DataFrame, name: str, root: str | None) -> DataFrame:
+    root = root or new_work_folder(spark, f"export-{name}")
     maintenance.export_mart(mart, root, name)
     return maintenance.read_export(spark, root, mart.columns, name)
 
 
-def export_current_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_current_by_station(spark: SparkSession, tables_dir: str,
+                              root: str | None = None) -> DataFrame:
     """Latest-price snapshot as text, read back in export order."""
-    return _export(spark, latest_price_by_station(spark, tables_dir), "current_by_station")
+    return _export(spark, latest_price_by_station(spark, tables_dir), "current_by_station", root)
 
 
-def export_price_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_price_cycle(spark: SparkSession, tables_dir: str,
+                       root: str | None = None) -> DataFrame:
     """Price-cycle snapshot as text, read back in export order."""
-    return _export(spark, price_cycle_by_suburb(spark, tables_dir), "price_cycle")
+    return _export(spark, price_cycle_by_suburb(spark, tables_dir), "price_cycle", root)
 
 
-def refresh_build_test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_build_test_export(spark: SparkSession, tables_dir: str,
+                              root: str | None = None) -> DataFrame:
     """Scheduled refresh: build, check, and export unless an error check fails."""
-    root = new_work_folder(spark, "refresh")
+    root = root or new_work_folder(spark, "refresh")
     return maintenance.refresh(read_prices(spark, tables_dir), read_stations(spark, tables_dir),
                                root)
 
 
+def daily_sync_and_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run the scheduled sync for each landed day in turn and return its run log."""
+    return sync.sync_and_publish(read_responses(spark, tables_dir), read_prices(spark, tables_dir),
+                                 read_stations(spark, tables_dir), root or new_work_folder(spark, "sync"))
+
+
 # SQL access -------------------------------------------------------------------
 
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:

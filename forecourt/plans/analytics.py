@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import lenient_timestamp, mean_half_up
-from forecourt.functions.calendar import holiday_period
 from forecourt.operators.ranking import top_per_group
 from forecourt.operators.series import with_previous, with_running_max
 from forecourt.plans.marts import closing_with_station, daily_stats
@@ -319,31 +318,6 @@ def calendar_day_rolling_extremes(daily: DataFrame) -> DataFrame:
 
 
 
-def holiday_period_comparison(daily: DataFrame) -> DataFrame:
-    """Suburb prices in holiday periods against ordinary days, per fuel.
-
-    Holiday periods are NSW public holidays and the weekends joined to them
-    (see :mod:`forecourt.functions.calendar`).  Each reported day weighs
-    equally: the mean of daily suburb averages on holiday days is compared
-    with the mean on all other days.  Suburbs without both kinds of day get
-    a NULL premium.
-    """
-    flagged = daily.withColumn("_holiday", holiday_period("report_date"))
-    holiday, ordinary = F.col("_holiday"), ~F.col("_holiday")
-    grouped = flagged.groupBy("suburb", "fueltype").agg(
-        F.count_if(holiday).alias("holiday_days"),
-        F.count_if(ordinary).alias("ordinary_days"),
-        F.sum(F.when(holiday, F.col(AVG))).alias("_h"),
-        F.sum(F.when(ordinary, F.col(AVG))).alias("_o"))
-    h_avg = mean_half_up("_h", "holiday_days")
-    o_avg = mean_half_up("_o", "ordinary_days")
-    return grouped.select(
-        "suburb", "fueltype", "holiday_days", "ordinary_days",
-        h_avg.alias("holiday_avg_price_cents_per_litre"),
-        o_avg.alias("ordinary_avg_price_cents_per_litre"),
-        (h_avg - o_avg).alias("holiday_premium_cents_per_litre"))
-
-
 def silent_stations(staged_prices: DataFrame, current_station_writes: DataFrame,
                     latest_refresh: datetime, as_of: datetime,
                     max_silent_days: int = 7) -> DataFrame:

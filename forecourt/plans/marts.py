@@ -50,7 +50,7 @@ def closing_prices(staged_prices: DataFrame, only_dates: DataFrame | None = None
     priced = (require_parsed(staged_prices, ["last_updated_at", "price_cents_per_litre"])
               .withColumn("report_date", local_date("last_updated_at")))
     if only_dates is not None:
-        priced = priced.join(F.broadcast(only_dates), "report_date", "left_semi")
+        priced = priced.join(only_dates, "report_date", "left_semi")
     closing = first_per_key(priced, ["stationcode", "fueltype", "report_date"],
                             newest_price())
     return closing.select(

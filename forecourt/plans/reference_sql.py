@@ -844,53 +844,6 @@ BY_NAME.update({
 })
 
 
-_HOLIDAY_MEAN = from_units(mean_units(
-    "sum(" + units("avg_price_cents_per_litre") + ") FILTER (WHERE p)",
-    "nullif(count(*) FILTER (WHERE p), 0)"))
-_ORDINARY_MEAN = from_units(mean_units(
-    "sum(" + units("avg_price_cents_per_litre") + ") FILTER (WHERE NOT p)",
-    "nullif(count(*) FILTER (WHERE NOT p), 0)"))
-
-HOLIDAY_PERIOD_COMPARISON = _with(MARTS + """,
-days AS (SELECT DISTINCT report_date AS d FROM daily),
-cand AS (SELECT DISTINCT d + CAST(i AS INTEGER) AS c FROM days, range(-2, 3) t(i)),
-e1 AS (SELECT DISTINCT year(c) AS y FROM cand),
-e2 AS (SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS cc FROM e1),
-e3 AS (SELECT *, b // 4 AS dd, b % 4 AS e, (b + 8) // 25 AS f FROM e2),
-e4 AS (SELECT *, (b - f + 1) // 3 AS g FROM e3),
-e5 AS (SELECT *, (19 * a + b - dd - g + 15) % 30 AS h, cc // 4 AS i, cc % 4 AS k FROM e4),
-e6 AS (SELECT *, (32 + 2 * e + 2 * i - h - k) % 7 AS l FROM e5),
-e7 AS (SELECT *, (a + 11 * h + 22 * l) // 451 AS m FROM e6),
-easter AS (SELECT y, make_date(y, (h + l - 7 * m + 114) // 31, (h + l - 7 * m + 114) % 31 + 1) AS es
-           FROM e7),
-hol AS (
-    SELECT c, ((month(c) = 1 AND day(c) IN (1, 26)) OR (month(c) = 4 AND day(c) = 25)
-               OR (month(c) = 12 AND day(c) IN (25, 26))
-               OR date_diff('day', es, c) BETWEEN -2 AND 1
-               OR (month(c) = 6 AND isodow(c) = 1 AND day(c) BETWEEN 8 AND 14)
-               OR (month(c) = 10 AND isodow(c) = 1 AND day(c) <= 7)) AS h
-    FROM cand JOIN easter ON year(c) = y
-),
-period AS (
-    SELECT x.d, x0.h OR (isodow(x.d) IN (6, 7) AND (fri.h OR mon.h)) AS p
-    FROM days x
-    JOIN hol x0 ON x0.c = x.d
-    JOIN hol fri ON fri.c = x.d - CASE WHEN isodow(x.d) = 6 THEN 1 ELSE 2 END
-    JOIN hol mon ON mon.c = x.d + CASE WHEN isodow(x.d) = 6 THEN 2 ELSE 1 END
-)""", f"""
-SELECT suburb, fueltype,
-       count(*) FILTER (WHERE p) AS holiday_days,
-       count(*) FILTER (WHERE NOT p) AS ordinary_days,
-       {_HOLIDAY_MEAN} AS holiday_avg_price_cents_per_litre,
-       {_ORDINARY_MEAN} AS ordinary_avg_price_cents_per_litre,
-       {_HOLIDAY_MEAN} - {_ORDINARY_MEAN} AS holiday_premium_cents_per_litre
-FROM daily JOIN period ON period.d = daily.report_date
-GROUP BY suburb, fueltype
-""")
-
-BY_NAME["holiday_period_comparison"] = HOLIDAY_PERIOD_COMPARISON
-
-
 # Output instants are returned as naive UTC wall-clock timestamps, the form a
 # Spark session in UTC hands back.
 TIMESTAMP_COLUMNS = {

@@ -44,7 +44,18 @@ LANDED_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Public and school holidays; a period entered twice has two ids.
+HOLIDAY_PERIODS = T.StructType([
+    T.StructField("period_id", T.LongType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("first_day", T.DateType()),
+    T.StructField("last_day", T.DateType()),
+])
+
 SCHEMAS = {
+    "holiday_periods": HOLIDAY_PERIODS,
     "fuel_prices": FUEL_PRICES,
     "fuel_stations": FUEL_STATIONS,
     "landed_responses": LANDED_RESPONSES,
