@@ -90,8 +90,13 @@ def learn(known: DataFrame, sample_texts: int = 4000) -> list[float] | None:
     ``known`` comes from ``with_known_forms``.  None without any example.
     """
     values = F.concat(*[F.transform(kind, lambda s: s["value"]) for kind, *_ in KNOWN])
-    sample = (known.withColumn("values", values).where(F.size("values") > 0)
-              .orderBy(F.xxhash64("text"), "doc_id").limit(sample_texts))
+    found = known.withColumn("values", values).where(F.size("values") > 0)
+    # The lowest hashes mark the sample; only they are gathered, not the texts.
+    mark = F.xxhash64("text")
+    last = found.select(mark.alias("mark")).distinct().orderBy("mark").limit(sample_texts).agg(F.max("mark")).first()[0]
+    if last is None:
+        return None
+    sample = found.where(mark <= last)
     printable = r"^[\x21-\x7E]{2,}$"
     # Ordinary: words of letters alone that are part of no value.
     words = F.filter(F.split("text", SPACE_RUN), lambda w: w.rlike("^[A-Za-z_-]{4,}$"))
