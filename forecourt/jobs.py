@@ -195,6 +195,12 @@ def weekday_price_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.weekday_price_pattern(closing_price_by_station_day(spark, tables_dir))
 
 
+def _newest_price_time(spark: SparkSession, tables_dir: str):
+    """The newest staged price time, which resolving the log can't change."""
+    return analytics.newest_price_time(
+        staging.type_prices(staging.require_price_keys(read_prices(spark, tables_dir))))
+
+
 def stale_latest_prices(spark: SparkSession, tables_dir: str, as_of=None,
                         max_age_days: int = 30) -> DataFrame:
     """Latest prices older than ``max_age_days`` at ``as_of``.
@@ -202,7 +208,7 @@ def stale_latest_prices(spark: SparkSession, tables_dir: str, as_of=None,
     ``as_of`` defaults to the newest staged price time.
     """
     if as_of is None:
-        as_of = analytics.newest_price_time(stage_prices(spark, tables_dir))
+        as_of = _newest_price_time(spark, tables_dir)
     # With no timed price at all the latest mart is empty, whatever the date.
     as_of = as_of or datetime(1970, 1, 1, tzinfo=timezone.utc)
     return analytics.stale_latest_prices(latest_price_by_station(spark, tables_dir),
@@ -220,7 +226,7 @@ def silent_stations(spark: SparkSession, tables_dir: str, as_of=None,
     current = staging.upsert_station_log(read_stations(spark, tables_dir))
     latest_refresh = current.agg(F.max("polled_at")).first()[0]
     if as_of is None:
-        as_of = analytics.newest_price_time(prices)
+        as_of = _newest_price_time(spark, tables_dir)
     as_of = as_of or datetime(1970, 1, 1, tzinfo=timezone.utc)
     latest_refresh = latest_refresh or datetime(1970, 1, 1, tzinfo=timezone.utc)
     return analytics.silent_stations(prices, current, latest_refresh, as_of, max_silent_days)

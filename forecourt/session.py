@@ -8,7 +8,6 @@ for each run so nothing earlier is ever overwritten or deleted.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -49,18 +48,13 @@ def _context(spark: SparkSession):
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required: a job must not fall back to a
-    machine-local folder that other executors cannot see.  In local mode
-    the one machine's disk is the shared storage, so a fresh folder there
-    is taken (once per session) when nothing is configured.
+    It must be set: a job must not fall back to a machine-local folder that
+    other executors cannot see.
     """
     sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and sc is not None:
         root = sc.getCheckpointDir()
-    if not root and sc is not None and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forecourt-"))
-        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

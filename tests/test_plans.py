@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 def test_marts_have_no_python_and_push_filters(spark):
     for job in (jobs.latest_price_by_station, jobs.daily_price_by_suburb,
-                jobs.price_cycle_by_suburb, jobs.price_change_events):
+                jobs.price_cycle_by_suburb):
         plan = _plan(job(spark, tables_dir()))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "PushedFilters: [IsNotNull(stationcode)" in plan
@@ -30,7 +30,6 @@ def test_latest_uses_a_partial_group_limit(spark):
 
 
 def test_cycle_windows_share_one_window_operator(spark):
-    spark.catalog.clearCache()
     daily = jobs.daily_price_by_suburb(spark, tables_dir())
     daily_plan = _plan(daily)
     cycle_plan = _plan(marts.price_cycle(daily))
@@ -53,3 +52,16 @@ def test_views_answer_sql(spark):
     jobs.register_views(spark, tables_dir())
     n = spark.sql("SELECT count(*) FROM price_cycle_by_suburb WHERE fueltype = 'U91'").first()[0]
     assert n == jobs.price_cycle_by_suburb(spark, tables_dir()).where("fueltype = 'U91'").count()
+
+
+def test_planning_a_key_resolution_runs_no_job(spark):
+    spark.sparkContext.setJobGroup("planning", "")
+    _plan(jobs.upsert_price_log(spark, tables_dir()))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_price_changes_need_no_join_cache_or_python(spark):
+    plan = _plan(jobs.price_change_events(spark, tables_dir()))
+    assert "Union" in plan
+    for node in ("Join", "InMemoryTableScan", "EvalPython"):
+        assert node not in plan.replace("InMemoryFileIndex", "")
