@@ -14,8 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans import analytics, checks, cycles, maintenance, marts, staging, sync
-from forecourt.session import ensure_checkpoint_dir, new_work_folder
+from forecourt.plans import (analytics, checks, cycles, incremental, maintenance, marts, staging,
+                             sync)
+from forecourt.session import new_work_folder
 from forecourt.sources import payloads, snapshots
 from forecourt.sources.tables import read_prices, read_responses, read_stations, read_table
 from forecourt.streaming import ingest, live
@@ -446,27 +447,27 @@ def backfill_partitioned_marts(spark: SparkSession, tables_dir: str,
 def incremental_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the daily mart, ingest landed responses, refresh touched dates.
 
-    Only the writes of touched report dates are resolved and aggregated
-    again; every other date of the stored mart is kept as it was.
+    Only the writes of touched report dates are read, resolved and
+    aggregated again; the files of every other date stay.
     """
-    ensure_checkpoint_dir(spark)
     work = new_work_folder(spark, "incremental")
+    logs, mart = f"{work}/logs", f"{work}/mart"
     raw_prices, raw_stations = read_prices(spark, tables_dir), read_stations(spark, tables_dir)
     old_stations = staging.stage_stations(raw_stations)
-    snapshots.publish(marts.daily_by_suburb(staging.stage_prices(raw_prices), old_stations),
-                      f"{work}/daily")
-    stored = maintenance.read_daily(spark, f"{work}/daily")
-    ingest.run_ingest(spark, _landing(tables_dir), f"{work}/logs", f"{work}/checkpoint")
-    new_stations = staging.type_stations(
-        ingest.station_table(spark, raw_stations, f"{work}/logs")).checkpoint()
-    writes = ingest.price_writes(spark, raw_prices, f"{work}/logs")
-    dates = maintenance.touched_dates(ingest.landed_price_writes(spark, f"{work}/logs"),
-                                      writes, maintenance.moved_stations(old_stations,
-                                                                         new_stations))
-    dates = dates.checkpoint()
+    incremental.publish_days(marts.daily_by_suburb(staging.stage_prices(raw_prices), old_stations), mart)
+    base = ingest.price_writes(spark, raw_prices, logs)  # nothing has landed yet
+    incremental.store_writes(base, work)
+
+    ingest.run_ingest(spark, _landing(tables_dir), logs, f"{work}/checkpoint")
+    incremental.store_writes(ingest.price_writes(spark, raw_prices.limit(0), logs), work)
+    snapshots.publish(staging.type_stations(ingest.station_table(spark, raw_stations, logs)), f"{work}/stations")
+    new_stations = snapshots.read_current(spark, f"{work}/stations")
+    stored = incremental.stored_writes(spark, work, base)
+    days = incremental.touched_dates(ingest.landed_price_writes(spark, logs), stored,
+                                     incremental.moved_stations(old_stations, new_stations))
     prices = staging.type_prices(staging.require_price_keys(
-        ingest.resolve_price_writes(maintenance.writes_on_dates(writes, dates))))
-    return maintenance.refresh_daily(stored, prices, new_stations, dates, f"{work}/daily")
+        ingest.resolve_price_writes(incremental.on_dates(stored, days))))
+    return incremental.refresh_days(prices, new_stations, days, mart)
 
 
 def _export(spark: SparkSession, mart: DataFrame, name: str, root: str | None) -> DataFrame:

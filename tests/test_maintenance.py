@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from forecourt import jobs
-from forecourt.plans import marts, maintenance, staging
+from forecourt.plans import incremental, maintenance, marts, staging
 from forecourt.sources.tables import read_prices, read_stations
 from forecourt.sources import snapshots
 from forecourt.streaming import ingest
@@ -81,14 +81,15 @@ def test_refresh_exports_when_clean_and_keeps_them_when_blocked(spark):
 
 
 def test_incremental_refresh_follows_a_station_that_moves_suburb(spark):
-    m = maintenance
+    m = incremental
     work = tempfile.mkdtemp(prefix="run-move-", dir="/tmp")
     stations = raw_stations(spark, [r for r in station_rows() if r[0] in ("1", "2")])
     prices = raw_prices(spark, price_rows([
         (1, "U91", "180.0", "20/07/2026 02:00:00"), (2, "U91", "170.0", "20/07/2026 03:00:00"),
-        (1, "U91", "181.0", "21/07/2026 02:00:00")]))
+        (1, "U91", "181.0", "21/07/2026 02:00:00"), (2, "U91", "182.0", "22/07/2026 02:00:00")]))
     m_stored = marts.daily_by_suburb(staging.stage_prices(prices), staging.stage_stations(stations))
-    snapshots.publish(m_stored, f"{work}/daily")
+    m.publish_days(m_stored, f"{work}/daily")
+    before = m.current_days(spark, f"{work}/daily")
     # Made-up station refresh moving station 1 to another suburb, plus one late price.
     landed = [
         dict(response_id=1, feed="stations", status=200,
@@ -109,12 +110,18 @@ def test_incremental_refresh_follows_a_station_that_moves_suburb(spark):
     old_stations = staging.stage_stations(stations)
     new_stations = staging.type_stations(ingest.station_table(spark, stations, f"{work}/logs"))
     writes = ingest.price_writes(spark, prices, f"{work}/logs")
-    dates = m.touched_dates(ingest.landed_price_writes(spark, f"{work}/logs"), writes,
-                            m.moved_stations(old_stations, new_stations))
-    typed = staging.type_prices(staging.require_price_keys(
-        ingest.resolve_price_writes(m.writes_on_dates(writes, dates))))
-    got = m.refresh_daily(m.read_daily(spark, f"{work}/daily"), typed, new_stations, dates,
-                          f"{work}/daily")
+    m.store_writes(writes, work)
+    stored = m.stored_writes(spark, work, writes)
+    days = m.touched_dates(ingest.landed_price_writes(spark, f"{work}/logs"), stored,
+                           m.moved_stations(old_stations, new_stations))
+    assert days == [dt.date(2026, 7, 20), dt.date(2026, 7, 21)]
+    touched = m.on_dates(stored, days)
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    typed = staging.type_prices(staging.require_price_keys(ingest.resolve_price_writes(touched)))
+    got = m.refresh_days(typed, new_stations, days, f"{work}/daily")
+    after = m.current_days(spark, f"{work}/daily")
+    assert {day for day in after if after[day] != before.get(day)} == set(days)
     full_prices = staging.type_prices(staging.require_price_keys(ingest.resolve_price_writes(writes)))
     assert spark_rows(got) == spark_rows(marts.daily_by_suburb(full_prices, new_stations))
     assert "NEWTOWN" in {r.suburb for r in got.collect()}
