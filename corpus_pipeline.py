@@ -19,11 +19,13 @@ from forecourt.session import new_work_folder
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts whose language can't be told: blank, without letters, or unclear.
 
-    A score below one half means that no language holds most of the text.
+    A score below one half means that no language holds most of the text.  It
+    says nothing about a text shorter than one window, such as a single word,
+    so those stay.
     """
     found = language_id.predict(docs, language_id.learn(docs), names=("__lang", "__score"))
-    return found.where((F.col("__lang") != language_id.UNDETERMINED) & (F.col("__score") >= 0.5)
-                       ).select(docs.columns)
+    clear = (F.col("__score") >= 0.5) | (F.octet_length("text") < language_id.WINDOW)
+    return found.where((F.col("__lang") != language_id.UNDETERMINED) & clear).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -75,8 +75,11 @@ def as_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(windows: np.ndarray, labels: list[str], *, epochs: int = 8, batch: int = 64,
-          rate: float = 0.01, seed: int = 5) -> ByteNetwork:
-    """Fit the network to one label per window by Adam on the cross-entropy."""
+          rate: float = 0.01, least_steps: int = 200, seed: int = 5) -> ByteNetwork:
+    """Fit the network to one label per window by Adam on the cross-entropy.
+
+    A small sample is gone through more often, up to ``least_steps`` batches.
+    """
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels])
     rng = np.random.default_rng(seed)
@@ -86,7 +89,7 @@ def train(windows: np.ndarray, labels: list[str], *, epochs: int = 8, batch: int
                 np.zeros(len(names), np.float32)]
     first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
     step, places = 0, np.arange(FILTERS)
-    for _ in range(epochs):
+    for _ in range(max(epochs, -(-least_steps // -(-len(windows) // batch)))):
         order = rng.permutation(len(windows))
         for at in range(0, len(order), batch):
             chosen = order[at:at + batch]

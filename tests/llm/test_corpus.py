@@ -169,6 +169,19 @@ def test_stages_take_odd_and_empty_tables(spark, odd, nothing, folder, number):
     assert stage(spark, nothing, folder).count() == 0
 
 
+def test_language_stage_keeps_short_texts(spark):
+    """A single word is too short to call its language unclear."""
+    long = [("the house and the garden of the town ", "en"), ("der Garten und das Haus der Stadt ", "de"),
+            ("la maison et le jardin de la ville ", "fr")]
+    short = ["Re.", "q", "zzz kk", "no", "Ereaea."]
+    rows = ([(i, long[i % 3][0] * 6, long[i % 3][1], "s", 200) for i in range(30)]
+            + [(100 + i, text, None, "s", 5) for i, text in enumerate(short)]
+            + [(200, "12 34", None, "s", 5), (201, None, None, "s", 0)])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows} - {200, 201}
+
+
 def test_pipeline_and_queries_on_tables(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     mixed = corpus_pipeline.run(spark, tables)
