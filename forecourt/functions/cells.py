@@ -15,29 +15,31 @@ from pyspark.sql import types as T
 from forecourt.functions.measures import utc_wall_clock
 
 
-def _digits(c: Column, scale: int) -> Column:
-    """All digits of a decimal, never in exponent form.
-
-    Casting a small decimal to text gives ``1E-9`` or ``0E-9`` under some
-    session settings; whole numbers have no such form.
-    """
-    if not scale:
-        return c.cast("string")
+def _all_digits(c: Column, scale: int) -> Column:
+    """All digits of a decimal with ``scale`` places."""
     units = (F.abs(c) * F.lit(10 ** scale)).cast("decimal(38,0)").cast("string")
     padded = F.lpad(units, F.greatest(F.length(units), F.lit(scale + 1)), F.lit("0"))
     whole = F.substr(padded, F.lit(1), F.length(padded) - scale)
     return F.concat(F.when(c < 0, "-").otherwise(""), whole, F.lit("."), F.right(padded, F.lit(scale)))
 
 
-def _plain_decimal(text: Column) -> Column:
-    trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-    return F.when(text.contains("."), trimmed).otherwise(text)
+def _plain_decimal(c: Column, scale: int) -> Column:
+    """A decimal as text without closing zeros, never in exponent form.
+
+    Casting a small decimal to text gives ``1E-9`` or ``0E-9`` under some
+    session settings; only those are spelled out.
+    """
+    text = c.cast("string")
+    if not scale:
+        return text
+    spelled = F.when(text.contains("E"), _all_digits(c, scale)).otherwise(text)
+    return F.rtrim(F.rtrim(spelled, F.lit("0")), F.lit("."))
 
 
 def cell_text(c: Column, dtype: T.DataType) -> Column:
     """One value as snapshot text; NULL becomes ``''``."""
     if isinstance(dtype, T.DecimalType):
-        text = _plain_decimal(_digits(c, dtype.scale))
+        text = _plain_decimal(c, dtype.scale)
     elif isinstance(dtype, T.TimestampType):
         text = F.concat(F.date_format(utc_wall_clock(c), "yyyy-MM-dd HH:mm:ss"),
                         F.lit("+00:00"))
