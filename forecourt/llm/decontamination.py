@@ -1,14 +1,17 @@
 """Find benchmark items inside documents, small edits included.
 
-Every word of a document starts a window as long as an item.  Windows and
-items are compared through the CGK embedding: a random walk copies a string
-character by character and at each step, depending on the character, moves
-on or stays.  Strings a few edits apart fall into step again, so edit
-distance becomes Hamming distance.  A locality-sensitive hash samples
+Every word of a document starts a window as long as an item.  Windows and items are compared through the CGK embedding: a random
+walk copies a string character by character and at each step, depending on
+the character, moves on or stays.  Strings a few edits apart fall into step
+again, so edit distance becomes Hamming distance.  A locality-sensitive hash samples
 places of that walk; windows that agree with an item at all sampled places
 are candidates.  Walks are repeated with new random choices until items
 edited up to the limit are found with the target recall, which is measured
-on edited copies of the items themselves.
+for short and long items apart, on copies of the items themselves with all
+the edits allowed.
+
+Items of few words offer few windows that can agree.  They are searched in
+an index of their own, with shorter walks from every character.
 
 Sampled places lie in the leading part of the walk, so most windows drop
 out after a few steps; items are indexed from each of their words, so every
@@ -21,12 +24,12 @@ and any part of the document around the window must be within
 Text is compared with A-Z lower-cased and runs of white space as one space.
 
 Defined results: null and blank texts and items match nothing; items
-shorter than 24 characters are searched as exact words; equal items are
-each reported; repeated rows are each searched; extra columns are ignored.
+shorter than 24 bytes are searched as exact words; equal items are each reported; repeated rows are each searched; extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,8 +42,12 @@ from pyspark.sql import functions as F
 from forecourt.llm.text import whole_text
 
 STEPS = 36
-SAMPLED = 12
+DENSE_STEPS = 20
+SAMPLED = 14
 SHORT = 24
+FEW_STARTS = 10
+PIECES = 4
+LENGTHS = (40, 80, 160)  # recall must hold between each two of these
 _FILTER_BITS = 20
 _GAP = bytes(STEPS + 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -78,20 +85,43 @@ def least_edits(item: bytes, text: bytes) -> int:
     return least
 
 
+def fewest_edits(pieces: np.ndarray, sizes: np.ndarray, flat: np.ndarray, begins: np.ndarray,
+                 widths: np.ndarray) -> np.ndarray:
+    """``least_edits`` of many pieces of up to 64 characters, each in its own part of ``flat``."""
+    rows, one = np.arange(len(pieces)), np.uint64(1)
+    where = np.zeros((len(pieces), 256), np.uint64)
+    for i in range(pieces.shape[1]):
+        there = rows[i < sizes]
+        where[there, pieces[there, i]] |= one << np.uint64(i)
+    top = (sizes - 1).astype(np.uint64)
+    up, down = np.full(len(pieces), ~np.uint64(0)), np.zeros(len(pieces), np.uint64)
+    distance, least = sizes.astype(np.int64), sizes.astype(np.int64)
+    for at in range(int(widths.max(initial=0))):
+        # Past its part a piece meets gaps or later text, which can only find more.
+        match = where[rows, flat.take(begins + at, mode="clip")]
+        diagonal = (((match & up) + up) ^ up) | match | down
+        rise, fall = down | ~(diagonal | up), up & diagonal
+        distance += (rise >> top & one).astype(np.int64) - (fall >> top & one).astype(np.int64)
+        np.minimum(least, distance, out=least)
+        rise, fall = rise << one, fall << one
+        up, down = fall | ~(diagonal | rise), rise & diagonal
+    return least
+
+
 class Walk:
     """One random walk with its sampled places."""
 
-    def __init__(self, seed: int) -> None:
+    def __init__(self, seed: int, steps: int = STEPS) -> None:
         rng = np.random.default_rng(seed)
-        self.moves = rng.integers(0, 2, (STEPS, 256)).astype(np.int32)
-        self.sampled = set(rng.choice(STEPS, SAMPLED, replace=False).tolist())
+        self.moves = rng.integers(0, 2, (steps, 256)).astype(np.int32)
+        self.sampled = set(rng.choice(steps, SAMPLED, replace=False).tolist())
 
     def hashes(self, text: np.ndarray, starts: np.ndarray,
                filters: dict[int, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the window at each start; with filters, only of those that may match."""
         place, value = starts.astype(np.int32), np.zeros(len(starts), np.uint64)
         left, taken = np.arange(len(starts)), 0
-        for step in range(STEPS):
+        for step in range(len(self.moves)):
             symbol = text.take(place)
             if step in self.sampled:
                 taken += 1
@@ -108,7 +138,7 @@ class Walk:
         """Which partial hashes the items have after 4 and 8 sampled places."""
         found: dict[int, np.ndarray] = {}
         place, value, taken = starts.astype(np.int32), np.zeros(len(starts), np.uint64), 0
-        for step in range(STEPS):
+        for step in range(len(self.moves)):
             symbol = text.take(place)
             if step in self.sampled:
                 taken += 1
@@ -121,41 +151,56 @@ class Walk:
         return found
 
 
-def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts end to end with gaps, where each begins, and all word starts."""
+def _laid_out(texts: list[bytes], dense: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts end to end with gaps, where each begins, and where windows start."""
     flat = np.frombuffer(_GAP + b"".join(t + _GAP for t in texts), np.uint8)
     sizes = np.array([len(t) + len(_GAP) for t in texts], np.int64)
     heads = np.cumsum(sizes) - sizes + len(_GAP)
     word = flat > 32
+    if dense:
+        return flat, heads, np.flatnonzero(word)
     return flat, heads, np.flatnonzero(word[1:] & ~word[:-1]) + 1
 
 
+def has_few_starts(item: bytes) -> bool:
+    """Whether windows from its words alone would miss edited copies of an item."""
+    return len(_laid_out([item])[2]) < max(FEW_STARTS, len(item) / 20)
+
+
 @dataclass
 class ItemIndex:
-    """Hashes of all items from each of their words, for every walk."""
+    """Hashes of all items from each of their windows, for every walk."""
 
     items: list[bytes]
     max_edits: float
     walks: list[Walk]
+    dense: bool = False
 
     def __post_init__(self) -> None:
-        flat, heads, starts = _laid_out(self.items)
+        flat, heads, starts = _laid_out(self.items, self.dense)
         owner = np.searchsorted(heads, starts, "right") - 1
-        room = np.array([len(t) for t in self.items])[owner] - (starts - heads[owner]) >= SHORT
+        room = np.array([len(t) for t in self.items])[owner] - (starts - heads[owner]) >= (
+            DENSE_STEPS * 3 // 4 if self.dense else SHORT)
         starts, owner = starts[room], owner[room]
+        self.figures = np.array([(len(t), self.limit(t), self.step(t)) for t in self.items], np.int64)
+        self.pieces = np.frombuffer(b"".join(t[:PIECES * 64].ljust(PIECES * 64) for t in self.items),
+                                    np.uint8).reshape(-1, PIECES * 64)
         self.tables = []
         for walk in self.walks:
             _, value = walk.hashes(flat, starts)
-            order = np.argsort(value, kind="stable")
+            order = np.lexsort((owner, value))
+            if self.dense:  # a run of one character is one entry
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(value[order]) != 0) | (np.diff(owner[order]) != 0)
+                order = order[new]
             self.tables.append((walk.filters(flat, starts), value[order], owner[order],
                                 (starts - heads[owner])[order]))
-        self.short = [i for i, t in enumerate(self.items) if len(t) < SHORT]
 
     def candidates(self, texts: list[bytes]) -> Counter[tuple[int, int, int]]:
         """Agreeing windows by (text, item, where the item would begin, in its steps)."""
-        flat, heads, starts = _laid_out(texts)
+        flat, heads, starts = _laid_out(texts, self.dense)
         found: Counter[tuple[int, int, int]] = Counter()
-        steps = np.array([self.step(item) for item in self.items], np.int64)
+        steps = self.figures[:, 2]
         for walk, (filters, values, owner, offset) in zip(self.walks, self.tables):
             left, value = walk.hashes(flat, starts, filters)
             low, high = (np.searchsorted(values, value, side) for side in ("left", "right"))
@@ -180,10 +225,30 @@ class ItemIndex:
         """How far apart beginnings are told: one look covers a whole step."""
         return max(16, self.limit(item) // 2)
 
+    def possible(self, texts: list[bytes], found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+        """Candidates without those whose first pieces alone need more edits than allowed."""
+        flat, heads, _ = _laid_out(texts)
+        kept = []
+        for at in range(0, len(found), 2048):
+            some = found[at:at + 2048]
+            text, item, begin = np.array(some, np.int64).T
+            sizes, limit, step = self.figures[item].T
+            edits = np.zeros(len(some), np.int64)
+            for first in range(0, PIECES * 64, 64):
+                left = np.flatnonzero((edits <= limit) & (sizes > first))
+                pieces = self.pieces[item[left], first:first + 64]
+                low = np.maximum(0, begin[left] * step[left] - limit[left] + first)
+                high = (begin[left] + 1) * step[left] + limit[left] + first + 64
+                edits[left] += fewest_edits(pieces, np.minimum(sizes[left] - first, 64), flat,
+                                            heads[text[left]] + low, high - low)
+            kept += [some[i] for i in np.flatnonzero(edits <= limit)]
+        return kept
+
     def matches(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """Verified (text, item, edits), each pair where most windows agree first."""
         best: dict[tuple[int, int], int] = {}
-        for (text, item, begin), _ in self.candidates(texts).most_common() if texts else []:
+        found = [key for key, _ in self.candidates(texts).most_common()] if texts else []
+        for text, item, begin in self.possible(texts, found):
             sought = self.items[item]
             if (text, item) in best:
                 continue
@@ -192,10 +257,6 @@ class ItemIndex:
             edits = least_edits(sought, near)
             if edits <= limit:
                 best[text, item] = edits
-        for item in self.short:
-            for text, whole in enumerate(texts):
-                if b" " + self.items[item] + b" " in b" " + whole + b" ":
-                    best[text, item] = 0
         return [(text, item, edits) for (text, item), edits in best.items()]
 
 
@@ -208,28 +269,49 @@ def edited(item: bytes, edits: int, rng: np.random.Generator) -> bytes:
     return b"".join(out)
 
 
-def build_index(texts: list[bytes], *, max_edits: float = 0.2,
-                target_recall: float = 0.95, most_walks: int = 12, seed: int = 1) -> ItemIndex:
+def build_index(texts: list[bytes], *, dense: bool = False, max_edits: float = 0.2,
+                target_recall: float = 0.95, most_walks: int = 200, seed: int = 1) -> ItemIndex:
     """Index normalised items with as many walks as the target recall needs.
 
-    Recall is measured on copies of up to 200 items with half the allowed
-    edits, the middle of what must be found.
+    Recall is measured on about 200 copies of items of each range of lengths,
+    with all the edits allowed; of a very long item, on its beginning.  A
+    warning tells if ``most_walks`` don't reach the target.
     """
     rng = np.random.default_rng(seed)
-    longer = [i for i, t in enumerate(texts) if len(t) >= SHORT]
-    tried = longer[::max(1, len(longer) // 200)]
-    copies = [edited(texts[i], int(max_edits * len(texts[i]) / 2), rng) for i in tried]
+    ranges = np.digitize([len(t) for t in texts], LENGTHS)
+    tried = np.concatenate([np.resize(rng.permutation(np.flatnonzero(ranges == r)), 200)
+                            for r in np.unique(ranges)]) if texts else np.array([], int)
+    copies = [edited(part, int(max_edits * len(part)), rng) for part in (texts[i][:1000] for i in tried)]
     walks: list[Walk] = []
-    reached: set[int] = set()
-    while len(walks) < most_walks:
-        walks.append(Walk(seed + len(walks)))
-        if not tried:
-            break
-        one = ItemIndex(texts, max_edits, walks[-1:])
-        reached |= {copy for copy, item, _ in one.candidates(copies) if item == tried[copy]}
-        if len(reached) >= target_recall * len(tried):
+    reached = np.zeros(len(tried), bool)
+    while any(reached[ranges[tried] == r].mean() < target_recall for r in np.unique(ranges)):
+        if len(walks) == most_walks:
+            warnings.warn(f"{reached.mean():.0%} of edited items are found, not {target_recall:.0%}")
             break
-    return ItemIndex(texts, max_edits, walks)
+        walks.append(Walk(seed + len(walks), DENSE_STEPS if dense else STEPS))
+        one = ItemIndex(texts, max_edits, walks[-1:], dense)
+        reached[[copy for copy, item, _ in one.candidates(copies) if item == tried[copy]]] = True
+    return ItemIndex(texts, max_edits, walks, dense)
+
+
+class Search:
+    """All items: the shortest as exact words, the others in an index for their kind."""
+
+    def __init__(self, items: list[bytes], max_edits: float, target_recall: float) -> None:
+        self.exact = [(i, b" " + t + b" ") for i, t in enumerate(items) if len(t) < SHORT]
+        self.indexes = []
+        for dense in (False, True):
+            own = [i for i, t in enumerate(items) if len(t) >= SHORT and has_few_starts(t) == dense]
+            if own:
+                self.indexes.append((own, build_index([items[i] for i in own], dense=dense, max_edits=max_edits,
+                                                      target_recall=target_recall)))
+
+    def matches(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
+        """Verified (text, item, edits)."""
+        found = [(text, own[item], edits) for own, index in self.indexes
+                 for text, item, edits in index.matches(texts)]
+        return found + [(text, item, 0) for text, whole in enumerate(texts)
+                        for item, sought in self.exact if sought in b" " + whole + b" "]
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, *, max_edits: float = 0.2,
@@ -251,7 +333,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, *, max_edits: float =
         found = part.orderBy("item_id", "item").toArrow()
         texts = [normal(t) for t in found.column("item").to_pylist()]
         ids = found.column("item_id").combine_chunks().filter(pa.array([bool(t) for t in texts], pa.bool_()))
-        index = build_index([t for t in texts if t], max_edits=max_edits, target_recall=target_recall)
+        index = Search([t for t in texts if t], max_edits, target_recall)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -152,6 +152,18 @@ def test_leaks_are_found_with_edits(spark, odd, odd_rows, nothing):
     assert {(r[0], r[0]) for r in odd_rows if (r[1] or "").split()} <= found
 
 
+@pytest.mark.parametrize("sizes", [(24, 40), (40, 80), (80, 160), (160, 400)])
+def test_leaks_are_found_at_the_edit_limit(sizes):
+    """With all edits allowed, in every range of lengths; 0.9 leaves room for chance."""
+    rng, spread = random.Random(8), np.random.default_rng(8)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(400)]
+    items = [" ".join(rng.choices(words, k=90))[:rng.randrange(*sizes)].strip().ljust(24, "x").encode()
+             for _ in range(200)]
+    texts = [b"some words " + decontamination.edited(t, len(t) // 5, spread) + b" and others" for t in items]
+    found = {(text, item) for text, item, _ in decontamination.Search(items, 0.2, 0.95).matches(texts)}
+    assert sum((i, i) in found for i in range(200)) >= 0.9 * 200
+
+
 COLUMNS = "doc_id", "text", "lang", "source", "n_chars"
 
 
