@@ -1,6 +1,8 @@
 """Find benchmark items inside documents, small edits included.
 
-Every word of a document starts a window as long as an item.  Windows and items are compared through the CGK embedding: a random
+Every word of a document starts a window as long as an item.  So does every
+character of three or more UTF-8 bytes, as scripts written without spaces
+have.  Windows and items are compared through the CGK embedding: a random
 walk copies a string character by character and at each step, depending on
 the character, moves on or stays.  Strings a few edits apart fall into step
 again, so edit distance becomes Hamming distance.  A locality-sensitive hash samples
@@ -24,7 +26,8 @@ and any part of the document around the window must be within
 Text is compared with A-Z lower-cased and runs of white space as one space.
 
 Defined results: null and blank texts and items match nothing; items
-shorter than 24 bytes are searched as exact words; equal items are each reported; repeated rows are each searched; extra columns are ignored.
+shorter than 24 bytes are searched as exact words, or as exact text where
+they begin or end in a script without spaces; equal items are each reported; repeated rows are each searched; extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -159,7 +162,7 @@ def _laid_out(texts: list[bytes], dense: bool = False) -> tuple[np.ndarray, np.n
     word = flat > 32
     if dense:
         return flat, heads, np.flatnonzero(word)
-    return flat, heads, np.flatnonzero(word[1:] & ~word[:-1]) + 1
+    return flat, heads, np.flatnonzero(word[1:] & ~word[:-1] | (flat[1:] >= 0xE0)) + 1
 
 
 def has_few_starts(item: bytes) -> bool:
@@ -167,6 +170,12 @@ def has_few_starts(item: bytes) -> bool:
     return len(_laid_out([item])[2]) < max(FEW_STARTS, len(item) / 20)
 
 
+def bounded(item: bytes) -> bytes:
+    """The item with a space on each side where its script puts spaces between words."""
+    ends = item.decode(errors="replace")
+    return b" " * (ends[0] < "\u0800") + item + b" " * (ends[-1] < "\u0800")
+
+
 @dataclass
 class ItemIndex:
     """Hashes of all items from each of their windows, for every walk."""
@@ -298,7 +307,7 @@ class Search:
     """All items: the shortest as exact words, the others in an index for their kind."""
 
     def __init__(self, items: list[bytes], max_edits: float, target_recall: float) -> None:
-        self.exact = [(i, b" " + t + b" ") for i, t in enumerate(items) if len(t) < SHORT]
+        self.exact = [(i, bounded(t)) for i, t in enumerate(items) if len(t) < SHORT]
         self.indexes = []
         for dense in (False, True):
             own = [i for i, t in enumerate(items) if len(t) >= SHORT and has_few_starts(t) == dense]

@@ -164,6 +164,17 @@ def test_leaks_are_found_at_the_edit_limit(sizes):
     assert sum((i, i) in found for i in range(200)) >= 0.9 * 200
 
 
+def test_leaks_are_found_in_text_without_spaces(spark):
+    rng = random.Random(9)
+
+    def prose(n):
+        return "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(n))
+    items = [(i, prose(n)) for i, n in enumerate([5, 12, 40, 90])]
+    docs = spark.createDataFrame([(i, prose(50) + text + prose(50)) for i, text in items], "doc_id long, text string")
+    found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(i, i, 0) for i in range(4)}
+
+
 COLUMNS = "doc_id", "text", "lang", "source", "n_chars"
 
 
