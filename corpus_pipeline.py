@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import decontamination, language_id, line_dedup, mixture, simhash
-from forecourt.llm.text import stored
+from forecourt.llm.text import stored, whole_text
 from forecourt.session import new_work_folder
 
 
@@ -36,21 +36,34 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep one row of each class of near copies, one with the smallest id.
+
+    Ids may repeat or be null, so rows are told apart by a number of their
+    own, which is stored with them to stay the same.
+    """
     folder = new_work_folder(spark, "simhash")
-    classes = simhash.near_duplicates(docs, folder, shingle_words=4, max_bits=4)
-    dropped = stored(classes.where(F.col("doc_id") != F.col("component_id"))
-                     .select(F.col("doc_id").alias("__dropped")), folder, "dropped")
-    return docs.join(dropped.hint("merge"), F.col("doc_id") == F.col("__dropped"), "left_anti")
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), folder, "rows")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col("__row").alias("row"))
+    classes = simhash.near_duplicates(rows.select(key.alias("key"), "text"), folder, shingle_words=4,
+                                      max_bits=4, doc_id="key")
+    dropped = stored(classes.where(F.col("doc_id.row") != F.col("component_id.row"))
+                     .select(F.col("doc_id.row").alias("__dropped")), folder, "dropped")
+    return (rows.join(dropped.hint("merge"), F.col("__row") == F.col("__dropped"), "left_anti")
+            .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, slightly edited or not."""
+    """Drop documents that contain a benchmark item, slightly edited or not.
+
+    Documents are known by a digest of their text, as ids may repeat or be null.
+    """
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    leaks = stored(decontamination.find_items(docs, benchmark, max_edits=0.2, target_recall=0.95)
+    digest = F.sha2(whole_text("text"), 256)
+    leaks = stored(decontamination.find_items(docs.select(digest.alias("digest"), "text"), benchmark,
+                                              max_edits=0.2, target_recall=0.95, doc_id="digest")
                    .select(F.col("doc_id").alias("__leaked")).distinct(),
                    new_work_folder(spark, "leaks"), "leaks")
-    return docs.join(leaks.hint("merge"), F.col("doc_id") == F.col("__leaked"), "left_anti")
+    return docs.join(leaks.hint("merge"), digest == F.col("__leaked"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

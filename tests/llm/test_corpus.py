@@ -192,6 +192,20 @@ def test_stages_take_odd_and_empty_tables(spark, odd, nothing, folder, number):
     assert stage(spark, nothing, folder).count() == 0
 
 
+def test_stages_tell_rows_apart_without_ids(spark, folder):
+    """Ids that repeat, are null or stand for two texts: one row a class stays, clean texts stay."""
+    one, two, item = ("alpha beta gamma delta epsilon zeta eta theta", "red green blue white black brown pink grey",
+                      "an item of the benchmark that no clean document has in it")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(3, one), (3, one), (None, one), (3, two), (2, two), (None, item), (None, item)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (2, two), (None, item)], key=str)
+    leaked = spark.createDataFrame([(1, item), (1, one), (None, item), (None, two)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, leaked, folder).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two)], key=str)
+
+
 def test_language_stage_keeps_short_texts(spark):
     """A single word is too short to call its language unclear."""
     long = [("the house and the garden of the town ", "en"), ("der Garten und das Haus der Stadt ", "de"),
