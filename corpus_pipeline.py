@@ -21,9 +21,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
     A score below one half means that no language holds most of the text.  It
     says nothing about a text shorter than one window, such as a single word,
-    so those stay.
+    so those stay.  Without any labelled text to learn from, all texts that
+    contain letters stay.
     """
-    found = language_id.predict(docs, language_id.learn(docs), names=("__lang", "__score"))
+    network = language_id.learn(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, network, names=("__lang", "__score"))
     clear = (F.col("__score") >= 0.5) | (F.octet_length("text") < language_id.WINDOW)
     return found.where((F.col("__lang") != language_id.UNDETERMINED) & clear).select(docs.columns)
 

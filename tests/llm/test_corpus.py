@@ -192,6 +192,12 @@ def test_stages_take_odd_and_empty_tables(spark, odd, nothing, folder, number):
     assert stage(spark, nothing, folder).count() == 0
 
 
+def test_language_stage_without_labels_keeps_texts(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, "12 34", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [1]
+
+
 def test_stages_tell_rows_apart_without_ids(spark, folder):
     """Ids that repeat, are null or stand for two texts: one row a class stays, clean texts stay."""
     one, two, item = ("alpha beta gamma delta epsilon zeta eta theta", "red green blue white black brown pink grey",
