@@ -54,11 +54,12 @@ def update_state(spark: SparkSession, path: str, checkpoint: str, *,
                  text: str = "text", bytes_per_batch: int = 1 << 40) -> DataFrame:
     """Take all files of ``path`` not yet in the state; return the state as a table.
 
-    Rows are (digest, n, keep_id, file, row).
+    Rows are (digest, n, keep_id, file, row).  Files count however old they are.
     """
     # As a pattern, the path may name one file as well as a folder.
     pattern = f"{path[:-1]}[{path[-1]}]"
     files = (spark.readStream.schema(spark.read.parquet(path).schema)
+             .option("maxFileAge", "36500d")
              .option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern))
     seen = (_keyed(files, digest, doc_id, text).groupBy("digest")
             .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", *PLACE)).alias("last")))

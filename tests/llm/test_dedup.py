@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
+import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -169,3 +172,14 @@ def test_components_of_a_long_path_and_a_star(spark, folder):
     roots = components.component_roots(spark.createDataFrame(edges, "a long, b long"), folder).collect()
     got = {r["node"]: r["root"] for r in roots}
     assert got == {**{i: 100 for i in range(101, 161)}, **{500 + i: 500 for i in range(1, 50)}, 999: 500}
+
+
+def test_late_files_with_old_time_stamps_are_taken(spark, folder):
+    path, state = f"{folder}/table", f"{folder}/state"
+    for text, age in (("new", 0), ("old", 30 * 86400)):
+        before = set(glob.glob(f"{path}/part-*"))
+        spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1).write.mode("append").parquet(path)
+        for file in set(glob.glob(f"{path}/part-*")) - before:
+            os.utime(file, (time.time() - age,) * 2)
+        seen = exact_dedup.update_state(spark, path, state).count()
+    assert seen == 2
