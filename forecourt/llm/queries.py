@@ -2,16 +2,19 @@
 
 Each function takes (spark, tables_dir) and returns one DataFrame over the
 whole table.  Intermediate tables go to a new folder under
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``.  Vocabulary files lie in the folder that the
+environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import (decontamination, exact_dedup, language_id, line_dedup, mixture, quality,
-                            secret_scan, simhash, suffix_tree, warc)
+from forecourt.llm import (alignment, decontamination, exact_dedup, language_id, lexical_search,
+                            line_dedup, mixture, packing, quality, secret_scan, simhash, suffix_tree, warc)
 from forecourt.llm.text import id_remainder
 from forecourt.session import new_work_folder
 
@@ -101,3 +104,30 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_items(_table(spark, tables_dir, "documents"),
                                       _table(spark, tables_dir, "benchmark"),
                                       max_edits=0.2, target_recall=0.95)
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most terms with each benchmark item."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"),
+                                         _table(spark, tables_dir, "benchmark"),
+                                         new_work_folder(spark, "search"), top=10)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4,096 tokens."""
+    pieces = packing.pack(_table(spark, tables_dir, "documents"), new_work_folder(spark, "packing"),
+                          vocabulary=os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                          size=4096, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies cut each document, and how often their ids meet in all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(_table(spark, tables_dir, "documents"), new_work_folder(spark, "alignment"),
+                              byte_vocabulary=os.path.join(folder, "byte_bpe_50k.json"),
+                              piece_model=os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
