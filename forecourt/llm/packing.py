@@ -14,8 +14,9 @@ offset there, so documents can be told apart inside a sequence.
 The encoded texts are stored between the passes, so a lost executor can't
 change the order.
 
-The vocabulary drops white space and never joins characters across it, so
-texts are encoded word by word, and each word once while it is remembered.
+The vocabulary reads text in lower case, drops white space and keeps
+letters apart from signs.  So texts are encoded word by word, and each word
+once while it is remembered.
 
 Defined results: null and blank texts hold the end token alone; repeated
 rows are packed each; a text of any length is cut into as many pieces as it
@@ -25,6 +26,8 @@ needs; an empty table gives no pieces; extra columns are ignored.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -40,6 +43,9 @@ from forecourt.llm.pieces import Memo, in_pieces, raw_bytes
 from forecourt.llm.text import stored, whole_text
 
 ID_BYTES = 4  # ids are unsigned little-endian 32-bit numbers
+# A run of Latin letters, or all up to the next white space where a letter may
+# be joined to what follows: by an apostrophe or a combining mark.
+WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff'])|\S+")
 
 
 @lru_cache(maxsize=1)
@@ -49,19 +55,19 @@ def _word_ids(vocabulary: str) -> Memo:
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
         found = tokenizer.encode_batch_fast([w.decode(errors="replace") for w in words], add_special_tokens=False)
-        return (np.array(one.ids, "<u4").tobytes() for one in found)
+        return (array("I", one.ids).tobytes() for one in found)
     return Memo(encode)
 
 
 def encoded(documents: DataFrame, vocabulary: str, end_id: int, doc_id: str, text: str) -> DataFrame:
     """Rows (doc_id, ids, n, part, before): tokens, and how many its task had before."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), whole_text(text).cast("binary").alias("text"))
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, total = _word_ids(vocabulary), TaskContext.get().partitionId(), 0
         for piece in in_pieces(batches, "text", 4_000_000):
-            ids = [x + end for x in words.joined([t.split() for t in raw_bytes(piece.column("text"))])]
+            ids = [x + end for x in words.joined([WORD.findall(t.lower()) for t in raw_bytes(piece.column("text"))])]
             ends = list(accumulate((len(x) // ID_BYTES for x in ids), initial=total))
             total = ends[-1]
             yield pa.RecordBatch.from_arrays(

@@ -28,18 +28,25 @@ def raw_bytes(column: pa.Array) -> list[bytes]:
 
 
 class Memo:
-    """Remembers what ``encode`` gives for each chunk of text, within bounded memory."""
+    """Remembers what ``encode`` gives for each chunk of text, within bounded memory.
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], most: int = 500_000) -> None:
+    Chunks are kept while they recur: when ``most`` are held, those not met
+    again before the next time are forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], most: int = 300_000) -> None:
         self.encode, self.most = encode, most
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def joined(self, texts: list[list[bytes]]) -> list[bytes]:
         """For each list of chunks, their values end to end."""
         wanted = set().union(*texts)
-        missing = list(wanted.difference(self.known))
+        missing = wanted.difference(self.known)
         if len(self.known) + len(missing) > self.most:
-            self.known.clear()
-            missing = list(wanted)
-        self.known.update(zip(missing, self.encode(missing)))
+            self.older, self.known, missing = self.known, {}, wanted
+        again = missing & self.older.keys()
+        self.known.update((chunk, self.older[chunk]) for chunk in again)
+        new = list(missing - again)
+        self.known.update(zip(new, self.encode(new)))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]

@@ -21,13 +21,14 @@ WORDS, BYTES, PIECES = (os.path.join(FOLDER, name) for name in
                         ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
 # Made up for the test: gaps, line ends and characters that tokenizers treat apart.
 GAPS = ["a  b   c", " lead and trail  ", "x\r\n\r\ny;\r\n", "tab\t\tend\t", "no break  gap \n z", "\x01\x02 ctrl\x1c!",
-        "<|endoftext|> <s> </s>", "▁ mark", "日本語 の テスト 한국어", "é ́x", "\x00nul", "　　wide 　 z", "\r", "\n \n"]
+        "<|endoftext|> <s> </s>", "▁ mark", "日本語 の テスト 한국어", "é ́x", "\x00nul", "　　wide 　 z", "\r", "\n \n",
+        "word's don't'll é≠b a≠ b“###” x1y2 über'M É'S A×B c÷###"]
 
 
 @pytest.fixture(scope="module")
 def texts(spark, odd_rows):
     rng = random.Random(3)
-    alphabet = ["a", "the", "Ü", " ", "  ", "\n", "\t", "\r", "'s", "12", ".", " ", "語", "🙂", "́", "_"]
+    alphabet = ["a", "the", "Ü", " ", "  ", "\n", "\t", "\r", "'s", "12", ".", " ", "語", "🙂", "́", "_", "É", "×", "'", "“"]
     mixed = ["".join(rng.choices(alphabet, k=rng.randint(1, 40))) for _ in range(300)]
     rows = odd_rows + [(100 + i, t, "en", "a", 1, 0.5, 7, "w", 3) for i, t in enumerate(GAPS + mixed)]
     return rows, spark.createDataFrame(rows, SCHEMA).repartition(5)
