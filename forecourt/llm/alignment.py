@@ -16,9 +16,10 @@ The pairs are taken in passes of about ``pass_pairs``, all pairs of an id
 in the same one, so that tables sent to tasks stay small however many
 pairs a corpus has.
 
-White space always begins a token in both vocabularies, so a text is
-encoded word by word, and each word once while it is remembered.  Texts in
-which that doesn't hold are encoded whole.
+White space always begins a token in both vocabularies, and none joins a
+Latin letter to a sign after it.  So a text is encoded word by word, and each
+word once while it is remembered.  Texts in which that doesn't hold are
+encoded whole.
 
 Defined results: texts that are null or empty, or that a tokenizer doesn't
 give back byte for byte, have no tokens; special tokens written in a text
@@ -28,7 +29,6 @@ columns are ignored.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -43,15 +43,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from forecourt.llm.pieces import Memo, in_pieces, raw_bytes
+from forecourt.llm.pieces import ACCENTED, Memo, byte_alphabet, byte_level_ids, in_pieces, raw_bytes
 from forecourt.llm.text import stored, whole_text
 
 UNREADABLE = 0xFFFF  # stands for the tokens of a chunk that doesn't come back
-# A word with the white space before it.  Pieces may hold a carriage return
-# after other characters, so it doesn't start a chunk.
-CHUNK = re.compile(rb"\s*\S+(?:\r\s*\S*)*|\s+")
+# White space and the Latin letters after it, or all up to the next white
+# space where a letter may be joined to what follows.  Pieces may hold a
+# carriage return after a sign, so it doesn't start a chunk there.
+CHUNK = re.compile(rb"\s*[A-Za-z]++(?:" + ACCENTED + rb"[A-Za-z]*+)*+(?![\x80-\xff'])|\s*\S+(?:\r\s*\S*)*|\s+")
 # White space beyond ASCII, followed by more: the tokenizers see one run.
 LONG_GAP = re.compile(rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)\s")
+# Chunks that the byte-level vocabulary takes as one word.
+PLAIN = re.compile(rb" ?[A-Za-z]++(?:" + ACCENTED + rb"[A-Za-z]*+)*+")
 BLOCK = 1 << 15
 FANOUT = 64
 
@@ -64,17 +67,6 @@ def chunks(text: bytes) -> list[bytes]:
     return [spaced] if not text.isascii() and LONG_GAP.search(text) else CHUNK.findall(spaced)
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for bytes.
-
-    Printable Latin-1 characters stand for themselves, the others for the
-    code points from 256 on, in order.
-    """
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @dataclass
 class Side:
     """A tokenizer: the bytes of each id, and the ids of chunks."""
@@ -86,7 +78,7 @@ class Side:
         if len(self.tokens) > UNREADABLE:
             raise ValueError("vocabularies of more than 65,535 ids are not supported")
         self.sizes = np.array([len(t) for t in self.tokens], np.int64)
-        self.memo = Memo(self._checked)
+        self.memo = Memo(self._checked, most=150_000)
 
     def _checked(self, parts: list[bytes]) -> Iterator[bytes]:
         for part, ids in zip(parts, self.encode(parts)):
@@ -97,17 +89,12 @@ class Side:
 @lru_cache(maxsize=1)
 def byte_level(vocabulary: str) -> Side:
     """A byte-level ``tokenizers`` vocabulary."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
     alphabet = byte_alphabet()
     tokens = [bytes(alphabet[c] for c in tokenizer.id_to_token(i) or "" if c in alphabet)
               for i in range(tokenizer.get_vocab_size())]
-
-    def encode(parts: list[bytes]) -> Iterator[list[int]]:
-        found = tokenizer.encode_batch_fast([p.decode(errors="replace") for p in parts], add_special_tokens=False)
-        return (one.ids for one in found)
-    return Side(tokens, encode)
+    return Side(tokens, lambda parts: byte_level_ids(tokenizer, PLAIN, parts))
 
 
 @lru_cache(maxsize=1)

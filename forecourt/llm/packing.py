@@ -25,7 +25,6 @@ needs; an empty table gives no pieces; extra columns are ignored.
 
 from __future__ import annotations
 
-import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -39,24 +38,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecourt.llm.pieces import Memo, in_pieces, raw_bytes
+from forecourt.llm.pieces import ACCENTED, Memo, byte_level_ids, in_pieces, raw_bytes
 from forecourt.llm.text import stored, whole_text
 
 ID_BYTES = 4  # ids are unsigned little-endian 32-bit numbers
 # A run of Latin letters, or all up to the next white space where a letter may
 # be joined to what follows: by an apostrophe or a combining mark.
-WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?![\x80-\xff'])|\S+")
+WORD = re.compile(rb"[a-z]++(?:" + ACCENTED + rb"[a-z]*+)*+(?![\x80-\xff'])|\S+")
+LOWER = re.compile(rb"[a-z]++(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*+)*+")
 
 
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> Memo:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     tokenizer = Tokenizer.from_str(vocabulary)
-
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode(errors="replace") for w in words], add_special_tokens=False)
-        return (array("I", one.ids).tobytes() for one in found)
-    return Memo(encode)
+    return Memo(lambda words: (array("I", ids).tobytes() for ids in byte_level_ids(tokenizer, LOWER, words)),
+                most=400_000)
 
 
 def encoded(documents: DataFrame, vocabulary: str, end_id: int, doc_id: str, text: str) -> DataFrame:

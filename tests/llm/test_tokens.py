@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from forecourt.llm import alignment, packing
+from forecourt.llm.pieces import byte_alphabet
 
 from .conftest import SCHEMA
 
@@ -64,7 +65,7 @@ def aligned_plainly(texts: list[str | None]) -> list[tuple]:
     """Every text aligned token by token, then all counts."""
     left, right = Tokenizer.from_file(BYTES), SentencePieceProcessor(model_file=PIECES)
     left.encode_special_tokens = True
-    alphabet = alignment.byte_alphabet()
+    alphabet = byte_alphabet()
     rows, counts = [], Counter()
     for text in texts:
         sides = [], []
