@@ -35,6 +35,9 @@ DECIMAL_LITERAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A JSON number or a string holding a decimal number.
 JSON_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Spark reads some text as JSON that isn't: single quotes, NaN and Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # d/M/yyyy H:m:s with one or two digits per field and a four-digit year.
 DAY_FIRST_TIMESTAMP = (
     r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$")
@@ -100,6 +103,7 @@ def json_number(c, field: str) -> Column:
     value, a missing key, malformed JSON or NULL gives NULL.
     """
     # In brackets, text after the object makes the whole malformed.
-    parsed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<`{field}`: string>>")
+    parsed = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), f"array<struct<`{field}`: string>>",
+                         STRICT_JSON)
     raw = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField(field))
     return F.when(raw.rlike(JSON_DECIMAL), raw.try_cast("double"))

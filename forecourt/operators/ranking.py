@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.session import ensure_checkpoint_dir
-
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -38,27 +36,3 @@ def top_per_group(df: DataFrame, keys: Sequence, order: Sequence[Column], n: int
     w = Window.partitionBy(*_cols(keys)).orderBy(*order)
     return (df.withColumn(rank_name, F.row_number().over(w))
               .where(F.col(rank_name) <= n))
-
-
-def with_row_number(df: DataFrame, order: Sequence, name: str = "row_number") -> DataFrame:
-    """Number rows 1..N in a global order without a single-task window.
-
-    The data is range-partitioned and sorted within partitions, then
-    checkpointed so partition membership is fixed.  Per-partition counts
-    (one row per partition, a bound set by the partition count) give each
-    partition its offset.
-    """
-    order_cols = _cols(order)
-    ensure_checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(*order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_seq", F.monotonically_increasing_id())
-                .checkpoint())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
-                                        F.min("_seq").alias("_first"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = (ranged.join(F.broadcast(offsets), "_part")
-                      .withColumn(name, F.col("_before") + F.col("_seq") - F.col("_first") + 1))
-    return numbered.select(name, *df.columns)

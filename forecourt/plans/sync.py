@@ -2,8 +2,12 @@
 
 A run applies the day's responses to the price and station tables, adds to
 the quarantine, then builds the marts, checks them and exports the
-snapshots.  The run log is written last, so a run that was stopped starts
-again; applying a response twice changes nothing.
+snapshots.  What it applied and its log are written last, so a run that was
+stopped starts again; applying a response twice changes nothing.
+
+Responses are remembered one by one.  One that lands after its day's run is
+applied by the next run; if there is none, the last day runs again and its
+new log rows replace the old ones.
 """
 
 from __future__ import annotations
@@ -15,49 +19,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions import local_date
+from forecourt.operators.ranking import latest_per_key
 from forecourt.plans import maintenance, staging
 from forecourt.sources import snapshots
 from forecourt.streaming import ingest
 
-RUN_LOG = "run_date date, artifact string, row_count bigint, written boolean"
+RUN_LOG = "run_date date, artifact string, row_count bigint, written boolean, batch bigint"
+APPLIED = "response_id bigint"
 
 
-def run_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per finished run and artifact."""
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(RUN_LOG).parquet(f"{root}/run_log")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], RUN_LOG)
+        return spark.createDataFrame([], schema)
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day run and artifact, as its last run left it."""
+    return (latest_per_key(_read(spark, f"{root}/run_log", RUN_LOG), ["run_date", "artifact"], ["batch"])
+            .drop("batch"))
 
 
 def run_day(responses: DataFrame, run_date: date, base_prices: DataFrame, base_stations: DataFrame,
             root: str) -> None:
-    """Apply one day's responses to what the folder holds, and publish."""
+    """Apply responses to what the folder holds, and publish as of ``run_date``."""
     spark, logs = responses.sparkSession, f"{root}/logs"
-    # Numbered by day: a repeated run writes the same batch again.
-    ingest.apply_landed_batch(responses, logs, run_date.toordinal())
-    ingest.compact_price_log(spark, base_prices, logs)
-    prices = snapshots.publish(ingest.price_table(spark, base_prices, logs), f"{root}/fuel_prices")
+    folded = snapshots.current(spark, ingest.compacted_root(logs))
+    # Above every batch folded in so far, also after a run that was stopped.
+    batch = 1 if folded is None else folded.tag + 1
+    ingest.apply_landed_batch(responses, logs, batch)
+    prices = ingest.fold_price_log(spark, base_prices, logs, batch)
     stations = snapshots.publish(ingest.station_table(spark, base_stations, logs), f"{root}/fuel_stations")
     built = maintenance.refresh_staged(
-        staging.type_prices(staging.require_price_keys(snapshots.read_current(spark, f"{root}/fuel_prices"))),
-        staging.type_stations(snapshots.read_current(spark, f"{root}/fuel_stations")), root)
+        staging.type_prices(staging.require_price_keys(spark.read.parquet(prices.path))),
+        staging.type_stations(spark.read.parquet(stations.path)), root)
     rows = [("fuel_prices", prices.rows, True), ("fuel_stations", stations.rows, True),
             ("quarantine", ingest.read_quarantine(spark, logs).count(), True), *map(tuple, built.collect())]
-    (spark.createDataFrame([(run_date, *row) for row in rows], RUN_LOG)
+    (spark.createDataFrame([(run_date, *row, batch) for row in rows], RUN_LOG)
      .coalesce(1).write.mode("append").parquet(f"{root}/run_log"))
+    responses.select("response_id").write.mode("append").parquet(f"{root}/applied")
 
 
 def sync_and_publish(responses: DataFrame, base_prices: DataFrame, base_stations: DataFrame,
                      root: str) -> DataFrame:
-    """Run every day of ``responses`` that the folder has no run of; return the run log."""
+    """Run every day of ``responses`` with some not applied yet; return the run log."""
     spark, root = responses.sparkSession, root.rstrip("/")
-    day = local_date("polled_at", "UTC")
-    done = run_log(spark, root).select(F.col("run_date").alias("_day")).distinct()
+    last = run_log(spark, root).agg(F.max("run_date")).first()[0]
+    day = F.greatest(local_date("polled_at", "UTC"), F.lit(last).cast("date"))
+    waiting = responses.join(_read(spark, f"{root}/applied", APPLIED), "response_id", "left_anti")
     # One row per calendar day.
-    waiting = responses.select(day.alias("_day")).distinct().join(done, "_day", "left_anti")
-    for row in sorted(waiting.collect()):
-        run_day(responses.where(day == F.lit(row["_day"])), row["_day"], base_prices, base_stations, root)
+    for (run_date,) in sorted(waiting.select(day).distinct().collect()):
+        run_day(waiting.where(day == F.lit(run_date)), run_date, base_prices, base_stations, root)
     return run_log(spark, root)

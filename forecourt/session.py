@@ -63,13 +63,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    sc = _context(spark)
-    if sc is not None and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-
-
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root."""
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -66,10 +66,11 @@ def landed_stream(spark: SparkSession, landing_path: str,
     """Landed responses as a file stream with the declared schema.
 
     ``fmt`` is ``parquet`` or ``json`` (JSON Lines, one response per line).
+    A file counts however old its time stamp is, such as one copied in late.
     """
     if fmt not in LANDING_FORMATS:
         raise ValueError(f"unsupported landing format: {fmt}")
-    reader = spark.readStream.schema(LANDED_RESPONSES)
+    reader = spark.readStream.schema(LANDED_RESPONSES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.format(fmt).load(landing_path)
@@ -173,10 +174,15 @@ def compact_price_log(spark: SparkSession, base_prices: DataFrame, root: str) ->
     last = log.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
+    fold_price_log(spark, base_prices, root, int(last))
+    return int(last)
+
+
+def fold_price_log(spark: SparkSession, base_prices: DataFrame, root: str, last_batch: int) -> snapshots.Published:
+    """Publish the price table with every batch up to ``last_batch`` folded in."""
     writes = price_writes(spark, base_prices, root)
     current = latest_per_key(writes, PRICE_KEY, LANDED_WRITE_ORDER).select(*PRICE_WRITE_COLUMNS)
-    snapshots.publish(current, compacted_root(root), tag=int(last))
-    return int(last)
+    return snapshots.publish(current, compacted_root(root), tag=last_batch)
 
 
 def resolve_price_writes(writes: DataFrame) -> DataFrame:

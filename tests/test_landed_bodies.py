@@ -6,10 +6,13 @@ All responses here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
 import pytest
 
 from forecourt import jobs
+from forecourt.functions import json_number
 from forecourt.sources import payloads, snapshots
 from forecourt.sources.tables import FUEL_PRICES, FUEL_STATIONS, LANDED_RESPONSES
 from forecourt.streaming import ingest
@@ -121,9 +124,55 @@ def test_daily_sync_runs_each_day_once(spark, tables, tmp_path):
     base = spark.read.schema(FUEL_PRICES).parquet(f"{tables}/fuel_prices.parquet").count()
     assert (log[15, "fuel_prices"], log[16, "fuel_prices"]) == (base + 1, base + 2)
     assert (log[15, "quarantine"], log[16, "quarantine"]) == (1, 2)
-    version = snapshots.current(spark, f"{root}/fuel_prices").version
+    prices = ingest.compacted_root(f"{root}/logs")
+    version = snapshots.current(spark, prices).version
     assert jobs.daily_sync_and_publish(spark, tables, root).count() == 16
-    assert snapshots.current(spark, f"{root}/fuel_prices").version == version
+    assert snapshots.current(spark, prices).version == version
+
+    # A response of the first day lands after both runs: the last day runs again.
+    landed(spark, [f'{{"prices": [{GOOD.replace("U91", "E10")}]}}'], first=20
+           ).write.mode("append").parquet(f"{tables}/landed_responses.parquet")
+    late = {(r["run_date"].day, r["artifact"]): r["row_count"] for r in
+            jobs.daily_sync_and_publish(spark, tables, root).collect()}
+    assert len(late) == 16 and late[16, "fuel_prices"] == base + 3 and late[15, "fuel_prices"] == base + 1
+    at_once = {(r["run_date"].day, r["artifact"]): r["row_count"] for r in
+               jobs.daily_sync_and_publish(spark, tables, f"{tmp_path}/at-once").collect()}
+    assert {k: n for k, n in late.items() if k[0] == 16} == {k: n for k, n in at_once.items() if k[0] == 16}
+
+
+def test_files_with_an_old_time_stamp_are_ingested(spark, tables, tmp_path):
+    def run(job, name):
+        return job(spark, tables, f"{tmp_path}/{name}")
+    streams = {"prices": jobs.ingest_landed_prices, "stations": jobs.ingest_landed_stations,
+               "latest": jobs.stream_latest_price, "hourly": jobs.stream_hourly_update_counts}
+    before = {name: run(job, name).count() for name, job in streams.items()}
+    folder = f"{tables}/landed_responses.parquet"
+    known = set(os.listdir(folder))
+    station = '{"stations": {"items": [{"code": "70", "name": "Late"}]}}'
+    late = GOOD.replace(" 7,", " 70,").replace("15/10/2026 01", "14/10/2026 05")
+    (landed(spark, [f'{{"prices": [{late}]}}'], first=30)
+     .unionByName(landed(spark, [station], feed="stations", first=31))
+     .write.mode("append").parquet(folder))
+    for name in set(os.listdir(folder)) - known:
+        os.utime(f"{folder}/{name}", (time.time() - 30 * 86400,) * 2)
+    assert {name: run(job, name).count() for name, job in streams.items()} == {k: n + 1 for k, n in before.items()}
+
+
+@pytest.mark.parametrize("value", ["1.2.3", "007", "18-4", "NaN", "Infinity", "1.", ".5", "+1", "1e", "'5'"])
+def test_a_malformed_number_makes_the_body_malformed(spark, value):
+    prices = landed(spark, [f'{{"prices": [{{"stationcode": 7, "price": {value}}}]}}', f'{{"prices": [{GOOD}]}}'])
+    stations = landed(spark, [f'{{"stations": {{"items": [{{"code": {value}}}]}}}}'], feed="stations", first=3)
+    rejected = payloads.quarantined(prices.unionByName(stations)).collect()
+    assert {(r["response_id"], r["reason"]) for r in rejected} == {(1, "unparseable"), (3, "unparseable")}
+    assert [r["price"] for r in payloads.unnest_prices(prices).collect()] == ["184.90"]
+    assert payloads.unnest_stations(stations).count() == 0
+
+
+def test_single_quotes_are_not_json(spark):
+    assert payloads.quarantined(landed(spark, ["{'prices': []}"])).count() == 1
+    (row,) = (spark.createDataFrame([("{'latitude': -33.5}",)], "location string")
+              .select(json_number("location", "latitude").alias("n")).collect())
+    assert row["n"] is None
 
 
 def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
