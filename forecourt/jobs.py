@@ -14,12 +14,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans import (analytics, checks, cycles, incremental, maintenance, marts, staging,
-                             sync)
+from forecourt.plans import (analytics, checks, cycles, incremental, levels, maintenance, marts,
+                             nearby, staging, sync)
 from forecourt.session import new_work_folder
 from forecourt.sources import payloads, snapshots
 from forecourt.sources.tables import read_prices, read_responses, read_stations, read_table
-from forecourt.streaming import ingest, live
+from forecourt.streaming import alarms, ingest, live
 
 
 # Staging and marts ---------------------------------------------------------
@@ -66,6 +66,30 @@ def price_cycle_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.price_cycle(daily_price_by_suburb(spark, tables_dir))
 
 
+# Price levels and places ------------------------------------------------------
+
+def matched_price_index_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chained index of each suburb's prices, moved only by stations known before."""
+    return levels.matched_price_index(closing_price_by_station_day(spark, tables_dir),
+                                      stage_stations(spark, tables_dir))
+
+
+def time_weighted_price_by_suburb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each suburb's daily average weighted by how long each price was in force."""
+    return levels.time_weighted_price(stage_prices(spark, tables_dir), stage_stations(spark, tables_dir),
+                                      read_prices(spark, tables_dir))
+
+
+def daily_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each suburb's daily average was revised as late and corrected prices landed."""
+    return levels.daily_price_revisions(read_prices(spark, tables_dir), stage_stations(spark, tables_dir))
+
+
+def nearest_cheaper_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each station and fuel, the nearest other station selling it cheaper now."""
+    return nearby.nearest_cheaper_station(latest_price_by_station(spark, tables_dir))
+
+
 # Checks -----------------------------------------------------------------------
 
 def _check_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -426,6 +450,13 @@ def stream_hourly_update_counts(spark: SparkSession, tables_dir: str,
     return live.current_hourly_counts(spark, f"{work}/out")
 
 
+def stream_restoration_alarms(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """When several stations of a suburb raised a fuel within a day, from the landed stream."""
+    work = root or new_work_folder(spark, "alarms")
+    alarms.run_price_log_stream(spark, _landing(tables_dir), f"{work}/out", f"{work}/checkpoint")
+    return alarms.restoration_alarms(alarms.logged_prices(spark, f"{work}/out"), stage_stations(spark, tables_dir))
+
+
 # Maintenance and snapshots -----------------------------------------------------------
 
 def compact_price_history(spark: SparkSession, tables_dir: str,

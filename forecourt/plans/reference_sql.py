@@ -577,6 +577,94 @@ CROSS JOIN (SELECT max(last_updated_at) AS as_of FROM stg_prices) a
 WHERE p.last_price_at IS NULL OR p.last_price_at < a.as_of - INTERVAL 7 DAY
 """)
 
+# Every station keeps its last price; a day's ratio compares the stations known the day before.
+MATCHED_PRICE_INDEX_BY_SUBURB = _with(MARTS + """,
+spans AS (
+    SELECT suburb, fueltype, stationcode, report_date, CAST(closing_price_cents_per_litre AS DOUBLE) AS price,
+           coalesce(lead(report_date) OVER (PARTITION BY stationcode, fueltype ORDER BY report_date),
+                    DATE '9999-01-01') AS until
+    FROM closing JOIN stg_stations USING (stationcode)
+    WHERE fueltype <> 'EV' AND closing_price_cents_per_litre BETWEEN 50 AND 400
+),
+days AS (
+    SELECT suburb, fueltype, report_date,
+           lag(report_date) OVER (PARTITION BY suburb, fueltype ORDER BY report_date) AS before
+    FROM (SELECT DISTINCT suburb, fueltype, report_date FROM spans)
+),
+ratios AS (
+    SELECT d.suburb, d.fueltype, d.report_date, coalesce(sum(n.price) / sum(o.price), 1) AS ratio,
+           count(o.price) AS matched_stations
+    FROM days d
+    LEFT JOIN spans o ON o.suburb IS NOT DISTINCT FROM d.suburb AND o.fueltype = d.fueltype
+        AND o.report_date <= d.before AND o.until > d.before
+    LEFT JOIN spans n ON n.stationcode = o.stationcode AND n.fueltype = o.fueltype
+        AND n.report_date <= d.report_date AND n.until > d.report_date
+    GROUP BY ALL
+)""", """
+SELECT report_date, suburb, fueltype,
+       100 * exp(sum(ln(ratio)) OVER (PARTITION BY suburb, fueltype ORDER BY report_date)) AS price_index,
+       matched_stations
+FROM ratios""")
+
+TIME_WEIGHTED_PRICE_BY_SUBURB = _with(STAGED + """,
+polls AS (SELECT min(polled_at) AS low, max(polled_at) AS high FROM fuel_prices),
+held AS (
+    SELECT stationcode, fueltype, price, greatest(set_at, low) AS begins, least(coalesce(until, high), high) AS ends
+    FROM (SELECT stationcode, fueltype, last_updated_at AS set_at, max(price_cents_per_litre) AS price,
+                 lead(last_updated_at) OVER (PARTITION BY stationcode, fueltype ORDER BY last_updated_at) AS until
+          FROM stg_prices WHERE last_updated_at IS NOT NULL AND price_cents_per_litre IS NOT NULL
+          GROUP BY stationcode, fueltype, last_updated_at), polls
+),
+days AS (SELECT CAST(unnest(generate_series(CAST(low AS DATE) - 1, CAST(high AS DATE) + 1, INTERVAL 1 DAY)) AS DATE)
+             AS report_date FROM polls),
+parts AS (
+    SELECT report_date, suburb, fueltype, stationcode, CAST(price AS DOUBLE) AS price,
+           epoch_us(least(ends, timezone('Australia/Sydney', CAST(report_date + 1 AS TIMESTAMP))))
+           - epoch_us(greatest(begins, timezone('Australia/Sydney', CAST(report_date AS TIMESTAMP)))) AS micros
+    FROM held JOIN stg_stations USING (stationcode), days
+    WHERE ends > begins
+)""", """
+SELECT report_date, suburb, fueltype, sum(price * micros) / sum(micros) AS avg_price_cents_per_litre,
+       sum(micros) / 3600000000.0 AS station_hours, count(DISTINCT stationcode) AS station_count
+FROM parts WHERE micros > 0
+GROUP BY report_date, suburb, fueltype""")
+
+# The daily mart as of every landing date, each built from all writes up to then.
+DAILY_PRICE_REVISIONS = f"""
+WITH landings AS (SELECT DISTINCT CAST(timezone('UTC', polled_at) AS DATE) AS known_on FROM fuel_prices),
+{STAGED.strip().replace(
+    "SELECT * FROM fuel_prices", "SELECT * FROM fuel_prices JOIN landings ON CAST(timezone('UTC', polled_at) AS DATE) <= known_on"
+).replace("PARTITION BY stationcode, fueltype, lastupdated", "PARTITION BY known_on, stationcode, fueltype, lastupdated"
+).replace("SELECT CAST(stationcode AS VARCHAR)", "SELECT known_on, CAST(stationcode AS VARCHAR)")},
+closing AS (
+    SELECT known_on, stationcode, fueltype, {sydney_date('last_updated_at')} AS report_date,
+           arg_max(price_cents_per_litre, (last_updated_at, price_cents_per_litre)) AS price
+    FROM stg_prices WHERE last_updated_at IS NOT NULL AND price_cents_per_litre IS NOT NULL
+    GROUP BY ALL
+),
+known AS (
+    SELECT known_on, report_date, suburb, fueltype,
+           {from_units(mean_units('sum(' + units('price') + ')', 'count(*)'))} AS avg_price, count(*) AS station_count
+    FROM closing JOIN stg_stations USING (stationcode) GROUP BY known_on, report_date, suburb, fueltype
+),
+states AS (
+    SELECT l.known_on, g.report_date, g.suburb, g.fueltype, k.avg_price, coalesce(k.station_count, 0) AS station_count
+    FROM landings l CROSS JOIN (SELECT DISTINCT report_date, suburb, fueltype FROM known) g
+    LEFT JOIN known k ON k.known_on = l.known_on AND k.report_date = g.report_date AND k.fueltype = g.fueltype
+        AND k.suburb IS NOT DISTINCT FROM g.suburb
+),
+changed AS (
+    SELECT * FROM states
+    WINDOW w AS (PARTITION BY report_date, suburb, fueltype ORDER BY known_on)
+    QUALIFY avg_price IS DISTINCT FROM lag(avg_price) OVER w OR station_count <> coalesce(lag(station_count) OVER w, 0)
+)
+SELECT report_date, suburb, fueltype, known_on,
+       row_number() OVER (PARTITION BY report_date, suburb, fueltype ORDER BY known_on) - 1 AS revision,
+       avg_price AS avg_price_cents_per_litre, station_count
+FROM changed
+"""
+
+
 BY_NAME = {
     "stage_prices": STAGE_PRICES,
     "stage_stations": STAGE_STATIONS,
@@ -602,6 +690,9 @@ BY_NAME = {
     "station_location_checks": STATION_LOCATION_CHECKS,
     "cheapest_station_by_suburb": CHEAPEST_STATION_BY_SUBURB,
     "price_change_events": PRICE_CHANGE_EVENTS,
+    "matched_price_index_by_suburb": MATCHED_PRICE_INDEX_BY_SUBURB,
+    "time_weighted_price_by_suburb": TIME_WEIGHTED_PRICE_BY_SUBURB,
+    "daily_price_revisions": DAILY_PRICE_REVISIONS,
     "price_hold_durations": PRICE_HOLD_DURATIONS,
     "station_premium_vs_suburb": STATION_PREMIUM_VS_SUBURB,
     "premium_grade_spread": PREMIUM_GRADE_SPREAD,
