@@ -63,8 +63,9 @@ def cycle_restoration_leaders(turns: DataFrame, changes: DataFrame,
               .withColumn("_day", local_date("last_updated_at")))
     first = F.min(F.struct("last_updated_at", PRICE, "change_cents_per_litre"))
     restoration = [*SERIES, "trough_date", "peak_date"]
-    joined = (rises.join(raises, SERIES)
-              .where((F.col("_day") > F.col("trough_date")) & (F.col("_day") <= F.col("peak_date")))
+    # By day, so that a raise meets only the restoration it lies in, however long the history.
+    days = F.sequence(F.date_add("trough_date", 1), F.col("peak_date"))
+    joined = (rises.withColumn("_day", F.explode(days)).join(raises, [*SERIES, "_day"])
               .groupBy(*restoration, "stationcode", "brand").agg(first.alias("_first"))
               .withColumn("raised_at", F.col("_first.last_updated_at")))
     within = Window.partitionBy(*restoration)

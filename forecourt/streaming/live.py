@@ -46,9 +46,9 @@ def newest_candidates(writes: DataFrame) -> DataFrame:
     """Per station and fuel, the raw keys at the newest instant, latest write each."""
     per_key = latest_per_key(writes, RAW_KEY, STREAM_WRITE_ORDER)
     timed = per_key.where(F.col("last_updated_at").isNotNull())
-    series = Window.partitionBy("stationcode", "fueltype")
-    return (timed.withColumn("_newest", F.max("last_updated_at").over(series))
-            .where(F.col("last_updated_at") == F.col("_newest")).drop("_newest"))
+    # A rank of 1 is cut before the shuffle, so a station that floods the feed sends few rows.
+    newest_first = Window.partitionBy("stationcode", "fueltype").orderBy(F.desc("last_updated_at"))
+    return timed.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def fold_latest_batch(batch: DataFrame, batch_id: int, state_root: str) -> None:
