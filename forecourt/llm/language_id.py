@@ -11,7 +11,8 @@ a sum of table rows.  Scoring uses tables over byte pairs, which halves the
 number of look-ups.
 
 The network is trained in numpy on one window each of at most
-``per_language`` labelled texts a language, drawn by a hash of the text.
+``per_language`` different labelled texts a language, drawn by a hash of the
+text.  Copies of a text count once.
 
 Defined results: null text, and text without a letter, is ``und`` with
 score 0, as is every text when nothing is labelled; rows without a label
@@ -145,18 +146,19 @@ def labelled_windows(documents: DataFrame, *, per_language: int, text: str, lang
     """At most ``per_language`` rows (lang, excerpt) of each language."""
     mixed = F.xxhash64(F.lit(3), F.col(text))
     start = F.pmod(mixed, F.greatest(F.char_length(text) - WINDOW, F.lit(0)) + 1) + 1
-    labelled = documents.where(F.col(lang).isNotNull())
+    labelled = documents.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     # One row a language, as many as the network has outputs.  Of a large
     # language, only the lowest hashes are ranked, some times the sample.
-    sizes = labelled.groupBy(F.col(lang).alias("lang")).count().collect()
-    shares = [min(1.0, _RANKED * per_language / row["count"]) for row in sizes]
+    sizes = labelled.groupBy(F.col(lang).alias("lang")).agg(F.approx_count_distinct(mixed).alias("texts")).collect()
+    shares = [min(1.0, _RANKED * per_language / row["texts"]) for row in sizes]
     if not sizes:
         return documents.select(F.col(lang).alias("lang"), F.col(text).alias("excerpt")).limit(0)
     ranked = F.create_map(*[F.lit(x) for row, share in zip(sizes, shares) for x in (row["lang"], share)])
     low = (mixed.cast("double") / 2.0 ** 64 + 0.5) <= ranked[F.col(lang)]
-    excerpts = (labelled.where(low & F.col(text).rlike(r"\p{L}"))
+    excerpts = (labelled.where(low)
                 .select(F.col(lang).alias("lang"), mixed.alias("mixed"),
-                        F.substr(F.col(text), start.cast("int"), F.lit(WINDOW)).alias("excerpt")))
+                        F.substr(F.col(text), start.cast("int"), F.lit(WINDOW)).alias("excerpt"))
+                .distinct())
     by_language = Window.partitionBy("lang").orderBy("mixed", "excerpt")
     return (excerpts.withColumn("place", F.row_number().over(by_language))
             .where(F.col("place") <= per_language).select("lang", "excerpt"))

@@ -22,17 +22,19 @@ like one of the two counts added.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.text import ascii_lower, stored, strip_spaces, whole_text
+from forecourt.llm.text import SPACES, ascii_lower, stored, strip_spaces, whole_text
 
 HASH = ("h1", "h2")
 
 
-def key_hash(line: Column) -> Column:
+def key_hash(key: Column) -> Column:
     """128 bits of a line's key: two hashes with different seeds."""
-    key = strip_spaces(line)
     return F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2"))
 
 
@@ -42,9 +44,29 @@ def lines_of(text: Column) -> Column:
 
 def line_hashes(text: Column, min_key: int = 1) -> Column:
     """The distinct key hashes of a text's lines, short keys left out."""
-    lines = F.filter(lines_of(ascii_lower(text)),
-                     lambda line: F.char_length(strip_spaces(line)) >= min_key)
-    return F.array_distinct(F.transform(lines, key_hash))
+    keys = F.filter(F.transform(lines_of(ascii_lower(text)), strip_spaces), lambda key: F.char_length(key) >= min_key)
+    # Distinct as strings, for which Spark keeps a hash set; structs are compared with one another.
+    return F.transform(F.array_distinct(keys), key_hash)
+
+
+_SEED = 42  # of Spark's xxhash64
+_SEED_AFTER_ONE = xxhash.xxh64_intdigest((1).to_bytes(4, "little"), _SEED)
+
+
+def without_lines(text: str, dropped: set[tuple[int, int]]) -> list[str]:
+    """The lines whose key has none of the hashes, given as unsigned numbers."""
+    def keeps(line: str) -> bool:
+        key = line.strip(SPACES).encode().lower()
+        return (xxhash.xxh64_intdigest(key, _SEED), xxhash.xxh64_intdigest(key, _SEED_AFTER_ONE)) not in dropped
+    return [line for line in text.split("\n") if keeps(line)]
+
+
+def _cut(texts: pd.Series, first: pd.Series, second: pd.Series) -> pd.DataFrame:
+    """Kept lines, joined and counted; null where the text is null."""
+    kept = [None if text is None else without_lines(text, set(zip(*(h.view(np.uint64).tolist() for h in hashes))))
+            for text, *hashes in zip(texts, first, second)]
+    return pd.DataFrame({"text": [None if k is None else "\n".join(k) for k in kept],
+                         "n": pd.array([None if k is None else len(k) for k in kept], "Int64")})
 
 
 class LineIndex:
@@ -122,16 +144,16 @@ def drop_frequent_lines(documents: DataFrame, folder: str, *, min_docs: int = 10
                      .groupBy("__line_doc")
                      .agg(F.collect_set(F.struct(*HASH)).alias("__line_drops")), folder, "dropped")
 
-    lines = lines_of(whole)
-    keep = F.filter(lines, lambda line: ~F.array_contains(F.col("__line_drops"),
-                                                          key_hash(ascii_lower(line))))
     # A short key may share its hash with no dropped line: those were never counted.
     # A merge join at every size: the texts are shuffled once, never broadcast to.
+    # Only texts that lose lines are sent to Python.
+    left = F.pandas_udf(_cut, "text string, n long")
     cut = (documents.join(dropped.hint("merge"), F.col(doc_id).eqNullSafe(F.col("__line_doc")), "left")
-           .withColumn("__line_kept", F.when(F.col("__line_drops").isNotNull(), keep)))
-    n_lines = F.size(lines).cast("long")
+           .withColumn("__line_kept", left(F.when(F.col("__line_drops").isNotNull(), whole),
+                                           F.col("__line_drops.h1"), F.col("__line_drops.h2"))))
+    n_lines = F.size(lines_of(whole)).cast("long")
     return cut.select(
-        *[F.coalesce(F.array_join("__line_kept", "\n"), whole).alias(c) if c == text else documents[c]
+        *[F.coalesce("__line_kept.text", whole).alias(c) if c == text else documents[c]
           for c in documents.columns if c not in ("n_lines", "n_dropped")],
         n_lines.alias("n_lines"),
-        F.coalesce(n_lines - F.size("__line_kept"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(n_lines - F.col("__line_kept.n"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -44,6 +44,52 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 FIRST, SYMBOLS = 32, 96  # printable ASCII
 
 
+def _sums_from(first: Column, values: Column) -> Column:
+    """``first`` and the running sums of ``values`` on top of it."""
+    return F.aggregate(values, F.array(first), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+
+def running_sums(values: Column) -> Column:
+    """Running sums of an array of whole numbers.
+
+    An array is copied for each element put on its end.  So the values are
+    summed in about as many parts as a part has values, which keeps the copies
+    short for very many values.
+    """
+    size = F.greatest(F.ceil(F.sqrt(F.size(values))).cast("int"), F.lit(1))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), size)
+    parts = F.transform(starts, lambda at: F.slice(values, at, size))
+    before = _sums_from(F.lit(0), F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)))
+    return F.flatten(F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda part, first: F.slice(
+        _sums_from(first, part), 2, F.size(part))))
+
+
+def _counts(marks: Column, asked: Column, with_equal: bool) -> Column:
+    """For each of the ascending positions ``asked``, how many ``marks`` lie before it, or at it too."""
+    first = F.lit(0 if with_equal else 2)
+    events = F.sort_array(F.concat(
+        F.transform(marks, lambda p: F.struct(p.alias("at"), first.alias("order"), F.lit(1).alias("n"))),
+        F.transform(asked, lambda p: F.struct(p.alias("at"), F.lit(1).alias("order"), F.lit(0).alias("n")))))
+
+    def answers(events: Column) -> Column:
+        counted = F.arrays_zip(events["n"].alias("n"), running_sums(events["n"]).alias("sum"))
+        return F.transform(F.filter(counted, lambda e: e["n"] == 0), lambda e: e["sum"])
+    return F.get(F.transform(F.array(events), answers), 0)
+
+
+def clear_of(tokens: Column, known: Column) -> Column:
+    """The tokens that overlap no known span: as many of those end before a token as begin before its end."""
+    def clear(both: Column) -> Column:
+        tokens, known = both["tokens"], both["known"]
+        begun = _counts(known["start"], tokens["end"], with_equal=False)
+        ended = _counts(known["end"], tokens["start"], with_equal=True)
+        return F.transform(F.filter(F.arrays_zip(tokens.alias("token"), begun.alias("begun"), ended.alias("ended")),
+                                    lambda t: t["begun"] == t["ended"]), lambda t: t["token"])
+
+    both = F.array(F.struct(tokens.alias("tokens"), known.alias("known")))
+    return F.get(F.transform(both, lambda b: F.when(F.size(b["tokens"]) == 0, b["tokens"]).otherwise(clear(b))), 0)
+
+
 def spans(text: Column, pattern: str, group: int, least: int) -> Column:
     """Array of (start, end, value) for the matches whose group is long enough.
 
@@ -52,21 +98,19 @@ def spans(text: Column, pattern: str, group: int, least: int) -> Column:
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("between"), matches.alias("whole"),
-                         values.alias("value"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
+    steps = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches,
+                       lambda between, whole: F.char_length(between) + F.char_length(whole))
 
-    def add(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.char_length(piece["between"])
-        end = begin + F.char_length(piece["whole"])
-        span = F.struct(begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(F.coalesce(end, begin).alias("at"),
-                        F.when(F.char_length(piece["value"]) >= least,
-                               F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
+    # As a lambda's argument, matches are found once however often they are used.
+    def listed(found: Column) -> Column:
+        places = F.arrays_zip(running_sums(found["steps"]).alias("end"), found["whole"].alias("whole"),
+                              found["values"].alias("value"))
+        return F.transform(F.filter(places, lambda p: F.char_length(p["value"]) >= least), lambda p: F.struct(
+            (p["end"] - F.char_length(p["whole"])).alias("start"), p["end"].alias("end"), p["value"].alias("value")))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, add, lambda s: s["found"])).otherwise(empty)
+    found = F.array(F.struct(steps.alias("steps"), matches.alias("whole"), values.alias("values")))
+    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), F.get(F.transform(found, listed), 0)).otherwise(empty)
 
 
 def with_known_forms(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -96,10 +140,12 @@ def learn(known: DataFrame, sample_texts: int = 4000) -> list[float] | None:
     last = found.select(mark.alias("mark")).distinct().orderBy("mark").limit(sample_texts).agg(F.max("mark")).first()[0]
     if last is None:
         return None
-    sample = found.where(mark <= last)
+    # Copies of a text would outweigh all other examples.
+    sample = found.where(mark <= last).dropDuplicates(["text"])
     printable = r"^[\x21-\x7E]{2,}$"
-    # Ordinary: words of letters alone that are part of no value.
-    words = F.filter(F.split("text", SPACE_RUN), lambda w: w.rlike("^[A-Za-z_-]{4,}$"))
+    # Ordinary: words, and names joined of words and short numbers, that are part of no value.
+    words = F.filter(F.split("text", SPACE_RUN), lambda w: w.rlike(r"^(?:[A-Za-z]+|[0-9]{1,4})(?:[_-](?:[A-Za-z]+|[0-9]{1,4}))*$")
+                     & (F.char_length(w) >= 4))
     examples = (sample.select(F.explode("values").alias("token"), F.lit(1).alias("label"))
                 .unionByName(sample.select(F.explode(words).alias("token"), F.lit(0).alias("label")))
                 .where(F.col("token").rlike(printable)))
@@ -143,9 +189,9 @@ def scan(documents: DataFrame, *, min_ratio: float = 0.5, sample_texts: int = 40
         return (token.rlike("[0-9]") & token.rlike("[A-Za-z]")
                 & (total / (F.char_length(token) - 1) >= min_ratio))
 
-    tokens = F.filter(spans(F.col("text"), TOKEN, 0, 20), lambda s: looks_random(s["value"]) & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.select("doc_id", F.array_sort(F.concat("base", listed(tokens, len(KNOWN), RANDOM)))
+    tokens = F.filter(spans(F.col("text"), TOKEN, 0, 20), lambda s: looks_random(s["value"]))
+    apart = clear_of(tokens, F.col("base"))
+    return found.select("doc_id", F.array_sort(F.concat("base", listed(apart, len(KNOWN), RANDOM)))
                         .alias("spans"))
 
 

@@ -58,6 +58,17 @@ def test_lines_of_odd_rows(odd, odd_rows, nothing, folder):
     assert line_dedup.drop_frequent_lines(nothing, folder + "x").count() == 0
 
 
+def test_very_many_lines_take_time_in_proportion(spark, folder):
+    """One text of 100,000 lines, half of them found elsewhere too."""
+    shared, own = [f"Shared {i}" for i in range(50_000)], [f"own {i}" for i in range(50_000)]
+    rows = [(1, "\n".join(x for pair in zip(shared, own) for x in pair)), (2, "\n".join(shared).upper())]
+    start = time.monotonic()
+    got = line_dedup.drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), folder, min_docs=2)
+    assert {tuple(r) for r in got.select("doc_id", "n_lines", "n_dropped", "text").collect()} == {
+        (1, 100_000, 50_000, "\n".join(own)), (2, 50_000, 50_000, "")}
+    assert time.monotonic() - start < 60
+
+
 def test_runs_are_merged_by_level(spark, folder):
     index = line_dedup.LineIndex(spark, folder, min_docs=3, fanout=2)
     batch = spark.createDataFrame([(1, 1), (2, 2)], "h1 long, h2 long")
