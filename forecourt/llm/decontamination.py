@@ -10,7 +10,9 @@ places of that walk; windows that agree with an item at all sampled places
 are candidates.  Walks are repeated with new random choices until items
 edited up to the limit are found with the target recall, which is measured
 for short and long items apart, on copies of the items themselves with all
-the edits allowed.
+the edits allowed.  Where that takes too many walks, as with items that repeat
+a few characters, the items that walks miss are searched without them: a copy
+with k edits leaves one of k + 1 parts of an item as it was.
 
 Items of few words offer few windows that can agree.  They are searched in
 an index of their own, with shorter walks from every character.
@@ -32,10 +34,9 @@ they begin or end in a script without spaces; equal items are each reported; rep
 
 from __future__ import annotations
 
-import warnings
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,7 @@ class ItemIndex:
     max_edits: float
     walks: list[Walk]
     dense: bool = False
+    missed: dict[int, list[bytes]] = field(default_factory=dict)  # parts of the items that walks miss
 
     def __post_init__(self) -> None:
         flat, heads, starts = _laid_out(self.items, self.dense)
@@ -266,6 +268,12 @@ class ItemIndex:
             edits = least_edits(sought, near)
             if edits <= limit:
                 best[text, item] = edits
+        for item, parts in self.missed.items():
+            for text, whole in enumerate(texts):
+                if (text, item) not in best and any(part in whole for part in parts):
+                    edits = least_edits(self.items[item], whole)
+                    if edits <= self.limit(self.items[item]):
+                        best[text, item] = edits
         return [(text, item, edits) for (text, item), edits in best.items()]
 
 
@@ -278,29 +286,45 @@ def edited(item: bytes, edits: int, rng: np.random.Generator) -> bytes:
     return b"".join(out)
 
 
+def parts_of(item: bytes, edits: int) -> list[bytes]:
+    """An item cut into one part more than it may have edits."""
+    bounds = [len(item) * i // (edits + 1) for i in range(edits + 2)]
+    return sorted({item[low:high] for low, high in zip(bounds, bounds[1:])})
+
+
 def build_index(texts: list[bytes], *, dense: bool = False, max_edits: float = 0.2,
-                target_recall: float = 0.95, most_walks: int = 200, seed: int = 1) -> ItemIndex:
+                target_recall: float = 0.95, most_walks: int = 200, trials: int = 4, seed: int = 1) -> ItemIndex:
     """Index normalised items with as many walks as the target recall needs.
 
     Recall is measured on about 200 copies of items of each range of lengths,
-    with all the edits allowed; of a very long item, on its beginning.  A
-    warning tells if ``most_walks`` don't reach the target.
+    with all the edits allowed; of a very long item, on its beginning.  In a
+    range that ``most_walks`` leave below the target, every item is tried, and
+    those with a copy not found in ``trials`` are searched by their parts.
     """
     rng = np.random.default_rng(seed)
     ranges = np.digitize([len(t) for t in texts], LENGTHS)
     tried = np.concatenate([np.resize(rng.permutation(np.flatnonzero(ranges == r)), 200)
                             for r in np.unique(ranges)]) if texts else np.array([], int)
-    copies = [edited(part, int(max_edits * len(part)), rng) for part in (texts[i][:1000] for i in tried)]
-    walks: list[Walk] = []
-    reached = np.zeros(len(tried), bool)
-    while any(reached[ranges[tried] == r].mean() < target_recall for r in np.unique(ranges)):
+
+    def copies(chosen: np.ndarray) -> list[bytes]:
+        return [edited(part, int(max_edits * len(part)), rng) for part in (texts[i][:1000] for i in chosen)]
+
+    def reached_by(index: ItemIndex, chosen: np.ndarray, found: list[bytes]) -> list[int]:
+        return [copy for copy, item, _ in index.candidates(found) if item == chosen[copy]]
+
+    sample, walks, reached = copies(tried), [], np.zeros(len(tried), bool)
+    while short := [r for r in np.unique(ranges) if reached[ranges[tried] == r].mean() < target_recall]:
         if len(walks) == most_walks:
-            warnings.warn(f"{reached.mean():.0%} of edited items are found, not {target_recall:.0%}")
             break
         walks.append(Walk(seed + len(walks), DENSE_STEPS if dense else STEPS))
-        one = ItemIndex(texts, max_edits, walks[-1:], dense)
-        reached[[copy for copy, item, _ in one.candidates(copies) if item == tried[copy]]] = True
-    return ItemIndex(texts, max_edits, walks, dense)
+        reached[reached_by(ItemIndex(texts, max_edits, walks[-1:], dense), tried, sample)] = True
+    index = ItemIndex(texts, max_edits, walks, dense)
+    doubtful = np.repeat(np.flatnonzero(np.isin(ranges, short)), trials)
+    if len(doubtful):
+        found = np.zeros(len(doubtful), bool)
+        found[reached_by(index, doubtful, copies(doubtful))] = True
+        index.missed = {int(i): parts_of(texts[i], index.limit(texts[i])) for i in np.unique(doubtful[~found])}
+    return index
 
 
 class Search:

@@ -164,6 +164,19 @@ def test_leaks_are_found_at_the_edit_limit(sizes):
     assert sum((i, i) in found for i in range(200)) >= 0.9 * 200
 
 
+def test_items_that_walks_miss_are_found_by_their_parts():
+    rng, spread = random.Random(10), np.random.default_rng(10)
+    items = [b"ab" * 30, b"aab " * 12 + b"b", b"x" * 70, b"na na na hey " * 5]
+    items += [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(12)).encode() for _ in range(8)]
+    index = decontamination.build_index(items, most_walks=1)
+    assert index.missed
+    texts = [b"before " + decontamination.edited(t, len(t) // 5, spread) + b" after" for t in items for _ in range(10)]
+    found = {(text, item) for text, item, _ in index.matches(texts)}
+    for text, whole in enumerate(texts):
+        for item in index.missed:
+            assert ((text, item) in found) == (plain_edits(items[item], whole) <= len(items[item]) // 5)
+
+
 def test_leaks_are_found_in_text_without_spaces(spark):
     rng = random.Random(9)
 
