@@ -1,195 +1,242 @@
-"""Scoring texts with a probabilistic suffix tree over characters.
-
-The tree predicts a character from the longest stored context before it.
-Contexts reach back to the start of a word; between words the text may end.
-A context is stored only if it is frequent enough and its next-character
-distribution diverges from that of the context one character shorter.
-Distributions are smoothed by those of the shorter contexts, down to a
-uniform one over all code points, so every text has a probability.  A word
-met in training also has a frequency of its own; the tree's probability
-stands for as many further words as there are distinct ones, so it decides
-for new and rare words and adds little for very common ones.
-
-The counts cover all training text, but are taken from the table of its
-distinct words and how often each occurs, which is far smaller.  The tree
-itself stays small however much text there is: at most ``1 / min_share``
-contexts of each length can be that frequent.
-
-A text's score needs the figures of all its words.  Texts are dealt in
-blocks, every block gets the figures of its own distinct words, and both
-meet in one task, so neither the vocabulary nor the corpus must fit
-anywhere.  A word found everywhere is one row a block.
+"""Scoring texts with a probabilistic suffix tree over words.
+
+The tree predicts a token, a word or the end of a text, from the tokens
+before it.  A context of up to ``depth`` tokens is a state of the tree if it
+occurs ``least_count`` times in training and its next-token distribution
+diverges from that of the context one token shorter.  A distribution is
+smoothed by the one of the next shorter context, down to the plain word
+frequencies.  A token is scored by the longest suffix of its history that is
+a state.  Both limits are fixed figures, so the tree grows with the corpus.
+
+Neither the tree nor the vocabulary is ever in one place.  Texts are dealt
+in blocks of bounded size.  Each block asks for the corpus-wide counts of
+its distinct word sequences, then for the divergence of its contexts, and
+scores its texts from the answers.  Questions are grouped by ranges of
+hashed sequences, and a block asks about a sequence once, however often it
+occurs there, so a very common one is a single entry for each block.  Answers
+come back in the order of the questions and need no keys of their own.
+
+The divergence of a context is the mean, over its occurrences in training,
+of the log-ratio of both distributions at the token that followed.  Blocks
+can therefore add it up in parts.
+
+Sequences are told apart by 64-bit hashes.
 
 Defined results: null text is a text without words, which still ends;
 tokens are words and one end per text; without training text every token is
-unknown and the characters are scored as uniform; repeated rows count each
-time; extra columns are ignored.
+unknown and both scores are zero; repeated rows count each time; extra
+columns are ignored.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.text import ascii_lower, stored, whole_text, words
+from forecourt.llm.text import ascii_lower, stored, whole_text
 
-BREAK, END = " ", "\n"
-CODE_POINTS = 0x110000
+END = xxhash.xxh64_intdigest(b"\n")  # no word is a line feed
+STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that tells positions apart
+GRAIN = 1000  # divergences are added up as whole thousandths, in any order
+SIZES = (1 << 13, 1 << 16, 1 << 20)
+QUESTION = "length int, bucket long, block long, keys binary, figures binary"
+ANSWER = "length int, bucket long, block long, figures binary, present long, total long"
 
 
 @dataclass
-class SuffixTree:
-    """Per stored context: log10 of each next character, and of the way to the shorter one."""
-
-    depth: int
-    states: dict[str, tuple[dict[str, float], float]] = field(default_factory=dict)
-
-    def step(self, context: str, symbol: str) -> float:
-        """log10 probability of ``symbol`` after the longest stored suffix of ``context``."""
-        while context not in self.states:
-            context = context[1:]
-        passed = 0.0
-        while True:
-            known, rest = self.states[context]
-            if symbol in known:
-                return passed + known[symbol]
-            passed += rest
-            if not context:
-                return passed - math.log10(CODE_POINTS)
-            context = context[1:]
-
-    def word(self, word: str) -> float:
-        """log10 probability of a word, its closing break included."""
-        padded, depth = BREAK + word + BREAK, self.depth
-        return sum(self.step(padded[max(0, i - depth):i], padded[i]) for i in range(1, len(padded)))
-
-
-def context_counts(vocabulary: DataFrame, n_ends: int, depth: int, min_share: float) -> DataFrame:
-    """Rows (context, next, n, total) of all contexts frequent enough to be stored."""
-    padded = F.concat(F.lit(BREAK), "word", F.lit(BREAK))
-    placed = vocabulary.where("n > 0").select(
-        padded.alias("padded"), "n", F.explode(F.sequence(F.lit(2), F.char_length("word") + 2)).alias("i"))
-    start = F.greatest(F.col("i") - depth, F.lit(1))
-    longest = placed.select(F.substr("padded", start, F.col("i") - start).alias("context"),
-                            F.substr("padded", F.col("i"), F.lit(1)).alias("next"), "n")
-    ends = vocabulary.sparkSession.createDataFrame([(BREAK, END, n_ends)], longest.schema)
-    longest = longest.unionByName(ends).groupBy("context", "next").agg(F.sum("n").alias("n"))
-    # Every occurrence also counts for the shorter contexts it ends with.
-    suffixes = F.transform(F.sequence(F.lit(1), F.char_length("context") + 1),
-                           lambda i: F.substr("context", i))
-    counts = (longest.select(F.explode(suffixes).alias("context"), "next", "n")
-              .groupBy("context", "next").agg(F.sum("n").alias("n")))
-    totals = (counts.groupBy(F.col("context").alias("c")).agg(F.sum("n").alias("total")))
-    everything = longest.agg(F.sum("n").alias("all"))
-    frequent = totals.where(F.col("total") >= F.lit(min_share) * F.lit(everything.first()[0]))
-    return counts.join(frequent, F.col("context") == F.col("c")).drop("c")
-
-
-def grow(counts: list[tuple[str, str, int, int]], depth: int, min_divergence: float,
-         smoothing: float) -> SuffixTree:
-    """Keep the contexts that pass the divergence test, with those they build on."""
-    seen: dict[str, dict[str, int]] = {"": {}}
-    totals: dict[str, int] = {"": 0}
-    for context, symbol, n, total in counts:
-        seen.setdefault(context, {})[symbol] = n
-        totals[context] = total
-    kept = {""}
-    for context in sorted(seen, key=lambda c: (len(c), c)):
-        if context:
-            shorter, total, below = seen[context[1:]], totals[context], totals[context[1:]]
-            divergence = sum(n / total * math.log((n / total) / (shorter[x] / below))
-                             for x, n in seen[context].items())
-            if divergence >= min_divergence:
-                kept.update(context[i:] for i in range(len(context)))
-    tree = SuffixTree(depth)
-    chances: dict[str, dict[str, float]] = {}
-
-    def chance(context: str, symbol: str) -> float:
-        left = 1.0
-        while symbol not in chances[context]:
-            left *= smoothing / (totals[context] + smoothing)
-            if not context:
-                return left / CODE_POINTS
-            context = context[1:]
-        return left * chances[context][symbol]
-
-    for context in sorted(kept, key=lambda c: (len(c), c)):
-        total = totals[context] + smoothing
-        chances[context] = {x: (n + smoothing * (chance(context[1:], x) if context else 1 / CODE_POINTS))
-                            / total for x, n in seen[context].items()}
-        tree.states[context] = ({x: math.log10(p) for x, p in chances[context].items()},
-                                math.log10(smoothing / total))
-    return tree
-
-
-def file_blocks(rows: int = 2048) -> Column:
-    """A block number for rows read from files: neighbours in a file share it."""
-    return F.xxhash64(F.col("_metadata.file_path"), F.floor(F.col("_metadata.row_index") / rows))
-
-
-def score(documents: DataFrame, folder: str, *, block: Column, training: Column,
-          depth: int = 6, min_share: float = 5e-5, min_divergence: float = 0.01,
-          smoothing: float = 20.0, add: float = 0.1, doc_id: str = "doc_id",
-          text: str = "text") -> DataFrame:
+class Sequences:
+    """The distinct token sequences of one length in a block, and where they end."""
+
+    keys: np.ndarray
+    ends: np.ndarray
+    which: np.ndarray
+
+    def at_ends(self, figures: np.ndarray, size: int) -> np.ndarray:
+        """Figures of the sequences, put at the tokens that end them; zero elsewhere."""
+        out = np.zeros(size, figures.dtype)
+        out[self.ends] = figures[self.which]
+        return out
+
+    def summed(self, figures: np.ndarray) -> np.ndarray:
+        """Whole figures given for each token, added up for each sequence."""
+        return np.bincount(self.which, figures[self.ends], len(self.keys)).astype(np.int64)
+
+
+@dataclass
+class Block:
+    """The tokens of some texts: where each text starts, and each token's place in its text."""
+
+    starts: np.ndarray
+    place: np.ndarray
+    training: np.ndarray
+    sequences: list[Sequences]
+
+    @classmethod
+    def read(cls, texts: pa.Table, longest: int) -> Block:
+        split = pc.ascii_split_whitespace(texts.column("text").combine_chunks())
+        words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        real = pc.greater(pc.binary_length(words), 0)
+        owner = owner[real.to_numpy(zero_copy_only=False)]
+        coded = words.filter(real).dictionary_encode()
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+        sizes = np.bincount(owner, minlength=len(texts)) + 1
+        starts = np.cumsum(sizes) - sizes
+        tokens = np.full(sizes.sum(), END, np.uint64)
+        tokens[np.arange(len(owner)) + owner] = hashes[coded.indices.to_numpy()]
+        place = np.arange(len(tokens)) - np.repeat(starts, sizes)
+        keys, sequences = tokens, []
+        for length in range(1, longest + 1):
+            ends = np.flatnonzero(place >= length - 1)
+            distinct, which = np.unique(keys[ends], return_inverse=True)
+            sequences.append(Sequences(distinct, ends, which))
+            keys = np.concatenate([keys[:1], keys[:-1] * STEP + tokens[1:]])
+        return cls(starts, place, np.repeat(texts.column("training").to_numpy(), sizes), sequences)
+
+    def chances(self, counts: list[np.ndarray], n_all: int, n_kinds: int, add: float,
+                smoothing: float) -> Iterator[np.ndarray]:
+        """Each token's probability after no context, one token, two tokens and so on.
+
+        Where the text offers no context so long, the last figure stands.
+        """
+        size = len(self.place)
+        here = [s.at_ends(n, size) for s, n in zip(self.sequences, counts)]
+        chance = (here[0] + add) / (n_all + add * (n_kinds + 1))
+        yield chance
+        for context, both in pairwise(here):
+            before = np.concatenate([[0], context[:-1]])
+            chance = np.where(both + before > 0, (both + smoothing * chance) / (before + smoothing), chance)
+            yield chance
+
+
+def packed(figures: np.ndarray) -> bytes:
+    """Eight-byte whole numbers, all first bytes before all second ones, to compress well."""
+    return figures.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def questions(block: int, length: int, keys: np.ndarray, figures: np.ndarray, buckets: int) -> list[tuple]:
+    """One row for each range of keys that the block has some of, with its share of the figures."""
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
+    return [(length, int(bucket[a]), block, packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+             packed(figures[a:b])) for a, b in pairwise(cuts) if b > a]
+
+
+def answers(asked: pa.Table) -> pa.Table:
+    """Add up the figures of all blocks for each key, and give each block the sums it asked for."""
+    keys = [np.cumsum(unpacked(k).view(np.uint64), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
+    figures = np.concatenate([unpacked(f) for f in asked.column("figures").to_pylist()])
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(which, figures, len(distinct)).astype(np.int64)
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    once = np.arange(len(keys)) == 0
+    return pa.table({
+        "length": asked.column("length"), "bucket": asked.column("bucket"), "block": asked.column("block"),
+        "figures": pa.array([packed(s) for s in np.split(sums[which], cuts)], pa.binary()),
+        "present": once * np.count_nonzero(sums > 0), "total": once * sums.sum()})
+
+
+def answered(known: pa.Table, length: int) -> np.ndarray:
+    """A block's answers for one length, in the order of its keys."""
+    rows = known.filter(pc.equal(known.column("length"), length)).sort_by("bucket")
+    return np.concatenate([np.empty(0, np.int64), *map(unpacked, rows.column("figures").to_pylist())])
+
+
+def file_blocks(text: str = "text", most_bytes: int = 1 << 24) -> Column:
+    """A block number for rows read from files: neighbours of like length share it.
+
+    The texts of a block have ``most_bytes`` at most, unless it is a single one.
+    """
+    length = F.octet_length(whole_text(text))
+    room = F.lit(most_bytes)
+    for size in reversed(SIZES):
+        room = F.when(length <= size, F.lit(size)).otherwise(room)
+    return F.xxhash64(F.col("_metadata.file_path"), room,
+                      F.floor(F.col("_metadata.row_index") / F.floor(most_bytes / room)))
+
+
+def score(documents: DataFrame, folder: str, *, block: Column, training: Column, depth: int = 2,
+          least_count: int = 2, min_divergence: float = 0.1, smoothing: float = 4.0, add: float = 0.1,
+          bucket_bytes: int = 1 << 22, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
     ``training`` marks the rows to learn from.  ``block`` splits the table
     into pieces that fit in a task's memory.  ``base_score`` is that of a
     plain word-frequency model with ``add`` counts added to each word.
+    ``smoothing`` is the weight, in occurrences, of the shorter context.
+    ``bucket_bytes`` is about how much text stands behind one task's questions.
     """
-    rows = documents.select(F.col(doc_id).alias("doc_id"), ascii_lower(whole_text(text)).alias("text"),
-                            block.alias("block"), training.cast("long").alias("training"))
-    used = stored(rows.select("block", "training", F.explode(words(F.col("text"))).alias("word"))
-                  .groupBy("block", "word").agg(F.sum("training").alias("n")), folder, "used")
-    vocabulary = stored(used.groupBy("word").agg(F.sum("n").alias("n")), folder, "vocabulary")
-    n_ends = rows.agg(F.coalesce(F.sum("training"), F.lit(0))).first()[0]
-    n_words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)),
-                                       F.count(F.when(F.col("n") > 0, 1))).first()
-    n_all, n_kinds = n_words + n_ends, distinct + (n_ends > 0)
-    counts = context_counts(vocabulary, n_ends, depth, min_share) if n_ends else None
-    found = counts.select("context", "next", "n", "total").toArrow().to_pydict() if counts else {}
-    tree = grow(list(zip(*found.values())), depth, min_divergence, smoothing)
-    scale = math.log10(n_all + add * (n_kinds + 1))
-
-    def chance(n: int, spelled: float) -> float:
-        """A token's own frequency, smoothed by what the tree gives it."""
-        return (math.log10((n + n_kinds * 10 ** spelled) / (n_all + n_kinds)) if n else
-                spelled + math.log10(n_kinds / (n_all + n_kinds)) if n_all else spelled)
-
-    end_score = chance(n_ends, tree.step(BREAK, END))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = pa.array([chance(n, tree.word(w)) for w, n in
-                                zip(*(c.to_pylist() for c in batch.columns))], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, chances], ["word", "n", "chance"])
-
-    figures = vocabulary.select("word", "n").mapInArrow(scored, "word string, n long, chance double")
-    glossary = (used.select("block", "word").join(figures, "word")
-                .select("block", F.col("word").cast("binary").alias("word"), "n", "chance"))
-
-    def summed(texts: pa.Table, known: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(known.column("word").to_pylist())}
-        n = known.column("n").to_numpy()
-        figures = np.stack([n > 0, np.log10(n + add) - scale, known.column("chance").to_numpy()], 1)
+    rows = documents.select(F.col(doc_id).alias("doc_id"), block.cast("long").alias("block"),
+                            ascii_lower(whole_text(text)).alias("text"), training.cast("long").alias("training"))
+    n_bytes = documents.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    buckets = 1 + n_bytes // bucket_bytes
+    texts = rows.groupBy("block")
+
+    def ask_counts(texts: pa.Table) -> pa.Table:
+        block, number = Block.read(texts, depth + 1), texts.column("block")[0].as_py()
+        return as_table([row for length, s in enumerate(block.sequences, 1)
+                         for row in questions(number, length, s.keys, s.summed(block.training), buckets)])
+
+    counted = stored(texts.applyInArrow(ask_counts, QUESTION).groupBy("length", "bucket")
+                     .applyInArrow(answers, ANSWER), folder, "counts")
+    n_all, n_kinds = counted.where("length = 1").agg(
+        F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("present"), F.lit(0))).first()
+
+    def ask_divergence(texts: pa.Table, known: pa.Table) -> pa.Table:
+        block, number = Block.read(texts, depth + 1), texts.column("block")[0].as_py()
+        counts = [answered(known, length) for length in range(1, depth + 2)]
+        chances = block.chances(counts, n_all, n_kinds, add, smoothing)
         out = []
-        for raw in texts.column("text"):
-            found = [place[w] for w in raw.as_buffer().to_pybytes().split()]
-            out.append([len(found), *figures[found].sum(axis=0)] if found else [0.0] * 4)
-        totals = np.array(out) + [1, n_ends > 0, math.log10(n_ends + add) - scale, end_score]
-        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": totals[:, 0].astype(np.int64),
-                         "n_known": totals[:, 1].astype(np.int64), "base_score": totals[:, 2],
-                         "score": totals[:, 3]})
+        for length, (shorter, longer) in enumerate(pairwise(chances), 1):
+            gain = np.rint((np.log(longer / shorter) - min_divergence) * GRAIN) * block.training
+            gain[block.place < length] = 0
+            contexts, often = block.sequences[length - 1], counts[length - 1] >= least_count
+            # The context ends one token before the token it predicts.
+            sums = contexts.summed(np.append(gain[1:], 0))
+            out += questions(number, -length, contexts.keys[often], sums[often], buckets)
+        return as_table(out)
+
+    diverging = stored(texts.cogroup(counted.groupBy("block")).applyInArrow(ask_divergence, QUESTION)
+                       .groupBy("length", "bucket").applyInArrow(answers, ANSWER), folder, "divergence")
+
+    def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
+        block = Block.read(texts, depth + 1)
+        counts = [answered(known, length) for length in range(1, depth + 2)]
+        chances = block.chances(counts, n_all, n_kinds, add, smoothing)
+        base = best = next(chances)
+        for length, chance in enumerate(chances, 1):
+            contexts, state = block.sequences[length - 1], counts[length - 1] >= least_count
+            state[state] = answered(known, -length) >= 0
+            after = np.append(False, contexts.at_ends(state, len(base))[:-1]) & (block.place >= length)
+            best = np.where(after, chance, best)
+        seen = block.sequences[0].at_ends(counts[0] > 0, len(base)).astype(np.int64)
+        return pa.table({"doc_id": texts.column("doc_id"),
+                         "n_tokens": np.diff(block.starts, append=len(base)),
+                         "n_known": np.add.reduceat(seen, block.starts),
+                         "base_score": np.add.reduceat(np.log10(base), block.starts),
+                         "score": np.add.reduceat(np.log10(best), block.starts)})
 
     kind = dict(rows.dtypes)["doc_id"]
-    return (rows.select("block", "doc_id", F.col("text").cast("binary").alias("text")).groupBy("block")
-            .cogroup(glossary.groupBy("block"))
-            .applyInArrow(summed, f"doc_id {kind}, n_tokens long, n_known long, base_score double, "
+    return (texts.cogroup(counted.unionByName(diverging).groupBy("block"))
+            .applyInArrow(scored, f"doc_id {kind}, n_tokens long, n_known long, base_score double, "
                                   "score double")
             .withColumn("train_tokens", F.lit(n_all).cast("long")))
+
+
+def as_table(rows: list[tuple]) -> pa.Table:
+    """Questions as an Arrow table."""
+    kinds = {"length": pa.int32(), "bucket": pa.int64(), "block": pa.int64(), "keys": pa.binary(),
+             "figures": pa.binary()}
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns)})
