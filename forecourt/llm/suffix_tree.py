@@ -167,7 +167,7 @@ def file_blocks(text: str = "text", most_bytes: int = 1 << 24) -> Column:
 
 
 def score(documents: DataFrame, folder: str, *, block: Column, training: Column, depth: int = 2,
-          least_count: int = 2, min_divergence: float = 0.1, smoothing: float = 4.0, add: float = 0.1,
+          least_count: int = 2, min_divergence: float = 0.3, smoothing: float = 16.0, add: float = 0.1,
           bucket_bytes: int = 1 << 22, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
