@@ -20,7 +20,8 @@ The divergence of a context is the mean, over its occurrences in training,
 of the log-ratio of both distributions at the token that followed.  Blocks
 can therefore add it up in parts.
 
-Sequences are told apart by 64-bit hashes.
+Words are told apart by 64-bit hashes.  Longer sequences use as many bits as
+keep the share of those with equal hashes below one in a million.
 
 Defined results: null text is a text without words, which still ends;
 tokens are words and one end per text; without training text every token is
@@ -117,25 +118,38 @@ class Block:
 
 
 def packed(figures: np.ndarray) -> bytes:
-    """Eight-byte whole numbers, all first bytes before all second ones, to compress well."""
+    """Eight-byte whole numbers, all first bytes before all second ones, to compress well.
+
+    Signed ones carry their sign in the last bit, so that small ones have few bytes in use.
+    """
+    if figures.dtype == np.int64:
+        figures = figures << 1 ^ figures >> 63
     return figures.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpacked(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+def unpacked(raw: bytes, kind: type = np.int64) -> np.ndarray:
+    figures = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    if kind is np.int64:
+        return (figures >> np.uint64(1)).view(np.int64) ^ -(figures & np.uint64(1)).view(np.int64)
+    return figures
 
 
-def questions(block: int, length: int, keys: np.ndarray, figures: np.ndarray, buckets: int) -> list[tuple]:
-    """One row for each range of keys that the block has some of, with its share of the figures."""
+def questions(block: int, length: int, keys: np.ndarray, figures: np.ndarray, buckets: int,
+              spare_bits: int = 0) -> list[tuple]:
+    """One row for each range of keys that the block has some of, with its share of the figures.
+
+    The last ``spare_bits`` of the keys are left out.
+    """
     bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
+    keys = keys >> np.uint64(spare_bits)
     return [(length, int(bucket[a]), block, packed(np.diff(keys[a:b], prepend=np.uint64(0))),
              packed(figures[a:b])) for a, b in pairwise(cuts) if b > a]
 
 
 def answers(asked: pa.Table) -> pa.Table:
     """Add up the figures of all blocks for each key, and give each block the sums it asked for."""
-    keys = [np.cumsum(unpacked(k).view(np.uint64), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
+    keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in asked.column("keys").to_pylist()]
     figures = np.concatenate([unpacked(f) for f in asked.column("figures").to_pylist()])
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(which, figures, len(distinct)).astype(np.int64)
@@ -181,12 +195,14 @@ def score(documents: DataFrame, folder: str, *, block: Column, training: Column,
                             ascii_lower(whole_text(text)).alias("text"), training.cast("long").alias("training"))
     n_bytes = documents.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     buckets = 1 + n_bytes // bucket_bytes
+    spare_bits = max(0, 64 - 20 - n_bytes.bit_length())
     texts = rows.groupBy("block")
 
     def ask_counts(texts: pa.Table) -> pa.Table:
         block, number = Block.read(texts, depth + 1), texts.column("block")[0].as_py()
         return as_table([row for length, s in enumerate(block.sequences, 1)
-                         for row in questions(number, length, s.keys, s.summed(block.training), buckets)])
+                         for row in questions(number, length, s.keys, s.summed(block.training), buckets,
+                                          spare_bits if length > 1 else 0)])
 
     counted = stored(texts.applyInArrow(ask_counts, QUESTION).groupBy("length", "bucket")
                      .applyInArrow(answers, ANSWER), folder, "counts")
@@ -204,7 +220,7 @@ def score(documents: DataFrame, folder: str, *, block: Column, training: Column,
             contexts, often = block.sequences[length - 1], counts[length - 1] >= least_count
             # The context ends one token before the token it predicts.
             sums = contexts.summed(np.append(gain[1:], 0))
-            out += questions(number, -length, contexts.keys[often], sums[often], buckets)
+            out += questions(number, -length, contexts.keys[often], sums[often], buckets, spare_bits)
         return as_table(out)
 
     diverging = stored(texts.cogroup(counted.groupBy("block")).applyInArrow(ask_divergence, QUESTION)
