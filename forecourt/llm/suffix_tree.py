@@ -32,6 +32,7 @@ columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -39,7 +40,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.text import ascii_lower, stored, whole_text
@@ -180,6 +181,18 @@ def file_blocks(text: str = "text", most_bytes: int = 1 << 24) -> Column:
                       F.floor(F.col("_metadata.row_index") / F.floor(most_bytes / room)))
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of a write when it ends, not at some later clean-up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def score(documents: DataFrame, folder: str, *, block: Column, training: Column, depth: int = 2,
           least_count: int = 2, min_divergence: float = 0.3, smoothing: float = 16.0, add: float = 0.1,
           bucket_bytes: int = 1 << 22, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,8 +217,9 @@ def score(documents: DataFrame, folder: str, *, block: Column, training: Column,
                          for row in questions(number, length, s.keys, s.summed(block.training), buckets,
                                           spare_bits if length > 1 else 0)])
 
-    counted = stored(texts.applyInArrow(ask_counts, QUESTION).groupBy("length", "bucket")
-                     .applyInArrow(answers, ANSWER), folder, "counts")
+    with brief_shuffles(documents.sparkSession):
+        counted = stored(texts.applyInArrow(ask_counts, QUESTION).groupBy("length", "bucket")
+                         .applyInArrow(answers, ANSWER), folder, "counts")
     n_all, n_kinds = counted.where("length = 1").agg(
         F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("present"), F.lit(0))).first()
 
@@ -223,8 +237,9 @@ def score(documents: DataFrame, folder: str, *, block: Column, training: Column,
             out += questions(number, -length, contexts.keys[often], sums[often], buckets, spare_bits)
         return as_table(out)
 
-    diverging = stored(texts.cogroup(counted.groupBy("block")).applyInArrow(ask_divergence, QUESTION)
-                       .groupBy("length", "bucket").applyInArrow(answers, ANSWER), folder, "divergence")
+    with brief_shuffles(documents.sparkSession):
+        diverging = stored(texts.cogroup(counted.groupBy("block")).applyInArrow(ask_divergence, QUESTION)
+                           .groupBy("length", "bucket").applyInArrow(answers, ANSWER), folder, "divergence")
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         block = Block.read(texts, depth + 1)
