@@ -94,7 +94,7 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     held_out = id_remainder("doc_id", 10) == 0
     return (suffix_tree.score(documents, new_work_folder(spark, "likelihood"),
-                              block=suffix_tree.file_blocks(), training=~held_out)
+                              row=suffix_tree.file_rows(), training=~held_out)
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                     "base_score", "score"))
 

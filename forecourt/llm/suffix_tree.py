@@ -9,7 +9,7 @@ frequencies.  A token is scored by the longest suffix of its history that is
 a state.  Both limits are fixed figures, so the tree grows with the corpus.
 
 Neither the tree nor the vocabulary is ever in one place.  Texts are dealt
-in blocks of bounded size.  Each block asks for the corpus-wide counts of
+evenly to blocks of a given size.  Each block asks for the corpus-wide counts of
 its distinct word sequences, then for the divergence of its contexts, and
 scores its texts from the answers.  Questions are grouped by ranges of
 hashed sequences, and a block asks about a sequence once, however often it
@@ -48,7 +48,6 @@ from forecourt.llm.text import ascii_lower, stored, whole_text
 END = xxhash.xxh64_intdigest(b"\n")  # no word is a line feed
 STEP = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that tells positions apart
 GRAIN = 1000  # divergences are added up as whole thousandths, in any order
-SIZES = (1 << 13, 1 << 16, 1 << 20)
 QUESTION = "length int, bucket long, block long, keys binary, figures binary"
 ANSWER = "length int, bucket long, block long, figures binary, present long, total long"
 
@@ -168,17 +167,9 @@ def answered(known: pa.Table, length: int) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *map(unpacked, rows.column("figures").to_pylist())])
 
 
-def file_blocks(text: str = "text", most_bytes: int = 1 << 24) -> Column:
-    """A block number for rows read from files: neighbours of like length share it.
-
-    The texts of a block have ``most_bytes`` at most, unless it is a single one.
-    """
-    length = F.octet_length(whole_text(text))
-    room = F.lit(most_bytes)
-    for size in reversed(SIZES):
-        room = F.when(length <= size, F.lit(size)).otherwise(room)
-    return F.xxhash64(F.col("_metadata.file_path"), room,
-                      F.floor(F.col("_metadata.row_index") / F.floor(most_bytes / room)))
+def file_rows() -> Column:
+    """A number for each row read from files, the same on every read."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
 @contextmanager
@@ -193,28 +184,29 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def score(documents: DataFrame, folder: str, *, block: Column, training: Column, depth: int = 2,
+def score(documents: DataFrame, folder: str, *, row: Column, training: Column, depth: int = 2,
           least_count: int = 2, min_divergence: float = 0.3, smoothing: float = 16.0, add: float = 0.1,
-          bucket_bytes: int = 1 << 22, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+          block_bytes: int = 6 << 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, n_tokens, n_known, train_tokens, base_score, score).
 
-    ``training`` marks the rows to learn from.  ``block`` splits the table
-    into pieces that fit in a task's memory.  ``base_score`` is that of a
+    ``training`` marks the rows to learn from.  ``row`` numbers the rows,
+    the same on every read; it deals them to blocks of about ``block_bytes``
+    of text, which a task holds in memory.  ``base_score`` is that of a
     plain word-frequency model with ``add`` counts added to each word.
     ``smoothing`` is the weight, in occurrences, of the shorter context.
-    ``bucket_bytes`` is about how much text stands behind one task's questions.
     """
-    rows = documents.select(F.col(doc_id).alias("doc_id"), block.cast("long").alias("block"),
-                            ascii_lower(whole_text(text)).alias("text"), training.cast("long").alias("training"))
     n_bytes = documents.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    buckets = 1 + n_bytes // bucket_bytes
+    blocks = 1 + n_bytes // block_bytes
     spare_bits = max(0, 64 - 20 - n_bytes.bit_length())
+    rows = documents.select(F.col(doc_id).alias("doc_id"),
+                            F.coalesce(F.pmod(row.cast("long"), F.lit(blocks)), F.lit(0)).cast("long").alias("block"),
+                            ascii_lower(whole_text(text)).alias("text"), training.cast("long").alias("training"))
     texts = rows.groupBy("block")
 
     def ask_counts(texts: pa.Table) -> pa.Table:
         block, number = Block.read(texts, depth + 1), texts.column("block")[0].as_py()
         return as_table([row for length, s in enumerate(block.sequences, 1)
-                         for row in questions(number, length, s.keys, s.summed(block.training), buckets,
+                         for row in questions(number, length, s.keys, s.summed(block.training), blocks,
                                           spare_bits if length > 1 else 0)])
 
     with brief_shuffles(documents.sparkSession):
@@ -234,7 +226,7 @@ def score(documents: DataFrame, folder: str, *, block: Column, training: Column,
             contexts, often = block.sequences[length - 1], counts[length - 1] >= least_count
             # The context ends one token before the token it predicts.
             sums = contexts.summed(np.append(gain[1:], 0))
-            out += questions(number, -length, contexts.keys[often], sums[often], buckets, spare_bits)
+            out += questions(number, -length, contexts.keys[often], sums[often], blocks, spare_bits)
         return as_table(out)
 
     with brief_shuffles(documents.sparkSession):
