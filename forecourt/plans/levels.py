@@ -16,7 +16,6 @@ from forecourt.functions import key_string, lenient_decimal, lenient_timestamp,
 from forecourt.functions.measures import REPORTING_ZONE
 from forecourt.operators.ranking import latest_per_key
 from forecourt.operators.relational import enrich, require_parsed
-from forecourt.operators.series import with_previous
 from forecourt.plans.analytics import AVG, CLOSING, PRICE
 from forecourt.plans.staging import PRICE_KEY, WRITE_ORDER, require_price_keys
 
@@ -62,37 +61,79 @@ def time_weighted_price(staged_prices: DataFrame, staged_stations: DataFrame, po
     """Each suburb's mean price per fuel and day, weighted by the time in force.
 
     A price holds until the station's next one; only time between the first
-    and the last ``polled_at`` of ``polls`` counts.  Each interval is cut at
-    local midnights.
+    and the last ``polled_at`` of ``polls`` counts.  Days on which a station
+    sets a price are added up for each station.  On the days between, its last
+    price holds from midnight to midnight: it joins the suburb's running sums
+    on the first such day and leaves them after the last, so that a long hold
+    takes no more rows than a short one.
     """
     first_poll, last_poll = (F.lit(x).cast("long") for x in polls.agg(
         F.unix_micros(F.min("polled_at")), F.unix_micros(F.max("polled_at"))).first())
-    priced = require_parsed(staged_prices, ["last_updated_at", PRICE])
+    first_day, last_day = (local_date(F.timestamp_micros(x)) for x in (first_poll, last_poll - 1))
+
+    def counted(begin: Column, end: Column) -> Column:
+        inside = F.least(end, last_poll) - F.greatest(begin, first_poll)
+        return F.greatest(inside, F.lit(0)).cast("decimal(11,0)")
+
+    def midnight(day: str, later: int = 0) -> Column:
+        return _micros_of_day(F.date_add(day, later))
+
     key = ["stationcode", "fueltype"]
-    at = priced.groupBy(*key, "last_updated_at").agg(F.max(PRICE).alias(PRICE))
-    ended = (with_previous(at, key, ["last_updated_at"], ["last_updated_at", PRICE],
-                           bucket=F.floor(F.unix_seconds("last_updated_at") / 86400))
-             .select(*key, F.col(f"previous_{PRICE}").alias("_price"), F.col("previous_last_updated_at").alias("_from"),
-                     F.col("last_updated_at").alias("_to")))
-    newest = F.max(F.struct("last_updated_at", PRICE))
-    lasting = (at.groupBy(*key).agg(newest.alias("_end"))
-               .select(*key, F.col(f"_end.{PRICE}").alias("_price"), F.col("_end.last_updated_at").alias("_from"),
-                       F.timestamp_micros(last_poll).alias("_to")))
-    begin = F.greatest(F.unix_micros("_from"), first_poll)
-    end = F.least(F.unix_micros("_to"), last_poll)
-    held = (ended.unionByName(lasting).where(F.col("_from").isNotNull())
-            .select(*key, "_price", begin.alias("_begin"), end.alias("_end")).where("_end > _begin"))
-    first_day, last_day = (local_date(F.timestamp_micros(x)) for x in (F.col("_begin"), F.col("_end") - 1))
-    by_day = held.withColumn("report_date", F.explode(F.sequence(first_day, last_day)))
-    inside = (F.least("_end", _micros_of_day(F.date_add("report_date", 1)))
-              - F.greatest("_begin", _micros_of_day(F.col("report_date"))))
-    # Per station first, so that a station with very many prices is summed before the join.
-    stations = (by_day.withColumn("_time", inside.cast("decimal(14,0)")).groupBy("report_date", *key)
-                .agg(F.sum("_time").alias("_time"), F.sum(F.col("_price") * F.col("_time")).alias("_weighted")))
-    return (enrich(stations, staged_stations, "stationcode", ["suburb"]).groupBy("report_date", *SERIES)
-            .agg((F.sum("_weighted").cast("double") / F.sum("_time").cast("double")).alias(AVG),
-                 (F.sum("_time").cast("double") / _HOUR).alias("station_hours"),
-                 F.count(F.lit(1)).alias("station_count")))
+    priced = (require_parsed(staged_prices, ["last_updated_at", PRICE])
+              .select(*key, local_date("last_updated_at").alias("report_date"),
+                      F.unix_micros("last_updated_at").alias("_at"), PRICE))
+    # Of several prices at one instant, all but the greatest hold for no time.
+    within = Window.partitionBy(*key, "report_date").orderBy("_at", PRICE)
+    held = (priced.withColumn("_next", F.lead("_at").over(within))
+            .withColumn("_time", counted(F.col("_at"), F.coalesce("_next", midnight("report_date", 1)))))
+    days = held.groupBy(*key, "report_date").agg(
+        F.min("_at").alias("_first"), F.max(F.when(F.col("_next").isNull(), F.col(PRICE))).alias("_price"),
+        F.sum("_time").alias("_time"), F.sum(F.col(PRICE) * F.col("_time")).alias("_weighted"))
+
+    own = Window.partitionBy(*key).orderBy("report_date")
+    waited = F.when(F.col("_before").isNotNull(), counted(midnight("report_date"), F.col("_first"))).otherwise(0)
+    stations = (enrich(days, staged_stations, "stationcode", ["suburb"])
+                .select("*", F.lag("_price").over(own).alias("_before"), F.lead("report_date").over(own).alias("_until"))
+                .withColumn("_waited", waited.cast("decimal(11,0)"))
+                .withColumn("_from", F.greatest(F.date_add("report_date", 1), first_day)))
+    time = F.col("_time") + F.col("_waited")
+    weighted = F.col("_weighted") + F.coalesce(F.col("_before") * F.col("_waited"), F.lit(0))
+    holds = F.col("_until").isNull() | (F.col("_until") > F.col("_from"))
+
+    def change(day: Column, time=0, weighted=0, setting=0, moved=0, more=0) -> Column:
+        values = {"_time": (time, "decimal(38,0)"), "_weighted": (weighted, "decimal(38,9)"), "_setting": (setting, "long"),
+                  "_moved": (moved, "decimal(18,9)"), "_more": (more, "long")}
+        return F.struct(day.alias("report_date"), *[
+            (v if isinstance(v, Column) else F.lit(v)).cast(kind).alias(name) for name, (v, kind) in values.items()])
+
+    changes = (stations.select(*SERIES, F.inline(F.array(
+        change(F.col("report_date"), time, weighted, setting=(time > 0).cast("long")),
+        change(F.when(holds, F.col("_from")), moved=F.col("_price"), more=1),
+        change(F.when(holds, F.col("_until")), moved=-F.col("_price"), more=-1))))
+        .where(F.col("report_date").between(first_day, last_day)))
+    daily = changes.groupBy(*SERIES, "report_date").agg(
+        *[F.sum(c).alias(c) for c in ("_time", "_weighted", "_setting", "_moved", "_more")])
+
+    series = Window.partitionBy(*SERIES).orderBy("report_date")
+    upto = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.coalesce(F.date_sub(F.lead("report_date").over(series), 1), last_day)
+    filled = (daily.select(*SERIES, F.col("report_date").alias("_changed"), "_time", "_weighted", "_setting",
+                           F.sum("_moved").over(upto).cast("decimal(26,9)").alias("_held"),
+                           F.sum("_more").over(upto).alias("_holding"), last.alias("_last"))
+              .withColumn("report_date", F.explode(F.sequence("_changed", "_last")))
+              .withColumn("_whole", counted(midnight("report_date"), midnight("report_date", 1))))
+
+    def that_day(name: str) -> Column:
+        return F.when(F.col("report_date") == F.col("_changed"), F.col(name)).otherwise(0)
+
+    hours = that_day("_time").cast("decimal(27,0)") + F.col("_holding").cast("decimal(15,0)") * F.col("_whole")
+    return (filled.withColumn("_all", hours).where("_all > 0")
+            .select("report_date", *SERIES,
+                    ((that_day("_weighted") + F.col("_held") * F.col("_whole")).cast("double")
+                     / F.col("_all").cast("double")).alias(AVG),
+                    (F.col("_all").cast("double") / _HOUR).alias("station_hours"),
+                    (that_day("_setting") + F.when(F.col("_whole") > 0, F.col("_holding")).otherwise(0))
+                    .alias("station_count")))
 
 
 def _closing_versions(raw_prices: DataFrame) -> DataFrame:

@@ -65,3 +65,8 @@ def test_price_changes_need_no_join_cache_or_python(spark):
     assert "Union" in plan
     for node in ("Join", "InMemoryTableScan", "EvalPython"):
         assert node not in plan.replace("InMemoryFileIndex", "")
+
+
+def test_time_weighted_prices_need_no_stored_copy(spark):
+    files = jobs.time_weighted_price_by_suburb(spark, tables_dir()).inputFiles()
+    assert {f.rsplit("/", 1)[1] for f in files} == {"fuel_prices.parquet", "fuel_stations.parquet"}
