@@ -84,6 +84,8 @@ def nearest_cheaper_station(latest: DataFrame) -> DataFrame:
     """
     spark = latest.sparkSession
     folder = new_work_folder(spark, "nearby")
+    # Read twice, for the sellers and for the result.
+    latest = _stored(latest.select("stationcode", "fueltype", PRICE, "latitude", "longitude"), f"{folder}/latest")
     known = latest.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 "
                          "AND (latitude <> 0 OR longitude <> 0)").where(F.col(PRICE).isNotNull())
     sellers = known.select("stationcode", "fueltype", PRICE, *[c.alias(a) for a, c in zip(

@@ -70,3 +70,8 @@ def test_price_changes_need_no_join_cache_or_python(spark):
 def test_time_weighted_prices_need_no_stored_copy(spark):
     files = jobs.time_weighted_price_by_suburb(spark, tables_dir()).inputFiles()
     assert {f.rsplit("/", 1)[1] for f in files} == {"fuel_prices.parquet", "fuel_stations.parquet"}
+
+
+def test_nearest_cheaper_station_resolves_prices_once(spark):
+    files = jobs.nearest_cheaper_station(spark, tables_dir()).inputFiles()
+    assert files and not any("fuel_prices.parquet" in f for f in files)
