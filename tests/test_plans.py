@@ -75,3 +75,10 @@ def test_time_weighted_prices_need_no_stored_copy(spark):
 def test_nearest_cheaper_station_resolves_prices_once(spark):
     files = jobs.nearest_cheaper_station(spark, tables_dir()).inputFiles()
     assert files and not any("fuel_prices.parquet" in f for f in files)
+
+
+def test_station_premiums_sort_a_suburb_once(spark):
+    closing = jobs.closing_price_by_station_day(spark, tables_dir())
+    premium = jobs.station_premium_vs_suburb(spark, tables_dir())
+    stations = jobs.stage_stations(spark, tables_dir())
+    assert _plan(premium).count("Window [") - _plan(closing).count("Window [") - _plan(stations).count("Window [") == 1
