@@ -52,6 +52,20 @@ QUESTION = "length int, bucket long, block long, keys binary, figures binary"
 ANSWER = "length int, bucket long, block long, figures binary, present long, total long"
 
 
+def tokenized(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed tokens of all texts in a row, and each text's number of tokens."""
+    split = pc.ascii_split_whitespace(texts.combine_chunks())
+    words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    real = pc.greater(pc.binary_length(words), 0)
+    owner = owner[real.to_numpy(zero_copy_only=False)]
+    coded = words.filter(real).dictionary_encode()
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    sizes = np.bincount(owner, minlength=len(texts)) + 1
+    tokens = np.full(sizes.sum(), END, np.uint64)
+    tokens[np.arange(len(owner)) + owner] = hashes[coded.indices.to_numpy()]
+    return tokens, sizes
+
+
 @dataclass
 class Sequences:
     """The distinct token sequences of one length in a block, and where they end."""
@@ -82,24 +96,16 @@ class Block:
 
     @classmethod
     def read(cls, texts: pa.Table, longest: int) -> Block:
-        split = pc.ascii_split_whitespace(texts.column("text").combine_chunks())
-        words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
-        real = pc.greater(pc.binary_length(words), 0)
-        owner = owner[real.to_numpy(zero_copy_only=False)]
-        coded = words.filter(real).dictionary_encode()
-        hashes = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-        sizes = np.bincount(owner, minlength=len(texts)) + 1
+        tokens, sizes = tokenized(texts.column("text"))
         starts = np.cumsum(sizes) - sizes
-        tokens = np.full(sizes.sum(), END, np.uint64)
-        tokens[np.arange(len(owner)) + owner] = hashes[coded.indices.to_numpy()]
-        place = np.arange(len(tokens)) - np.repeat(starts, sizes)
+        place = np.arange(len(tokens), dtype=np.int32) - np.repeat(starts.astype(np.int32), sizes)
         keys, sequences = tokens, []
         for length in range(1, longest + 1):
-            ends = np.flatnonzero(place >= length - 1)
+            ends = np.flatnonzero(place >= length - 1).astype(np.int32)
             distinct, which = np.unique(keys[ends], return_inverse=True)
-            sequences.append(Sequences(distinct, ends, which))
+            sequences.append(Sequences(distinct, ends, which.astype(np.int32)))
             keys = np.concatenate([keys[:1], keys[:-1] * STEP + tokens[1:]])
-        return cls(starts, place, np.repeat(texts.column("training").to_numpy(), sizes), sequences)
+        return cls(starts, place, np.repeat(texts.column("training").to_numpy() > 0, sizes), sequences)
 
     def chances(self, counts: list[np.ndarray], n_all: int, n_kinds: int, add: float,
                 smoothing: float) -> Iterator[np.ndarray]:
@@ -107,28 +113,31 @@ class Block:
 
         Where the text offers no context so long, the last figure stands.
         """
-        size = len(self.place)
-        here = [s.at_ends(n, size) for s, n in zip(self.sequences, counts)]
-        chance = (here[0] + add) / (n_all + add * (n_kinds + 1))
+        context = self.sequences[0].at_ends(counts[0], len(self.place))
+        chance = (context + add) / (n_all + add * (n_kinds + 1))
         yield chance
-        for context, both in pairwise(here):
-            before = np.concatenate([[0], context[:-1]])
-            chance = np.where(both + before > 0, (both + smoothing * chance) / (before + smoothing), chance)
+        for s, n in zip(self.sequences[1:], counts[1:]):
+            before, context = np.append(0, context[:-1]), s.at_ends(n, len(self.place))
+            chance = np.where(context + before > 0, (context + smoothing * chance) / (before + smoothing), chance)
             yield chance
 
 
 def packed(figures: np.ndarray) -> bytes:
-    """Eight-byte whole numbers, all first bytes before all second ones, to compress well.
+    """Eight-byte whole numbers, compressed with all first bytes before all second ones.
 
     Signed ones carry their sign in the last bit, so that small ones have few bytes in use.
+    They are compressed here, not only on disk, as a block's questions and answers
+    wait in memory.  How many there are comes first.
     """
     if figures.dtype == np.int64:
         figures = figures << 1 ^ figures >> 63
-    return figures.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = figures.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(figures).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(raw: bytes, kind: type = np.int64) -> np.ndarray:
-    figures = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    planes = pa.decompress(memoryview(raw)[4:], 8 * int.from_bytes(raw[:4], "little"), "zstd")
+    figures = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
     if kind is np.int64:
         return (figures >> np.uint64(1)).view(np.int64) ^ -(figures & np.uint64(1)).view(np.int64)
     return figures
