@@ -67,13 +67,15 @@ def landed_stream(spark: SparkSession, landing_path: str,
 
     ``fmt`` is ``parquet`` or ``json`` (JSON Lines, one response per line).
     A file counts however old its time stamp is, such as one copied in late.
+    Responses are dealt out one by one, as a file of few but long bodies
+    would otherwise be parsed by a single task.
     """
     if fmt not in LANDING_FORMATS:
         raise ValueError(f"unsupported landing format: {fmt}")
     reader = spark.readStream.schema(LANDED_RESPONSES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(fmt).load(landing_path)
+    return reader.format(fmt).load(landing_path).repartition("response_id")
 
 
 def log_paths(root: str) -> dict[str, str]:

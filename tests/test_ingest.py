@@ -269,3 +269,24 @@ def test_compacted_log_resolves_like_the_full_log(spark, landed_rows):
     assert _as_dict(ingest.price_table(spark, base, logs)) == expected
     assert ingest.compact_price_log(spark, base, logs) == 2
     assert _as_dict(ingest.price_table(spark, base, logs)) == expected
+
+
+def test_responses_of_one_file_are_parsed_by_several_tasks(spark, landed_rows):
+    folder, staged = _landing_files(landed_rows, 1)
+    _land(staged[0], "day-000.parquet")
+    found = []
+
+    def held(batch, _):
+        found.extend(batch.groupBy(F.spark_partition_id()).count().collect())
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # else so few bytes are put together again
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        (ingest.landed_stream(spark, folder).writeStream.foreachBatch(held)
+         .option("checkpointLocation", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+         .trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(row["count"] for row in found) == len(landed_rows)
+    assert len(found) > 1
