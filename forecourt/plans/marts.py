@@ -59,6 +59,26 @@ def closing_prices(staged_prices: DataFrame, only_dates: DataFrame | None = None
         "last_updated_at")
 
 
+def mark_prices(staged_prices: DataFrame, part: str) -> DataFrame:
+    """Mark the rows that the marts are made of, in one pass over a station's fuel.
+
+    ``is_newest`` marks its newest row within ``part`` (a column that report
+    dates determine, such as the month), ``is_closing`` its closing price of each
+    ``report_date``.  Of all rows marked newest, :func:`latest_by_station`
+    finds the same as of all rows.
+    """
+    order = Window.partitionBy(part, "stationcode", "fueltype").orderBy(*newest_price())
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    timed = F.col("last_updated_at").isNotNull()
+    priced_on = F.when(timed & F.col("price_cents_per_litre").isNotNull(), F.col("report_date"))
+    # Newest first: a date's closing price is the first one after those of later dates.
+    later = F.last("_priced_on", ignorenulls=True).over(before)
+    return (staged_prices.repartition(part, "stationcode", "fueltype").withColumn("_priced_on", priced_on)
+            .select("*", (timed & (F.row_number().over(order) == 1)).alias("is_newest"),
+                    (F.col("_priced_on").isNotNull() & ~F.col("_priced_on").eqNullSafe(later)).alias("is_closing"))
+            .drop("_priced_on"))
+
+
 def closing_with_station(closing: DataFrame, staged_stations: DataFrame,
                          *attributes: str) -> DataFrame:
     """Closing prices of known stations with the given station attributes."""
@@ -86,8 +106,12 @@ def daily_by_suburb(staged_prices: DataFrame, staged_stations: DataFrame,
     Each reporting station counts once; a NULL suburb is one group; no
     carry-forward, so a station counts only on days it reported.
     """
-    located = closing_with_station(closing_prices(staged_prices, only_dates),
-                                   staged_stations, "suburb")
+    return daily_of_closing(closing_prices(staged_prices, only_dates), staged_stations)
+
+
+def daily_of_closing(closing: DataFrame, staged_stations: DataFrame) -> DataFrame:
+    """The daily mart from closing prices."""
+    located = closing_with_station(closing, staged_stations, "suburb")
     return daily_stats(located, ["report_date", "suburb", "fueltype"])
 
 

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.functions import lenient_timestamp, local_date
 from forecourt.operators.ranking import latest_per_key
 from forecourt.plans.staging import PRICE_KEY
-from forecourt.sources import snapshots
+from forecourt.sources import parts, snapshots
 from forecourt.sources.payloads import classify, unnest_prices, unnest_stations
 from forecourt.sources.tables import LANDED_RESPONSES, LANDING_FORMATS
 
@@ -136,18 +137,42 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 PRICE_WRITE_COLUMNS = ["stationcode", "state", "fueltype", "price", "lastupdated",
                        "_source", "polled_at", "response_id", "pos"]
 
+# Current writes with their typed time, kept in parts by month.
+COMPACTED_SCHEMA = T.StructType([
+    T.StructField("stationcode", T.LongType()),
+    *[T.StructField(c, T.StringType()) for c in PRICE_WRITE_COLUMNS[1:5]],
+    T.StructField("_source", T.IntegerType()),
+    T.StructField("polled_at", T.TimestampType()),
+    T.StructField("response_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("last_updated_at", T.TimestampType()),
+])
+
 
 def compacted_root(root: str) -> str:
-    return f"{root.rstrip('/')}/price_compacted"
+    return f"{root.rstrip('/')}/price_months"
+
 
+def with_month(timed: DataFrame) -> DataFrame:
+    """Add the report date of ``last_updated_at`` and the month that a price is kept in."""
+    month = F.trunc("report_date", "month").cast("string")
+    return (timed.withColumn("report_date", local_date("last_updated_at"))
+            .withColumn(parts.PART, F.coalesce(month, F.lit("none"))))
 
-def price_writes(spark: SparkSession, base_prices: DataFrame, root: str) -> DataFrame:
+
+def _timed(writes: DataFrame) -> DataFrame:
+    return with_month(writes.withColumn("last_updated_at", lenient_timestamp("lastupdated")))
+
+
+def price_writes(spark: SparkSession, base_prices: DataFrame, root: str,
+                 months: list[str] | None = None) -> DataFrame:
     """Every price write with its write order (unresolved).
 
     Once the logs have been compacted, the compacted table stands in for the
     base table and every batch it folded in, and only later batches are
     read; resolving the result is the same as resolving all writes, because
-    the compacted rows keep their write order.
+    the compacted rows keep their write order.  Of the compacted table, only
+    ``months`` are read if given.
     """
     cols = ["stationcode", "state", "fueltype", "price", "lastupdated"]
     log = _read_log(spark, log_paths(root)["prices"], PRICE_LOG_SCHEMA)
@@ -156,7 +181,8 @@ def price_writes(spark: SparkSession, base_prices: DataFrame, root: str) -> Data
         base = base_prices.select(*cols, F.lit(0).alias("_source"), "polled_at",
                                   F.lit(None).cast("long").alias("response_id"), "pos")
     else:
-        base = spark.read.parquet(folded.path).select(*PRICE_WRITE_COLUMNS)
+        base = (parts.read_parts(spark, compacted_root(root), COMPACTED_SCHEMA, months)
+                .select(*PRICE_WRITE_COLUMNS))
         log = log.where(~(F.col("batch_id") <= F.lit(folded.tag)))
     landed = log.select(
         F.col("code").alias("stationcode"), *cols[1:],
@@ -181,10 +207,22 @@ def compact_price_log(spark: SparkSession, base_prices: DataFrame, root: str) ->
 
 
 def fold_price_log(spark: SparkSession, base_prices: DataFrame, root: str, last_batch: int) -> snapshots.Published:
-    """Publish the price table with every batch up to ``last_batch`` folded in."""
-    writes = price_writes(spark, base_prices, root)
-    current = latest_per_key(writes, PRICE_KEY, LANDED_WRITE_ORDER).select(*PRICE_WRITE_COLUMNS)
-    return snapshots.publish(current, compacted_root(root), tag=last_batch)
+    """Publish the price table with every batch up to ``last_batch`` folded in.
+
+    All writes of a price key share its month, so months without new writes
+    stay as they are.
+    """
+    months = None
+    if snapshots.current(spark, compacted_root(root)) is not None:
+        new = _timed(price_writes(spark, base_prices, root, months=[]))
+        months = [row[0] for row in new.select(parts.PART).distinct().collect()]
+    # Few keys have several writes: dealt out first, they are sorted only once.
+    # The month leads, as the parts are written in its order.
+    keys = [parts.PART, *PRICE_KEY]
+    writes = _timed(price_writes(spark, base_prices, root, months)).repartition(*keys)
+    current = latest_per_key(writes, keys, LANDED_WRITE_ORDER)
+    return parts.publish_parts(current.select(*COMPACTED_SCHEMA.names, parts.PART), compacted_root(root),
+                               tag=last_batch)
 
 
 def resolve_price_writes(writes: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ import pytest
 
 from forecourt import jobs
 from forecourt.functions import json_number
-from forecourt.sources import payloads, snapshots
+from forecourt.plans import marts, staging
+from forecourt.sources import parts, payloads, snapshots
 from forecourt.sources.tables import FUEL_PRICES, FUEL_STATIONS, LANDED_RESPONSES
 from forecourt.streaming import ingest
 from tests.fixtures import raw_prices, raw_stations
@@ -140,6 +141,30 @@ def test_daily_sync_runs_each_day_once(spark, tables, tmp_path):
     assert {k: n for k, n in late.items() if k[0] == 16} == {k: n for k, n in at_once.items() if k[0] == 16}
 
 
+def test_daily_sync_rewrites_only_months_with_new_prices(spark, tables, tmp_path):
+    root = f"{tmp_path}/sync"
+    jobs.daily_sync_and_publish(spark, tables, root)
+    tracked = [ingest.compacted_root(f"{root}/logs"), f"{root}/stage_price_months"]
+    before = [parts.current_parts(spark, path) for path in tracked]
+    assert all(len(months) > 1 for months in before)
+    # The first day's price is corrected to one that can't be read, and an older one lands.
+    corrected, older = GOOD.replace("184.90", '"n/a"'), GOOD.replace("15/10", "14/10")
+    landed(spark, [f'{{"prices": [{corrected}, {older}]}}'], first=9, day=16
+           ).write.mode("append").parquet(f"{tables}/landed_responses.parquet")
+    jobs.daily_sync_and_publish(spark, tables, root)
+    for path, months in zip(tracked, before):
+        now = parts.current_parts(spark, path)
+        assert {month for month in now if now[month] != months.get(month)} == {"2026-10-01"}
+
+    raw = spark.read.schema(FUEL_PRICES).parquet(f"{tables}/fuel_prices.parquet")
+    prices = staging.type_prices(staging.require_price_keys(ingest.price_table(spark, raw, f"{root}/logs")))
+    stations = snapshots.read_current(spark, f"{root}/stage_stations")
+    for name, mart in (("latest_price_by_station", marts.latest_by_station(prices, stations)),
+                       ("daily_price_by_suburb", marts.daily_by_suburb(prices, stations))):
+        stored = snapshots.read_current(spark, f"{root}/{name}").select(*mart.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, mart.collect()))
+
+
 def test_files_with_an_old_time_stamp_are_ingested(spark, tables, tmp_path):
     def run(job, name):
         return job(spark, tables, f"{tmp_path}/{name}")
